@@ -14,8 +14,9 @@ from barforge.schemas import SERIES
 
 
 def _items(col: str):
-    trimmed = F.regexp_replace(F.explode(F.split(F.col(col), ",")), r"^\s+|\s+$", "")
-    return trimmed
+    """Comma-separated items of ``col``, white space trimmed, one row each."""
+    items = F.transform(F.split(F.col(col), ","), lambda x: F.regexp_replace(x, r"^\s+|\s+$", ""))
+    return F.explode(items)
 
 
 def symbol_universe(feed_config: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -28,18 +29,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster this setting must name storage every executor can reach. Only in
     local mode, where the driver machine is the whole cluster, is a fresh
-    temporary folder taken (and recorded in the session) when it is unset.
+    temporary folder taken when it is unset.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="barforge-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+    return sc.getConf().get("spark.checkpoint.dir", None) or root
 
 
 def work_dir(spark: SparkSession, name: str) -> str:

@@ -24,7 +24,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barforge.functions.numbers import FINITE_NUMBER, INTEGER, finite_double, integer_long
+from barforge.functions.numbers import finite_double, integer_long
 from barforge.functions.time import ms_to_seconds
 from barforge.schemas import CANDLE_MEASURES
 
@@ -51,10 +51,9 @@ def _any_null(cols: list[Column]) -> Column:
 
 
 def _number_reason(t_text: Column) -> Column:
-    bad = ~t_text.rlike(INTEGER) | integer_long(t_text).isNull()
+    bad = integer_long(t_text).isNull()
     for m in CANDLE_MEASURES:
-        txt = F.col(m)
-        bad = bad | finite_double(txt).isNull() | ~txt.rlike(FINITE_NUMBER)
+        bad = bad | finite_double(F.col(m)).isNull()
     return bad
 
 
@@ -157,15 +156,18 @@ def _typed(classified: DataFrame, source: str, pos: Column) -> DataFrame:
     )
 
 
-def cast_candles(messages: DataFrame, history: DataFrame) -> DataFrame:
-    """Typed rows of both logs: open time in whole seconds and nine doubles.
+def cast_candles(messages: DataFrame | None, history: DataFrame | None) -> DataFrame:
+    """Typed rows of the given logs: open time in whole seconds and nine doubles.
 
     Keeps rows with unreadable measures (as NULLs) and repeats; drops rows without
     a readable open time.
     """
-    live = _typed(classify_messages(messages).where("is_candle"), "live", F.lit(0).cast("long"))
-    hist = _typed(classify_history(history).where("is_candle"), "history", F.col("pos"))
-    return live.unionByName(hist).where(F.col("timestamp").isNotNull())
+    parts = []
+    if messages is not None:
+        parts.append(_typed(classify_messages(messages).where("is_candle"), "live", F.lit(0).cast("long")))
+    if history is not None:
+        parts.append(_typed(classify_history(history).where("is_candle"), "history", F.col("pos")))
+    return reduce(DataFrame.unionByName, parts).where(F.col("timestamp").isNotNull())
 
 
 def live_updates(messages: DataFrame) -> DataFrame:

@@ -8,9 +8,8 @@ from barforge.session import local_session
 
 @pytest.fixture(scope="session")
 def spark():
-    s = local_session(cores=4, shuffle_partitions=4)
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="barforge-test-"))
+    root = tempfile.mkdtemp(prefix="barforge-test-")
+    s = local_session(cores=4, shuffle_partitions=4, **{"spark.checkpoint.dir": root})
     s.sparkContext.setLogLevel("ERROR")
     yield s
 
@@ -26,4 +25,4 @@ def data_root():
 
 @pytest.fixture
 def scratch(spark):
-    return tempfile.mkdtemp(prefix="case-", dir=spark.conf.get("spark.checkpoint.dir"))
+    return tempfile.mkdtemp(prefix="case-", dir=spark.sparkContext.getConf().get("spark.checkpoint.dir"))
