@@ -48,4 +48,4 @@ def select_symbols(rows: DataFrame, feed_config: DataFrame) -> DataFrame:
     The configured side is a dimension (one row per configured pair), so the join
     is planned as a broadcast at run time when it is small enough.
     """
-    return rows.join(configured_series(feed_config), SERIES, "left_semi")
+    return rows.join(configured_series(feed_config), SERIES, "left_semi").select(*rows.columns)
