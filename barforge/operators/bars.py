@@ -166,6 +166,26 @@ def resample(candles: DataFrame, intervals=DEFAULT_INTERVALS) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def bars_from_buckets(candles: DataFrame, extra_aggs: list[Column] = ()) -> DataFrame:
+    """Bars of candles already tagged with ``interval``, ``interval_sec`` and
+    ``bucket`` (one copy of a candle per interval), as released by the live job.
+
+    Uses the same measure expressions as :func:`resample`.
+    """
+    keys = [*SERIES, "interval", "interval_sec", "bucket"]
+    w = Window.partitionBy(*keys).orderBy("timestamp")
+    nxt = F.lead("timestamp").over(w)
+    slot = time_bucket(F.col("timestamp"), SLOT_SECONDS)
+    c = minute_features(candles).select(
+        "*",
+        (F.col("cl") - F.coalesce(F.lag("cl").over(w), F.col("op"))).alias("cl_diff"),
+        ((nxt.isNull() | (time_bucket(nxt, SLOT_SECONDS) != slot)) & (F.col("interval_sec") > SLOT_SECONDS))
+        .alias("is_slot_close"),
+    )
+    out = c.groupBy(*keys).agg(*bar_aggregates(True), *extra_aggs)
+    return out.withColumnRenamed("bucket", "timestamp")
+
+
 def closed_bars(bars: DataFrame) -> DataFrame:
     """Withhold each series' newest bucket per interval.
 

@@ -374,3 +374,25 @@ FROM monitors m LEFT JOIN (SELECT tag, max(ping_at) AS last_ping FROM pings GROU
 
 for _m in BAR:
     QUERY_SQL[f"bar_{_m}"] = _bar_measure(_m, (("1h", 3600),) if _m == "twap_5m" else (("5m", 300), ("1h", 3600)))
+
+# Live-only views: what the stream settles once the whole log is consumed.
+_LIVE_ONLY = "(SELECT * FROM updates WHERE source = 'live')"
+
+QUERY_SQL["stream_updates"] = "SELECT seq, market, received_at, value FROM candle_messages"
+QUERY_SQL["stream_drop_late"] = with_decode(
+    f"SELECT source, market, symbol, seq, pos, timestamp, {CANDLE_COLS} FROM kept", updates=_LIVE_ONLY)
+QUERY_SQL["stream_upsert"] = with_decode(
+    f"SELECT market, symbol, timestamp, seq, {CANDLE_COLS} FROM candles", updates=_LIVE_ONLY)
+QUERY_SQL["stream_bars"] = with_decode(
+    f"""SELECT market, interval, symbol, timestamp, {BAR_COLS} FROM ({multi_sql()})
+WHERE (market, interval) IN (SELECT market, interval FROM cfg_intervals)""",
+    updates="(SELECT * FROM updates WHERE source = 'live' AND (market, symbol) IN (SELECT market, symbol FROM universe))",
+)
+QUERY_SQL["stream_restart"] = QUERY_SQL["stream_bars"]
+QUERY_SQL["stream_emit_closed"] = with_decode(
+    f"""SELECT b.market, b.symbol, b.interval, b.timestamp,
+  (SELECT min(k.seq) FROM kept k WHERE k.market = b.market AND k.symbol = b.symbol
+     AND k.timestamp >= b.timestamp + CASE b.interval WHEN '5m' THEN 300 ELSE 3600 END) AS closed_by_seq
+FROM ({multi_sql()}) b""",
+    updates=_LIVE_ONLY,
+)

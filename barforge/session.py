@@ -45,3 +45,34 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per SparkContext).
+
+    Jobs that run Python on executors (the live job's state function) need the
+    package there. It is zipped into the checkpoint root, which executors can
+    read, and added with ``addPyFile``.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    base = os.path.dirname(pkg)
+    target = f"{checkpoint_root(spark)}/pyfiles-{uuid.uuid4().hex[:8]}/barforge.zip"
+    local = target[len("file:"):] if target.startswith("file:") else target
+    os.makedirs(os.path.dirname(local), exist_ok=True)
+    with zipfile.ZipFile(local, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(folder, f)
+                    zf.write(full, os.path.relpath(full, base))
+    sc.addPyFile(local)
+    _SHIPPED.add(id(sc))

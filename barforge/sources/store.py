@@ -61,6 +61,23 @@ def _table_schema(with_twap_5m: bool):
     return schemas.stored_bars(with_twap_5m).add("date", "date")
 
 
+def append_new(
+    spark: SparkSession, rows: DataFrame, path: str, keys: list[str], partition_by: list[str] | None = None
+) -> None:
+    """Append the rows whose ``keys`` the table at ``path`` does not hold yet.
+
+    Replaying the same rows adds nothing. When the table is partitioned, the
+    partition columns are part of ``keys`` so only the touched partitions are
+    read back for the check.
+    """
+    existing = read_optional(spark, path, rows.schema).select(*keys)
+    fresh = rows.join(existing, keys, "left_anti")
+    writer = fresh.write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+
+
 def append_bars(
     spark: SparkSession, bars: DataFrame, store_dir: str, stem: str = DEFAULT_STEM
 ) -> list[str]:
@@ -79,12 +96,9 @@ def append_bars(
     written = []
     for t in sorted(targets, key=lambda r: r["table_id"]):
         path = f"{store_dir.rstrip('/')}/{t['table_id']}"
-        with_5m = t["interval"] != "5m"
-        cols = [c for c in _table_schema(with_5m).fieldNames()]
-        part = batch.where(F.col("table_id") == t["table_id"]).select(*cols)
-        existing = read_optional(spark, path, _table_schema(with_5m)).select(*SERIES, "timestamp", "date")
-        fresh = part.join(existing, [*SERIES, "timestamp", "date"], "left_anti")
-        fresh.write.mode("append").partitionBy("date").parquet(path)
+        schema = _table_schema(t["interval"] != "5m")
+        part = batch.where(F.col("table_id") == t["table_id"]).select(*schema.fieldNames())
+        append_new(spark, part, path, [*SERIES, "timestamp", "date"], ["date"])
         written.append(t["table_id"])
     cursors = batch.groupBy("market", "interval", "symbol").agg(
         F.max("timestamp").alias("last_timestamp")
