@@ -186,17 +186,33 @@ def bars_from_buckets(candles: DataFrame, extra_aggs: list[Column] = ()) -> Data
     return out.withColumnRenamed("bucket", "timestamp")
 
 
-def closed_bars(bars: DataFrame) -> DataFrame:
+def newest_minutes(updates: DataFrame) -> DataFrame:
+    """Newest minute per series: ``market, symbol, newest_minute``.
+
+    Taken over all valid updates, because the newest update of a series is
+    never late, so it equals the newest settled candle.
+    """
+    return updates.groupBy(*SERIES).agg(F.max("timestamp").alias("newest_minute"))
+
+
+def closed_bars(bars: DataFrame, newest: DataFrame | None = None) -> DataFrame:
     """Withhold each series' newest bucket per interval.
 
     A bucket is closed only when a later bucket of the same series exists; other
-    series and wall time never close it. The per-series newest bucket is a small
-    aggregate joined back on the series key (broadcast at run time when small).
+    series and wall time never close it. ``newest`` (from
+    :func:`newest_minutes`) gives each series' newest minute; without it the
+    newest bucket is aggregated from ``bars`` themselves. Either side is one row
+    per series, joined back on the series key (broadcast at run time when small).
     """
+    if newest is not None:
+        closed = bars.join(newest, SERIES).where(
+            F.col("timestamp") + F.col("interval_sec") <= F.col("newest_minute")
+        )
+        return closed.drop("newest_minute")
     keys = [*SERIES, "interval"]
-    newest = bars.groupBy(*keys).agg(F.max("timestamp").alias("newest_bucket"))
+    last = bars.groupBy(*keys).agg(F.max("timestamp").alias("newest_bucket"))
     return (
-        bars.join(newest, keys)
+        bars.join(last, keys)
         .where(F.col("timestamp") < F.col("newest_bucket"))
         .drop("newest_bucket")
     )
@@ -213,16 +229,18 @@ def drop_null_bars(bars: DataFrame) -> DataFrame:
     return bars.where(complete_mask())
 
 
-def resample_multi(candles: DataFrame, intervals=DEFAULT_INTERVALS) -> DataFrame:
+def resample_multi(candles: DataFrame, intervals=DEFAULT_INTERVALS, newest: DataFrame | None = None) -> DataFrame:
     """Closed, complete bars of every interval in one frame (``MULTI_BAR_COLUMNS``).
 
     Newest buckets are withheld *before* NULL bars are dropped, so a NULL newest
     bar never holds back the one before it.
     """
-    return drop_null_bars(closed_bars(resample(candles, intervals))).select(*MULTI_BAR_COLUMNS)
+    return drop_null_bars(closed_bars(resample(candles, intervals), newest)).select(*MULTI_BAR_COLUMNS)
 
 
-def resample_per_market(candles: DataFrame, market_intervals: DataFrame) -> DataFrame:
+def resample_per_market(
+    candles: DataFrame, market_intervals: DataFrame, newest: DataFrame | None = None
+) -> DataFrame:
     """Closed, complete bars for the intervals configured per market.
 
     ``market_intervals`` holds ``(market, interval, interval_sec)``; bars of an
@@ -234,7 +252,7 @@ def resample_per_market(candles: DataFrame, market_intervals: DataFrame) -> Data
         return candles.sparkSession.createDataFrame([], resample_multi(candles).schema)
     bars = resample(candles, sorted(set(names), key=interval_seconds))
     bars = bars.join(market_intervals.select("market", "interval"), ["market", "interval"], "left_semi")
-    return drop_null_bars(closed_bars(bars)).select(*MULTI_BAR_COLUMNS)
+    return drop_null_bars(closed_bars(bars, newest)).select(*MULTI_BAR_COLUMNS)
 
 
 def close_diff(candles: DataFrame, intervals=DEFAULT_INTERVALS) -> DataFrame:

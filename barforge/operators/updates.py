@@ -56,7 +56,10 @@ def with_prior_newest(updates: DataFrame, width: int | None = None) -> DataFrame
     """
     if width is None:
         width = block_width(updates)
-    blocked = updates.withColumn("block", F.col("seq") - F.pmod(F.col("seq"), F.lit(int(width))))
+    block = F.col("seq") - F.pmod(F.col("seq"), F.lit(int(width)))
+    # One shuffle on (series, block) feeds both the block maxima and the scan
+    # inside each block, so the input is computed once.
+    blocked = updates.withColumn("block", block).repartition(*SERIES, "block")
     per_block = blocked.groupBy(*SERIES, "block").agg(F.max("timestamp").alias("block_newest"))
     earlier = Window.partitionBy(*SERIES).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     per_block = per_block.select(

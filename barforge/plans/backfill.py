@@ -22,16 +22,18 @@ from barforge.schemas import CANDLE_MEASURES, MULTI_BAR_COLUMNS, SERIES, STORE_B
 from barforge.session import work_dir
 from barforge.sources import feed
 from barforge.sources.store import append_bars as _append, read_store, utc_date
-from barforge.sources.tables import read_feed_config, read_history, read_messages
+from barforge.sources.tables import read_feed_config, read_history, read_messages, stage
 from barforge.plans.store_jobs import stored_bars
 
 BACKFILL_CHUNK_CANDLES = 40_320
 """Candles per backfill chunk: 28 days of one-minute candles."""
 
 
-def _configured_bars(candles: DataFrame, feed_config: DataFrame) -> DataFrame:
-    """Closed, complete bars of the intervals configured for each market."""
-    return bars.resample_per_market(candles, configured_intervals(feed_config))
+def configured_bars(log: DataFrame, feed_config: DataFrame) -> DataFrame:
+    """Closed, complete bars of the intervals configured for each market, from a
+    staged update log of configured series."""
+    candles = updates.settle(log, updates.block_width(log))
+    return bars.resample_per_market(candles, configured_intervals(feed_config), bars.newest_minutes(log))
 
 
 def quarantine(messages: DataFrame | None, history: DataFrame | None, rejects_dir: str) -> None:
@@ -43,11 +45,10 @@ def _store_order(df: DataFrame) -> DataFrame:
     return df.select(*STORE_BAR_COLUMNS)
 
 
-def history_bars(history: DataFrame, feed_config: DataFrame) -> DataFrame:
+def history_bars(spark: SparkSession, history: DataFrame, feed_config: DataFrame) -> DataFrame:
     """Closed bars of configured series from a history log alone."""
     valid = select_symbols(feed.history_updates(history), feed_config)
-    width = updates.block_width(history.select("seq"))
-    return _configured_bars(updates.settle(valid, width), feed_config)
+    return configured_bars(stage(spark, valid, work_dir(spark, "history-log")), feed_config)
 
 
 def history_backfill(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -60,7 +61,7 @@ def history_backfill(spark: SparkSession, data_dir: str, store_dir: str | None =
     store_dir = store_dir or work_dir(spark, "history-backfill")
     history = read_history(spark, data_dir)
     quarantine(None, history, f"{store_dir}/_rejects")
-    out = _store_order(history_bars(history, read_feed_config(spark, data_dir)))
+    out = _store_order(history_bars(spark, history, read_feed_config(spark, data_dir)))
     _append(spark, out, store_dir)
     return read_store(spark, store_dir)
 
@@ -69,7 +70,7 @@ def append_bars(spark: SparkSession, data_dir: str, store_dir: str | None = None
     """Append the history backfill to an empty store, then replay the same batch:
     the store holds every bar once."""
     store_dir = store_dir or work_dir(spark, "append-bars")
-    batch = _store_order(history_bars(read_history(spark, data_dir), read_feed_config(spark, data_dir)))
+    batch = _store_order(history_bars(spark, read_history(spark, data_dir), read_feed_config(spark, data_dir)))
     batch = batch.checkpoint(eager=True)
     _append(spark, batch, store_dir)
     _append(spark, batch, store_dir)
@@ -77,14 +78,14 @@ def append_bars(spark: SparkSession, data_dir: str, store_dir: str | None = None
 
 
 def resume_bars(
-    history: DataFrame, stored: DataFrame, feed_config: DataFrame
+    spark: SparkSession, history: DataFrame, stored: DataFrame, feed_config: DataFrame
 ) -> DataFrame:
     """Bars missing after each series' own cursors, from stored bars and history."""
     cur = cursors.default_cursors(stored, feed_config)
     resume = cursors.resume_points(cur, feed_config)
     t_ms = F.try_element_at(F.from_json("value", "array<string>"), F.lit(1))
     scanned = history.join(resume, SERIES).where(integer_long(t_ms) >= F.col("resume_ms")).select(*history.columns)
-    built = history_bars(scanned, feed_config)
+    built = history_bars(spark, scanned, feed_config)
     return cursors.after_cursor(built, cur)
 
 
@@ -97,7 +98,7 @@ def incremental_resume(spark: SparkSession, data_dir: str, store_dir: str | None
     """
     store_dir = store_dir or work_dir(spark, "incremental-resume")
     out = resume_bars(
-        read_history(spark, data_dir), stored_bars(spark, data_dir), read_feed_config(spark, data_dir)
+        spark, read_history(spark, data_dir), stored_bars(spark, data_dir), read_feed_config(spark, data_dir)
     ).select(*MULTI_BAR_COLUMNS).checkpoint(eager=True)
     _append(spark, _store_order(out), store_dir)
     return _store_order(out)
@@ -112,8 +113,7 @@ def backfill_handover(spark: SparkSession, data_dir: str) -> DataFrame:
     m, h = read_messages(spark, data_dir), read_history(spark, data_dir)
     cfg = read_feed_config(spark, data_dir)
     valid = select_symbols(feed.union_updates(m, h), cfg)
-    width = updates.block_width(m.select("seq"), h.select("seq"))
-    return _store_order(_configured_bars(updates.settle(valid, width), cfg))
+    return _store_order(configured_bars(stage(spark, valid, work_dir(spark, "update-log")), cfg))
 
 
 def settle_candles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -123,9 +123,8 @@ def settle_candles(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     m, h = read_messages(spark, data_dir), read_history(spark, data_dir)
     cfg = read_feed_config(spark, data_dir)
     quarantine(m, h, f"{out_dir}/rejects")
-    valid = select_symbols(feed.union_updates(m, h), cfg)
-    width = updates.block_width(m.select("seq"), h.select("seq"))
-    candles = updates.settle(valid, width).select(*SERIES, "timestamp", *CANDLE_MEASURES)
+    valid = stage(spark, select_symbols(feed.union_updates(m, h), cfg), f"{out_dir}/updates")
+    candles = updates.settle(valid, updates.block_width(valid)).select(*SERIES, "timestamp", *CANDLE_MEASURES)
     candles.withColumn("date", utc_date(F.col("timestamp"))).write.mode("append").partitionBy("date").parquet(
         f"{out_dir}/candles"
     )
@@ -168,7 +167,7 @@ def after_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bars of both logs (``resample_multi``) strictly after their own stored
     cursor: ``market, symbol, interval, timestamp``."""
     m, h = read_messages(spark, data_dir), read_history(spark, data_dir)
-    width = updates.block_width(m.select("seq"), h.select("seq"))
-    built = bars.resample_multi(updates.settle(feed.union_updates(m, h), width))
+    log = stage(spark, feed.union_updates(m, h), work_dir(spark, "update-log"))
+    built = bars.resample_multi(updates.settle(log, updates.block_width(log)), newest=bars.newest_minutes(log))
     cur = cursors.default_cursors(stored_bars(spark, data_dir), read_feed_config(spark, data_dir))
     return cursors.after_cursor(built, cur).select(*SERIES, "interval", "timestamp")

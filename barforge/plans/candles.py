@@ -12,21 +12,26 @@ from barforge.operators import audits, bars, updates
 from barforge.operators.universe import select_symbols, symbol_universe as _universe
 from barforge.schemas import BAR_MEASURES, CANDLE_MEASURES, SERIES, UPDATE_COLUMNS
 from barforge.sources import feed
-from barforge.sources.tables import read_feed_config, read_history, read_messages
+from barforge.session import work_dir
+from barforge.sources.tables import read_feed_config, read_history, read_messages, stage
 
 
 def _logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_messages(spark, data_dir), read_history(spark, data_dir)
 
 
-def _width(messages: DataFrame, history: DataFrame) -> int:
-    return updates.block_width(messages.select("seq"), history.select("seq"))
+def update_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid updates of both logs, decoded once and staged as a table."""
+    return stage(spark, feed.union_updates(*_logs(spark, data_dir)), work_dir(spark, "update-log"))
 
 
 def settled_candles(spark: SparkSession, data_dir: str, keep_source: bool = False) -> DataFrame:
     """The candles of both logs (one per market, symbol and minute)."""
-    m, h = _logs(spark, data_dir)
-    return updates.settle(feed.union_updates(m, h), _width(m, h), keep_source=keep_source)
+    return settle_log(update_log(spark, data_dir), keep_source)
+
+
+def settle_log(log: DataFrame, keep_source: bool = False) -> DataFrame:
+    return updates.settle(log, updates.block_width(log), keep_source=keep_source)
 
 
 def decode_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,8 +71,8 @@ def select_symbols_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_late(spark: SparkSession, data_dir: str) -> DataFrame:
     """Updates that are not older than their series' newest earlier delivery."""
-    m, h = _logs(spark, data_dir)
-    return updates.drop_late(feed.union_updates(m, h), _width(m, h)).select(*UPDATE_COLUMNS)
+    log = update_log(spark, data_dir)
+    return updates.drop_late(log, updates.block_width(log)).select(*UPDATE_COLUMNS)
 
 
 def latest_revision(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,8 +82,8 @@ def latest_revision(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_update_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late updates dropped per series and log, with their greatest lag."""
-    m, h = _logs(spark, data_dir)
-    return audits.late_update_report(updates.late_updates(feed.union_updates(m, h), _width(m, h)))
+    log = update_log(spark, data_dir)
+    return audits.late_update_report(updates.late_updates(log, updates.block_width(log)))
 
 
 def order_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,7 +229,8 @@ def bar_ln_hi_lo_sqr_mean(spark, data_dir):
 
 def closed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buckets followed by a later bucket of the same series."""
-    b = bars.closed_bars(bars.resample(settled_candles(spark, data_dir)))
+    log = update_log(spark, data_dir)
+    b = bars.closed_bars(bars.resample(settle_log(log)), bars.newest_minutes(log))
     return b.select(*SERIES, "interval", "timestamp")
 
 
@@ -243,7 +249,8 @@ def drop_null_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resample_multi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed, complete 5-minute and hourly bars in one frame."""
-    return bars.resample_multi(settled_candles(spark, data_dir))
+    log = update_log(spark, data_dir)
+    return bars.resample_multi(settle_log(log), newest=bars.newest_minutes(log))
 
 
 def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,52 +46,70 @@ HISTORY_POSITIONS = {
 time in ms; 6 (close time) and 11 (unused) are dropped."""
 
 
+def parse_once(parsed_struct: Column) -> Column:
+    """Expose the fields of a parsed struct as columns, parsing each row once.
+
+    The parse sits in a one-element generator. Filters on the parsed fields
+    (validity, event type) then stay above it: pushed into a plain projection,
+    the optimizer would substitute the parse into every predicate that uses a
+    field and evaluate it many times per row.
+    """
+    return F.inline(F.array(parsed_struct))
+
+
 def _any_null(cols: list[Column]) -> Column:
     return reduce(lambda a, b: a | b, [c.isNull() for c in cols])
 
 
-def _number_reason(t_text: Column) -> Column:
-    bad = integer_long(t_text).isNull()
-    for m in CANDLE_MEASURES:
-        bad = bad | finite_double(F.col(m)).isNull()
-    return bad
+def _with_numbers(flat: DataFrame) -> DataFrame:
+    """Add the typed open time ``t`` and ``n_<measure>`` doubles, computed once
+    per row (behind a generator, so validity filters do not repeat them)."""
+    return flat.select(parse_once(F.struct(
+        *[F.col(c) for c in flat.columns],
+        integer_long(F.col("t_text")).alias("t"),
+        *[finite_double(F.col(m)).alias(f"n_{m}") for m in CANDLE_MEASURES],
+    )))
+
+
+def _missing() -> Column:
+    return _any_null([F.col("t_text"), *[F.col(m) for m in CANDLE_MEASURES]])
+
+
+def _bad_number() -> Column:
+    return _any_null([F.col("t"), *[F.col(f"n_{m}") for m in CANDLE_MEASURES]])
 
 
 def classify_messages(messages: DataFrame) -> DataFrame:
     """Parse each live message once.
 
-    Returns ``seq, market, event, symbol, t_text`` and the nine measures as text,
-    ``is_candle`` (event is exactly ``kline``) and ``reason`` (NULL when the row is
-    a valid update or an ignored event).
+    Returns ``seq, market, event, symbol``, the open time ``t_text`` and the nine
+    measures as text, their typed values ``t`` and ``n_<measure>``, ``is_candle``
+    (event is exactly ``kline``) and ``reason`` (NULL when the row is a valid
+    update or an ignored event).
     """
-    parsed = messages.select(
-        "seq", "market", F.from_json("value", LIVE_JSON).alias("j")
-    )
-    k = F.col("j.data.k")
-    cols = [
+    parsed = messages.select("seq", "market", parse_once(F.from_json("value", LIVE_JSON)))
+    k = F.col("data.k")
+    flat = parsed.select(
         "seq", "market",
-        F.col("j.data").isNotNull().alias("has_data"),
-        F.col("j.data.e").alias("event"),
-        F.col("j.data.s").alias("symbol"),
+        F.col("data").isNotNull().alias("has_data"),
+        F.col("data.e").alias("event"),
+        F.col("data.s").alias("symbol"),
         k.isNotNull().alias("has_k"),
         k["t"].alias("t_text"),
         *[k[key].alias(m) for m, key in LIVE_KEYS.items()],
-    ]
-    flat = parsed.select(*cols)
-    event = F.col("event")
-    missing = (
-        F.col("symbol").isNull() | ~F.col("has_k")
-        | _any_null([F.col("t_text"), *[F.col(m) for m in CANDLE_MEASURES]])
     )
+    typed = _with_numbers(flat)
+    event = F.col("event")
     reason = (
         F.when(~F.col("has_data"), "unparsable")
         .when(event == "error", "error_event")
         .when(event.isNull() | (event != "kline"), None)
-        .when(missing, "missing_field")
-        .when(_number_reason(F.col("t_text")), "bad_number")
+        .when(F.col("symbol").isNull() | ~F.col("has_k") | _missing(), "missing_field")
+        .when(_bad_number(), "bad_number")
     )
-    return flat.select(
-        "seq", "market", "event", "symbol", "t_text", *CANDLE_MEASURES,
+    return typed.select(
+        "seq", "market", "event", "symbol", "t_text", *CANDLE_MEASURES, "t",
+        *[f"n_{m}" for m in CANDLE_MEASURES],
         (F.col("has_data") & (event == "kline")).alias("is_candle"),
         reason.alias("reason"),
     )
@@ -101,7 +119,7 @@ def classify_history(history: DataFrame) -> DataFrame:
     """Parse each history row once; same output shape as :func:`classify_messages`,
     plus ``pos``. ``is_candle`` is true when the value is a JSON array."""
     arr = F.from_json("value", "array<string>")
-    parsed = history.select("seq", "pos", "market", "symbol", arr.alias("a"))
+    parsed = history.select("seq", "pos", "market", "symbol", parse_once(F.struct(arr.alias("a"))))
 
     def at(i: int) -> Column:
         return F.try_element_at(F.col("a"), F.lit(i + 1))
@@ -112,47 +130,42 @@ def classify_history(history: DataFrame) -> DataFrame:
         at(0).alias("t_text"),
         *[at(p).alias(m) for m, p in HISTORY_POSITIONS.items()],
     )
-    missing = _any_null([F.col("t_text"), *[F.col(m) for m in CANDLE_MEASURES]])
+    typed = _with_numbers(flat)
     reason = (
         F.when(~F.col("is_candle"), "unparsable")
-        .when(missing, "missing_field")
-        .when(_number_reason(F.col("t_text")), "bad_number")
+        .when(_missing(), "missing_field")
+        .when(_bad_number(), "bad_number")
     )
-    return flat.withColumn("reason", reason)
+    return typed.withColumn("reason", reason)
 
 
 def decode_updates(messages: DataFrame) -> DataFrame:
     """Every live ``kline`` message with its symbol and candle fields as text."""
     c = classify_messages(messages).where("is_candle")
-    return c.select(
-        "seq", "market", "symbol", integer_long(F.col("t_text")).alias("t"), *CANDLE_MEASURES
-    )
+    return c.select("seq", "market", "symbol", "t", *CANDLE_MEASURES)
 
 
 def decode_history(history: DataFrame) -> DataFrame:
     """Every history row that is a JSON array, with its positions named, as text."""
     c = classify_history(history).where("is_candle")
-    return c.select(
-        "seq", "pos", "market", "symbol", integer_long(F.col("t_text")).alias("t"),
-        *CANDLE_MEASURES,
-    )
+    return c.select("seq", "pos", "market", "symbol", "t", *CANDLE_MEASURES)
 
 
 def filter_candle_events(messages: DataFrame) -> DataFrame:
     """Live candle events only; every other event type is silently ignored."""
     parsed = messages.select(
-        "seq", "market", F.from_json("value", "struct<data: struct<e: string, s: string>>").alias("j")
+        "seq", "market", parse_once(F.from_json("value", "struct<data: struct<e: string, s: string>>"))
     )
-    return parsed.where(F.col("j.data.e") == "kline").select(
-        "seq", "market", F.col("j.data.s").alias("symbol")
+    return parsed.where(F.col("data.e") == "kline").select(
+        "seq", "market", F.col("data.s").alias("symbol")
     )
 
 
 def _typed(classified: DataFrame, source: str, pos: Column) -> DataFrame:
     return classified.select(
         F.lit(source).alias("source"), "market", "symbol", "seq", pos.alias("pos"),
-        ms_to_seconds(integer_long(F.col("t_text"))).alias("timestamp"),
-        *[finite_double(F.col(m)).alias(m) for m in CANDLE_MEASURES],
+        ms_to_seconds(F.col("t")).alias("timestamp"),
+        *[F.col(f"n_{m}").alias(m) for m in CANDLE_MEASURES],
     )
 
 

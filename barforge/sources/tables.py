@@ -22,12 +22,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema=None) -> Da
     return reader.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a CPU-heavy input over the cluster when it arrives in fewer
+    splits than there are task slots (a small log landed as one file).
+
+    Large inputs already have many splits and are returned unchanged, so this
+    never adds a shuffle at scale.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "candle_messages", schemas.MESSAGES)
+    """The landed live feed, spread for JSON decoding."""
+    return spread(read_table(spark, data_dir, "candle_messages", schemas.MESSAGES))
 
 
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "candle_history", schemas.HISTORY)
+    """The landed history fetches, spread for JSON decoding."""
+    return spread(read_table(spark, data_dir, "candle_history", schemas.HISTORY))
 
 
 def read_feed_config(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,3 +70,15 @@ def read_optional(spark: SparkSession, path: str, schema) -> DataFrame:
         ):
             return spark.createDataFrame([], schema)
         raise
+
+
+def stage(spark: SparkSession, df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table in ``folder`` and read it back.
+
+    Used where a computed table is read more than once (the typed update log
+    feeds both passes of the late drop and the newest-minute lookup): later
+    reads are pruned columnar scans instead of a second JSON decode, and the
+    lineage is cut, so a lost executor never forces a re-decode.
+    """
+    df.write.mode("errorifexists").parquet(folder)
+    return spark.read.parquet(folder)
