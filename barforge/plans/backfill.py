@@ -36,9 +36,17 @@ def configured_bars(log: DataFrame, feed_config: DataFrame) -> DataFrame:
     return bars.resample_per_market(candles, configured_intervals(feed_config), bars.newest_minutes(log))
 
 
-def quarantine(messages: DataFrame | None, history: DataFrame | None, rejects_dir: str) -> None:
-    """Write the rejected landed rows, with their reason, as their own table."""
-    feed.feed_errors(messages, history).write.mode("append").parquet(rejects_dir)
+def quarantine(
+    messages: DataFrame | None, history: DataFrame | None, rejects_dir: str, strict: bool = False
+) -> None:
+    """Write the rejected landed rows, with their reason, as their own table.
+
+    In strict mode the job fails on the first reject instead.
+    """
+    rejects = feed.feed_errors(messages, history)
+    if strict:
+        feed.fail_on_rejects(rejects)
+    rejects.write.mode("append").parquet(rejects_dir)
 
 
 def _store_order(df: DataFrame) -> DataFrame:
@@ -51,7 +59,9 @@ def history_bars(spark: SparkSession, history: DataFrame, feed_config: DataFrame
     return configured_bars(stage(spark, valid, work_dir(spark, "history-log")), feed_config)
 
 
-def history_backfill(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def history_backfill(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Cold-start backfill of the landed history into the bar store.
 
     Rejected rows go to ``<store>/_rejects``; bars are routed to their tables and
@@ -60,7 +70,7 @@ def history_backfill(spark: SparkSession, data_dir: str, store_dir: str | None =
     """
     store_dir = store_dir or work_dir(spark, "history-backfill")
     history = read_history(spark, data_dir)
-    quarantine(None, history, f"{store_dir}/_rejects")
+    quarantine(None, history, f"{store_dir}/_rejects", strict)
     out = _store_order(history_bars(spark, history, read_feed_config(spark, data_dir)))
     _append(spark, out, store_dir)
     return read_store(spark, store_dir)
@@ -116,13 +126,15 @@ def backfill_handover(spark: SparkSession, data_dir: str) -> DataFrame:
     return _store_order(configured_bars(stage(spark, valid, work_dir(spark, "update-log")), cfg))
 
 
-def settle_candles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def settle_candles(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """The clean candle table of configured series, written partitioned by UTC
     date, with rejected landed rows quarantined beside it."""
     out_dir = out_dir or work_dir(spark, "settle-candles")
     m, h = read_messages(spark, data_dir), read_history(spark, data_dir)
     cfg = read_feed_config(spark, data_dir)
-    quarantine(m, h, f"{out_dir}/rejects")
+    quarantine(m, h, f"{out_dir}/rejects", strict)
     valid = stage(spark, select_symbols(feed.union_updates(m, h), cfg), f"{out_dir}/updates")
     candles = updates.settle(valid, updates.block_width(valid)).select(*SERIES, "timestamp", *CANDLE_MEASURES)
     candles.withColumn("date", utc_date(F.col("timestamp"))).write.mode("append").partitionBy("date").parquet(

@@ -78,3 +78,14 @@ def test_universe_trims_and_dedupes(spark):
         "market string, symbol string, n int",
     )
     assert sorted(r["n"] for r in select_symbols(rows, cfg).collect()) == [1, 3]
+
+
+def test_strict_mode_fails_on_first_reject(spark):
+    import pytest
+
+    # made-up history row with an unreadable volume
+    bad = '[1704067200000, "100", "104", "98", "102", "x", 1704067259999, "408", 3, "2", "204", "0"]'
+    h = spark.createDataFrame([(3, 0, "perp", "AAAUSDT", None, bad)], schemas.HISTORY)
+    with pytest.raises(ValueError, match="bad_number"):
+        feed.fail_on_rejects(feed.feed_errors(None, h))
+    feed.fail_on_rejects(feed.feed_errors(None, h.limit(0)))
