@@ -97,9 +97,7 @@ def run_live_bars(
     if feed_config is not None:
         valid = valid.join(F.broadcast(configured_series(feed_config)), SERIES, "left_semi")
     per_market, default = _interval_map(feed_config)
-    if default:
-        per_market = _DefaultIntervals(default)
-    fn = make_series_state_fn(per_market, log_updates=log_updates, report_held=report_held)
+    fn = make_series_state_fn(per_market, default, log_updates=log_updates, report_held=report_held)
     released = valid.groupBy(*SERIES).applyInPandasWithState(
         fn, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
@@ -131,20 +129,6 @@ def run_live_bars(
     run_until_caught_up(bq)
 
 
-class _DefaultIntervals(dict):
-    """Interval map giving every market the same intervals."""
-
-    def __init__(self, default: dict[str, int]):
-        super().__init__()
-        self._default = default
-
-    def get(self, key, fallback=None):
-        return self._default
-
-    def __reduce__(self):
-        return (_DefaultIntervals, (self._default,))
-
-
 def read_emitted(spark: SparkSession, store_dir: str) -> DataFrame:
     schema = "market string, symbol string, interval string, timestamp long, closed_by_seq long"
     return read_optional(spark, f"{store_dir}/_emitted", schema)

@@ -80,10 +80,16 @@ def _out(kind: str, market: str, symbol: str, frame: pd.DataFrame, **cols) -> pd
     return out
 
 
-def make_series_state_fn(intervals: dict[str, dict[str, int]], log_updates: bool = False, report_held: bool = False):
+def make_series_state_fn(
+    intervals: dict[str, dict[str, int]],
+    default: dict[str, int] | None = None,
+    log_updates: bool = False,
+    report_held: bool = False,
+):
     """Build the state function.
 
-    ``intervals`` maps a market to its configured ``{name: seconds}``. With
+    ``intervals`` maps a market to its configured ``{name: seconds}``; markets
+    not listed use ``default`` (no bars when it is empty). With
     ``log_updates`` the surviving updates are emitted too (``kind = 'kept'``);
     with ``report_held`` a per-series state summary is emitted each batch.
     """
@@ -122,7 +128,7 @@ def make_series_state_fn(intervals: dict[str, dict[str, int]], log_updates: bool
         newest = int(run[-1])
         ts = candles["timestamp"].to_numpy()
         open_from = newest
-        for name, n in intervals.get(market, {}).items():
+        for name, n in intervals.get(market, default or {}).items():
             open_now = int(_bucket(newest, n))
             open_from = min(open_from, open_now)
             was_open = int(_bucket(newest0, n)) if newest0 is not None else None
