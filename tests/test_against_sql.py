@@ -5,8 +5,8 @@ import os
 import pytest
 
 from barforge.plans import backfill, candles, derived, live, store_jobs
-from barforge.plans.reference_sql import QUERY_SQL
-from tests.oracle import compare, duck
+from barforge.plans.expected_sql import QUERY_SQL
+from tests.sql_compare import compare, duck
 
 JOBS = {
     "time_bucket": candles.time_bucket, "open_excursions": candles.open_excursions,

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from barforge.plans import backfill, candles, store_jobs
 from barforge.schemas import STORE_BAR_COLUMNS
 from barforge.sources.tables import read_feed_config, read_history
-from tests.oracle import compare
+from tests.sql_compare import compare
 
 
 def test_resume_after_appending_its_output_yields_nothing(spark, data_root):

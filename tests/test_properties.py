@@ -9,8 +9,8 @@ from barforge import schemas
 from barforge.operators.bars import resample_multi
 from barforge.operators.updates import drop_late, latest_revision, settle
 from barforge.plans import candles
-from barforge.plans.reference_sql import QUERY_SQL
-from tests.oracle import compare
+from barforge.plans.expected_sql import QUERY_SQL
+from tests.sql_compare import compare
 
 T0 = 1704067200
 

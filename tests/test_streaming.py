@@ -7,12 +7,12 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from barforge.plans.reference_sql import QUERY_SQL
+from barforge.plans.expected_sql import QUERY_SQL
 from barforge.schemas import STORE_BAR_COLUMNS
 from barforge.sources.store import read_store
 from barforge.sources.tables import read_feed_config, read_messages
 from barforge.streaming.live import run_live_bars
-from tests.oracle import compare, duck
+from tests.sql_compare import compare, duck
 
 
 def land(spark, data, landing, files):
