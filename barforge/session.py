@@ -65,8 +65,13 @@ def ship_package(spark: SparkSession) -> None:
         return
     pkg = os.path.dirname(os.path.abspath(__file__))
     base = os.path.dirname(pkg)
-    target = f"{checkpoint_root(spark)}/pyfiles-{uuid.uuid4().hex[:8]}/barforge.zip"
-    local = target[len("file:"):] if target.startswith("file:") else target
+    root = checkpoint_root(spark)
+    if root.startswith("file:"):
+        root = root[len("file:"):]
+    if "://" in root:
+        # Only the driver reads this file; Spark serves it to the executors.
+        root = tempfile.mkdtemp(prefix="barforge-pyfiles-")
+    local = f"{root}/pyfiles-{uuid.uuid4().hex[:8]}/barforge.zip"
     os.makedirs(os.path.dirname(local), exist_ok=True)
     with zipfile.ZipFile(local, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(pkg):
