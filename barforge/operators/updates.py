@@ -57,9 +57,11 @@ def with_prior_newest(updates: DataFrame, width: int | None = None) -> DataFrame
     if width is None:
         width = block_width(updates)
     block = F.col("seq") - F.pmod(F.col("seq"), F.lit(int(width)))
-    # One shuffle on (series, block) feeds both the block maxima and the scan
-    # inside each block, so the input is computed once.
-    blocked = updates.withColumn("block", block).repartition(*SERIES, "block")
+    blocked = updates.withColumn("block", block)
+    # Block maxima are combined map-side, so only one row per (series, block)
+    # and task is shuffled; the scan below shares one exchange on (series, block)
+    # between the join and the window. The input is read twice (pass a stored
+    # or staged update log, not a JSON decode).
     per_block = blocked.groupBy(*SERIES, "block").agg(F.max("timestamp").alias("block_newest"))
     earlier = Window.partitionBy(*SERIES).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     per_block = per_block.select(
