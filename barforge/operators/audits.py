@@ -9,9 +9,10 @@ small per-day table (newest time of every earlier day) supplies the rest.
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barforge.functions.once import evaluate_once
 from barforge.operators.updates import latest_revision
 from barforge.schemas import CANDLE_MEASURES, SERIES, STORE_BAR_COLUMNS
 
@@ -149,3 +150,45 @@ def late_update_report(late: DataFrame) -> DataFrame:
     return late.groupBy(*SERIES, "source").agg(
         F.count(F.lit(1)).alias("dropped"), F.max("lag").cast("long").alias("max_lag")
     )
+
+
+def audit_bar_drift(stored: DataFrame, rebuilt: DataFrame, rel_tol: float = 1e-9) -> DataFrame:
+    """Stored bars against bars rebuilt from the landed logs.
+
+    Within each stored series' span (first to last stored bar per market,
+    interval and symbol), one row per bar key that only one side has
+    (``stored_only``, ``rebuilt_only``) or whose measures differ
+    (``differ``, ``n_diff`` measures beyond ``rel_tol`` relative difference;
+    an infinity differs from any finite value). Copies of a stored key count once.
+    """
+    keys = ["market", "interval", "symbol", "timestamp"]
+    measures = [c for c in STORE_BAR_COLUMNS if c not in keys]
+    one = stored.groupBy(*keys).agg(F.min(F.struct(*measures)).alias("s"))
+    span = one.groupBy("market", "interval", "symbol").agg(
+        F.min("timestamp").alias("span_lo"), F.max("timestamp").alias("span_hi")
+    )
+    r = rebuilt.select(*keys, F.struct(*measures).alias("r"))
+    r = r.join(span, ["market", "interval", "symbol"]).where(
+        F.col("timestamp").between(F.col("span_lo"), F.col("span_hi"))
+    ).drop("span_lo", "span_hi")
+    both = one.join(r, keys, "full_outer")
+
+    def differs(m: str) -> Column:
+        a, b = F.col(f"s.{m}"), F.col(f"r.{m}")
+        scale = F.greatest(F.abs(a), F.abs(b), F.lit(1e-300))
+        finite = (F.abs(a) < F.lit(float("inf"))) & (F.abs(b) < F.lit(float("inf")))
+        return (
+            F.when(a.isNull() & b.isNull(), False)
+            .when(a.isNull() | b.isNull(), True)
+            .when(finite, F.abs(a - b) > F.lit(rel_tol) * scale)
+            .otherwise(a != b)
+        )
+
+    n_diff = reduce(lambda x, y: x + y, [differs(m).cast("long") for m in measures])
+    one_sided = F.col("r").isNull() | F.col("s").isNull()
+    counted = both.select(*keys, evaluate_once(F.struct(
+        F.when(F.col("r").isNull(), "stored_only").when(F.col("s").isNull(), "rebuilt_only").alias("side"),
+        F.when(one_sided, F.lit(0)).otherwise(n_diff).cast("long").alias("n_diff"),
+    )))
+    kind = F.coalesce(F.col("side"), F.when(F.col("n_diff") > 0, F.lit("differ")))
+    return counted.select(*keys, kind.alias("kind"), "n_diff").where(F.col("kind").isNotNull())

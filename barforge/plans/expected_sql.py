@@ -396,3 +396,22 @@ QUERY_SQL["stream_emit_closed"] = with_decode(
 FROM ({multi_sql()}) b""",
     updates=_LIVE_ONLY,
 )
+
+QUERY_SQL["audit_bar_drift"] = with_decode(
+    f""", {STORED}
+SELECT market, interval, symbol, timestamp,
+  CASE WHEN r.op IS NULL AND r.timestamp IS NULL THEN 'stored_only' WHEN s.timestamp IS NULL THEN 'rebuilt_only' ELSE 'differ' END AS kind,
+  CASE WHEN r.timestamp IS NULL OR s.timestamp IS NULL THEN 0 ELSE {" + ".join(
+        f"(CASE WHEN s.{m} IS NULL AND r.{m} IS NULL THEN 0 WHEN s.{m} IS NULL OR r.{m} IS NULL THEN 1 "
+        f"WHEN isfinite(s.{m}) AND isfinite(r.{m}) THEN (abs(s.{m} - r.{m}) > 1e-9 * greatest(abs(s.{m}), abs(r.{m}), 1e-300))::INT "
+        f"ELSE (s.{m} <> r.{m})::INT END)" for m in BAR)} END::BIGINT AS n_diff
+FROM (SELECT DISTINCT * FROM stored) s
+FULL OUTER JOIN (
+  SELECT b.* FROM ({multi_sql()}) b
+  JOIN (SELECT market, interval, symbol, min(timestamp) lo_t, max(timestamp) hi_t FROM stored GROUP BY ALL) w
+  USING (market, interval, symbol) WHERE b.timestamp BETWEEN w.lo_t AND w.hi_t
+) r USING (market, interval, symbol, timestamp)
+WHERE s.timestamp IS NULL OR r.timestamp IS NULL OR {" OR ".join(
+        f"(CASE WHEN s.{m} IS NULL AND r.{m} IS NULL THEN false WHEN s.{m} IS NULL OR r.{m} IS NULL THEN true "
+        f"WHEN isfinite(s.{m}) AND isfinite(r.{m}) THEN abs(s.{m} - r.{m}) > 1e-9 * greatest(abs(s.{m}), abs(r.{m}), 1e-300) "
+        f"ELSE s.{m} <> r.{m} END)" for m in BAR)}""").replace(")\n, stored", "),\nstored")

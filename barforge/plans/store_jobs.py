@@ -64,3 +64,14 @@ def bar_store_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watchdog status of every monitor at the newest time the tables show."""
     return audits.audit_freshness(read_monitors(spark, data_dir), read_pings(spark, data_dir))
+
+
+def audit_bar_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored bars that are missing, extra or different compared with closed
+    bars rebuilt from both landed logs, within each stored series' span."""
+    from barforge.plans.candles import settle_log, update_log
+    from barforge.operators.bars import newest_minutes, resample_multi
+
+    log = update_log(spark, data_dir)
+    rebuilt = resample_multi(settle_log(log), newest=newest_minutes(log))
+    return audits.audit_bar_drift(stored_bars(spark, data_dir), rebuilt)

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barforge.functions.numbers import finite_double, integer_long
+from barforge.functions.once import evaluate_once
 from barforge.functions.time import ms_to_seconds
 from barforge.schemas import CANDLE_MEASURES
 
@@ -46,17 +47,6 @@ HISTORY_POSITIONS = {
 time in ms; 6 (close time) and 11 (unused) are dropped."""
 
 
-def parse_once(parsed_struct: Column) -> Column:
-    """Expose the fields of a parsed struct as columns, parsing each row once.
-
-    The parse sits in a one-element generator. Filters on the parsed fields
-    (validity, event type) then stay above it: pushed into a plain projection,
-    the optimizer would substitute the parse into every predicate that uses a
-    field and evaluate it many times per row.
-    """
-    return F.inline(F.array(parsed_struct))
-
-
 def _any_null(cols: list[Column]) -> Column:
     return reduce(lambda a, b: a | b, [c.isNull() for c in cols])
 
@@ -64,7 +54,7 @@ def _any_null(cols: list[Column]) -> Column:
 def _with_numbers(flat: DataFrame) -> DataFrame:
     """Add the typed open time ``t`` and ``n_<measure>`` doubles, computed once
     per row (behind a generator, so validity filters do not repeat them)."""
-    return flat.select(parse_once(F.struct(
+    return flat.select(evaluate_once(F.struct(
         *[F.col(c) for c in flat.columns],
         integer_long(F.col("t_text")).alias("t"),
         *[finite_double(F.col(m)).alias(f"n_{m}") for m in CANDLE_MEASURES],
@@ -87,7 +77,7 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     (event is exactly ``kline``) and ``reason`` (NULL when the row is a valid
     update or an ignored event).
     """
-    parsed = messages.select("seq", "market", parse_once(F.from_json("value", LIVE_JSON)))
+    parsed = messages.select("seq", "market", evaluate_once(F.from_json("value", LIVE_JSON)))
     k = F.col("data.k")
     flat = parsed.select(
         "seq", "market",
@@ -119,7 +109,7 @@ def classify_history(history: DataFrame) -> DataFrame:
     """Parse each history row once; same output shape as :func:`classify_messages`,
     plus ``pos``. ``is_candle`` is true when the value is a JSON array."""
     arr = F.from_json("value", "array<string>")
-    parsed = history.select("seq", "pos", "market", "symbol", parse_once(F.struct(arr.alias("a"))))
+    parsed = history.select("seq", "pos", "market", "symbol", evaluate_once(F.struct(arr.alias("a"))))
 
     def at(i: int) -> Column:
         return F.try_element_at(F.col("a"), F.lit(i + 1))
@@ -154,7 +144,7 @@ def decode_history(history: DataFrame) -> DataFrame:
 def filter_candle_events(messages: DataFrame) -> DataFrame:
     """Live candle events only; every other event type is silently ignored."""
     parsed = messages.select(
-        "seq", "market", parse_once(F.from_json("value", "struct<data: struct<e: string, s: string>>"))
+        "seq", "market", evaluate_once(F.from_json("value", "struct<data: struct<e: string, s: string>>"))
     )
     return parsed.where(F.col("data.e") == "kline").select(
         "seq", "market", F.col("data.s").alias("symbol")

@@ -24,6 +24,7 @@ JOBS = {
     "select_symbols": candles.select_symbols_job, "append_bars": backfill.append_bars,
     "audit_duplicates": store_jobs.audit_duplicates, "audit_gaps": candles.audit_gaps,
     "audit_feed_diff": candles.audit_feed_diff, "audit_freshness": store_jobs.audit_freshness,
+    "audit_bar_drift": store_jobs.audit_bar_drift,
     "late_update_report": candles.late_update_report, "decode_updates": candles.decode_updates,
     "decode_history": candles.decode_history, "filter_candle_events": candles.filter_candle_events,
     "feed_errors": candles.feed_errors, "cast_candles": candles.cast_candles,
