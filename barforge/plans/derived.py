@@ -47,8 +47,14 @@ def trade_candles(trades: DataFrame) -> DataFrame:
     ).select(*SERIES, "timestamp", *[F.col(m).cast("double").alias(m) for m in CANDLE_MEASURES])
 
 
-def events_candles(events: DataFrame) -> DataFrame:
-    """Candles from ``events``: one source hour per minute, price on a 0.25 grid."""
+def newest_trade_minutes(trades: DataFrame) -> DataFrame:
+    """Newest minute per series; every trade row makes a candle, so this is the
+    newest candle, read with a pruned scan instead of the candle aggregate."""
+    return trades.groupBy(*SERIES).agg(F.max("timestamp").alias("newest_minute"))
+
+
+def events_trades(events: DataFrame) -> DataFrame:
+    """Trade rows from ``events``: one source hour per minute, price on a 0.25 grid."""
     ev = events.where(
         F.col("ts").isNotNull() & F.col("event_type").isNotNull()
         & F.col("user_id").isNotNull() & F.col("value").isNotNull()
@@ -64,11 +70,16 @@ def events_candles(events: DataFrame) -> DataFrame:
         (F.lit(1) + F.pmod(F.col("user_id"), F.lit(10))).cast("double").alias("quantity"),
         (F.pmod(F.col("event_id"), F.lit(2)) == 0).alias("is_buy"),
     )
-    return trade_candles(trades)
+    return trades
 
 
-def lineitem_candles(lineitem: DataFrame) -> DataFrame:
-    """Candles from ``lineitem``: supplier as symbol, ship day as minute."""
+def events_candles(events: DataFrame) -> DataFrame:
+    """Candles from ``events``: one source hour per minute, price on a 0.25 grid."""
+    return trade_candles(events_trades(events))
+
+
+def lineitem_trades(lineitem: DataFrame) -> DataFrame:
+    """Trade rows from ``lineitem``: supplier as symbol, ship day as minute."""
     li = lineitem.where(
         F.col("l_suppkey").isNotNull() & F.col("l_shipdate").isNotNull()
         & F.col("l_extendedprice").isNotNull() & F.col("l_quantity").isNotNull()
@@ -85,16 +96,22 @@ def lineitem_candles(lineitem: DataFrame) -> DataFrame:
         qty.alias("quantity"),
         F.lit(False).alias("is_buy"),
     )
-    return trade_candles(trades)
+    return trades
+
+
+def lineitem_candles(lineitem: DataFrame) -> DataFrame:
+    """Candles from ``lineitem``: supplier as symbol, ship day as minute."""
+    return trade_candles(lineitem_trades(lineitem))
 
 
 def events_hourly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed, complete hourly bars per event type, from the ``events`` table."""
-    candles = events_candles(read_table(spark, data_dir, "events"))
-    bars = drop_null_bars(closed_bars(resample(candles, ["1h"])))
-    return bars.select(*SERIES, "timestamp", *BAR_MEASURES)
+    trades = events_trades(read_table(spark, data_dir, "events"))
+    bars = closed_bars(resample(trade_candles(trades), ["1h"]), newest_trade_minutes(trades))
+    return drop_null_bars(bars).select(*SERIES, "timestamp", *BAR_MEASURES)
 
 
 def lineitem_candle_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed, complete 5-minute and hourly bars per supplier, from ``lineitem``."""
-    return resample_multi(lineitem_candles(read_table(spark, data_dir, "lineitem")))
+    trades = lineitem_trades(read_table(spark, data_dir, "lineitem"))
+    return resample_multi(trade_candles(trades), newest=newest_trade_minutes(trades))

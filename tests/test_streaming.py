@@ -48,3 +48,12 @@ def test_stream_equals_batch(spark, data_root, scratch, files):
     # a second run over the same checkpoint and landing adds nothing
     run_live_bars(spark, landing, f"{scratch}/store", f"{scratch}/ck", feed_config=read_feed_config(spark, data))
     assert read_store(spark, f"{scratch}/store").count() == len(got)
+
+
+def test_state_holds_only_open_buckets(spark, data_root):
+    from barforge.plans import live
+
+    held = live.stream_evict(spark, f"{data_root}/sf0.001").toPandas()
+    assert len(held) > 0
+    assert (held.held_candles <= 60).all()
+    assert (held.oldest_held >= held.open_from).all()
