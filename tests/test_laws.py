@@ -42,3 +42,27 @@ def test_append_twice_keeps_one_copy(spark, data_root, scratch):
     stored = backfill.append_bars(spark, data, f"{scratch}/store").toPandas()
     keys = stored[["market", "interval", "symbol", "timestamp"]]
     assert len(stored) > 0 and not keys.duplicated().any()
+
+
+def test_backfill_chunks_tile_the_span(spark, data_root):
+    from barforge.operators import cursors
+    from barforge.operators.universe import configured_series
+    from barforge.sources import feed
+
+    data = f"{data_root}/sf0.01"
+    chunks = backfill.backfill_chunks(spark, data).toPandas()
+    span = backfill.BACKFILL_CHUNK_CANDLES * 60_000
+    cfg = read_feed_config(spark, data)
+    resume = cursors.resume_points(cursors.default_cursors(store_jobs.stored_bars(spark, data), cfg), cfg)
+    minutes = (
+        feed.history_updates(read_history(spark, data)).join(configured_series(cfg), ["market", "symbol"], "left_semi")
+        .select("market", "symbol", "timestamp").distinct().join(resume, ["market", "symbol"])
+        .where(F.col("timestamp") * 1000 >= F.col("resume_ms")).groupBy("market", "symbol").count().toPandas()
+    )
+    assert len(chunks) > 0
+    for (market, symbol), g in chunks.groupby(["market", "symbol"]):
+        starts = sorted(g.chunk_start_ms)
+        assert all(b - a == span for a, b in zip(starts, starts[1:]))
+        assert (g.chunk_end_ms - g.chunk_start_ms == span - 1).all()
+        want = minutes[(minutes.market == market) & (minutes.symbol == symbol)]["count"].sum()
+        assert g.candles.sum() == want
