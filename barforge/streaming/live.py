@@ -1,10 +1,9 @@
 """The live job: landed messages in, closed bars out, exactly once.
 
 The message log is read as a file stream with a declared schema; files must be
-landed in ``seq`` order. Each micro-batch is decoded without state, rejected
-messages go to their own table (a second query on the same source), and valid
-updates of the selected series are shuffled by series into
-:mod:`barforge.streaming.state`. The closed-bucket candles it releases are
+landed in ``seq`` order. Messages are decoded once into a typed log; rejected
+messages go from there to their own table, and valid updates of the selected
+series are shuffled by series into :mod:`barforge.streaming.state`. The closed-bucket candles it releases are
 aggregated in ``foreachBatch`` with the batch measure expressions and appended
 to the bar store replay-safely, so a micro-batch replayed after a failure adds
 nothing twice. Progress and state live in the checkpoint folder.
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from barforge import schemas
-from barforge.functions.time import interval_seconds
+from barforge.functions.time import interval_seconds, ms_to_seconds
 from barforge.operators.bars import DEFAULT_INTERVALS, bars_from_buckets, complete_mask
 from barforge.operators.universe import configured_intervals, configured_series
 from barforge.operators.updates import latest_revision
@@ -27,6 +26,12 @@ from barforge.streaming.state import OUTPUT_SCHEMA, STATE_SCHEMA, make_series_st
 
 MESSAGE_FILES = "candle_messages*.parquet"
 
+TYPED_SCHEMA = (
+    "seq long, market string, symbol string, reason string, timestamp long, "
+    + ", ".join(f"{m} double" for m in CANDLE_MEASURES)
+)
+"""Schema of the decoded live log (``_typed``)."""
+
 
 def read_message_stream(
     spark: SparkSession, folder: str, pattern: str = MESSAGE_FILES, max_files_per_trigger: int | None = None
@@ -64,6 +69,20 @@ def _interval_map(feed_config: DataFrame | None) -> tuple[dict, dict]:
     return per_market, {}
 
 
+def typed_messages(raw: DataFrame) -> DataFrame:
+    """Landed messages decoded once: typed candle fields plus the reject reason.
+
+    Candle messages and rejects keep their row; other events are dropped.
+    """
+    c = feed.classify_messages(raw)
+    keep = c.where(F.col("is_candle") | F.col("reason").isNotNull())
+    return keep.select(
+        "seq", "market", "symbol", "reason",
+        ms_to_seconds(F.col("t")).alias("timestamp"),
+        *[F.col(f"n_{m}").alias(m) for m in CANDLE_MEASURES],
+    )
+
+
 def run_live_bars(
     spark: SparkSession,
     folder: str,
@@ -77,23 +96,37 @@ def run_live_bars(
 ) -> None:
     """Run the live job until it has consumed every landed file, then stop.
 
+    Three streams, each with its own checkpoint under ``checkpoint_dir``:
+
+    * ``decode``: landed messages -> ``<store>/_typed``, decoded once, written by
+      a file sink whose metadata log makes each micro-batch appear atomically;
+    * ``rejects``: typed rows with a reason -> ``<store>/_rejects``;
+    * ``bars``: valid typed updates of the followed series -> per-series state ->
+      bars in the bar store, the closing ``seq`` of each bar in ``_emitted`` and,
+      optionally, surviving updates in ``_kept`` and state summaries in ``_held``.
+
     With ``feed_config`` only configured series are followed, with the intervals
     configured for their market; without it every series gets ``5m`` and ``1h``.
-    Bars go to the bar store in ``store_dir``; the closing ``seq`` of each bar to
-    ``_emitted``; rejects to ``_rejects``; optionally the surviving updates to
-    ``_kept`` and per-series state summaries to ``_held``.
     """
     ship_package(spark)
+    typed_dir = f"{store_dir}/_typed"
     src = read_message_stream(spark, folder, pattern, max_files_per_trigger)
-    classified = feed.classify_messages(src)
+    dq = (typed_messages(src).writeStream.format("parquet")
+          .option("checkpointLocation", f"{checkpoint_dir}/decode")
+          .trigger(availableNow=True).start(typed_dir))
+    run_until_caught_up(dq)
 
-    rejects = classified.where(F.col("reason").isNotNull()).select(
+    typed = spark.readStream.schema(TYPED_SCHEMA).parquet(typed_dir)
+    rejects = typed.where(F.col("reason").isNotNull()).select(
         F.lit("live").alias("source"), "seq", F.lit(0).cast("long").alias("pos"), "market", "reason"
     )
     rq = (rejects.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint_dir}/rejects")
           .trigger(availableNow=True).start(f"{store_dir}/_rejects"))
 
-    valid = feed.live_updates(src)
+    valid = typed.where(F.col("reason").isNull()).select(
+        F.lit("live").alias("source"), *SERIES, "seq", F.lit(0).cast("long").alias("pos"), "timestamp",
+        *CANDLE_MEASURES,
+    )
     if feed_config is not None:
         valid = valid.join(F.broadcast(configured_series(feed_config)), SERIES, "left_semi")
     per_market, default = _interval_map(feed_config)
