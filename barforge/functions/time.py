@@ -47,16 +47,20 @@ def interval_seconds_col(col: Column) -> Column:
     return F.when(count != "", count.cast("long") * per)
 
 
-def epoch_micros(df: DataFrame, name: str) -> Column:
-    """Microseconds since the epoch of a timestamp column, read as UTC.
+def epoch_seconds(df: DataFrame, name: str) -> Column:
+    """Whole seconds since the epoch of a time column, read as UTC (floored).
 
-    Works for both instants (``timestamp``) and wall-clock values
-    (``timestamp_ntz``), without depending on the session time zone.
+    Wall-clock values (``timestamp_ntz``, ``date``) are converted from their
+    calendar date and time of day, and instants (``timestamp``) directly, so the
+    result never depends on the session time zone.
     """
     dtype = df.schema[name].dataType
+    col = F.col(name)
     if isinstance(dtype, T.TimestampNTZType):
-        epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-        return F.timestamp_diff("MICROSECOND", epoch, F.col(name))
+        return (
+            F.unix_date(F.to_date(col)).cast("long") * F.lit(86400)
+            + F.hour(col).cast("long") * 3600 + F.minute(col).cast("long") * 60 + F.second(col).cast("long")
+        )
     if isinstance(dtype, T.DateType):
-        return F.unix_date(F.col(name)).cast("long") * F.lit(86_400_000_000)
-    return F.unix_micros(F.col(name))
+        return F.unix_date(col).cast("long") * F.lit(86400)
+    return F.unix_seconds(col)

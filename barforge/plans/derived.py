@@ -14,7 +14,7 @@ picked by an explicit ordering key, so the result does not depend on scan order.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barforge.functions.time import epoch_micros, floor_div
+from barforge.functions.time import epoch_seconds, floor_div
 from barforge.operators.bars import closed_bars, drop_null_bars, resample, resample_multi
 from barforge.schemas import BAR_MEASURES, CANDLE_MEASURES, SERIES
 from barforge.sources.tables import read_table
@@ -59,7 +59,7 @@ def events_trades(events: DataFrame) -> DataFrame:
         F.col("ts").isNotNull() & F.col("event_type").isNotNull()
         & F.col("user_id").isNotNull() & F.col("value").isNotNull()
     )
-    seconds = floor_div(epoch_micros(ev, "ts"), 1_000_000)
+    seconds = epoch_seconds(ev, "ts")
     hour_index = floor_div(seconds - F.lit(EVENTS_ORIGIN), 3600)
     trades = ev.select(
         F.lit("perp").alias("market"),
@@ -84,7 +84,7 @@ def lineitem_trades(lineitem: DataFrame) -> DataFrame:
         F.col("l_suppkey").isNotNull() & F.col("l_shipdate").isNotNull()
         & F.col("l_extendedprice").isNotNull() & F.col("l_quantity").isNotNull()
     )
-    days = floor_div(epoch_micros(li, "l_shipdate"), 86_400_000_000)
+    days = floor_div(epoch_seconds(li, "l_shipdate"), 86400)
     price = F.col("l_extendedprice").cast("double")
     qty = F.col("l_quantity").cast("double")
     trades = li.select(

@@ -86,3 +86,17 @@ def test_five_minute_volumes_add_up_to_the_hour(spark, data_root):
             assert abs(hours.loc[(market, symbol, hour), "volume"] - r.volume) <= 1e-6 * max(1.0, r.volume)
             checked += 1
     assert checked > 0
+
+
+def test_session_time_zone_changes_nothing(spark, data_root):
+    from barforge.plans import derived
+    from barforge.plans.expected_sql import QUERY_SQL
+    from tests.sql_compare import duck
+
+    data = f"{data_root}/sf0.001"
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = derived.events_hourly_bars(spark, data).toPandas()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert not compare(got, duck(data, QUERY_SQL["events_hourly_bars"]))
