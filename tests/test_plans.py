@@ -26,3 +26,20 @@ def test_bars_share_one_exchange_across_intervals(spark):
     )
     plan = physical(resample(cached, ["5m", "15m", "1h"]))
     assert plan.count("Exchange hashpartitioning") == 1, plan
+
+
+def test_cursor_scans_read_only_key_columns(spark, data_root):
+    from barforge.plans import store_jobs
+
+    plan = physical(store_jobs.last_timestamps(spark, f"{data_root}/sf0.001"))
+    bar_scans = [line for line in plan.split("\n") if "FileScan parquet" in line and "bars_" in line]
+    assert len(bar_scans) == 2
+    for line in bar_scans:
+        assert "ReadSchema: struct<timestamp:bigint,symbol:string,market:string>" in line, line
+
+
+def test_late_drop_runs_without_python(spark):
+    from barforge.operators.updates import drop_late
+
+    plan = physical(drop_late(spark.createDataFrame(golden_rows(), schemas.UPDATES), 2))
+    assert "Python" not in plan and "Window" in plan
