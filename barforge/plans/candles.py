@@ -240,10 +240,10 @@ def drop_null_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     Candles here come from the history log alone, with unreadable measures kept
     as NULLs and no late drop, so that bad numbers show up as NULL bars.
     """
-    h = feed.cast_candles(None, read_history(spark, data_dir))
-    h = h.where(F.col("symbol").isNotNull())
+    h = feed.cast_candles(None, read_history(spark, data_dir)).where(F.col("symbol").isNotNull())
+    h = stage(spark, h, work_dir(spark, "history-cast"))
     candles = updates.latest_revision(h)
-    b = bars.drop_null_bars(bars.closed_bars(bars.resample(candles)))
+    b = bars.drop_null_bars(bars.closed_bars(bars.resample(candles), bars.newest_minutes(h)))
     return b.select(*SERIES, "interval", "timestamp")
 
 
@@ -265,8 +265,10 @@ def audit_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_feed_diff(spark: SparkSession, data_dir: str, tolerance: float = 0.0) -> DataFrame:
     """Minutes where the live feed and the history fetches disagree."""
-    m, h = _logs(spark, data_dir)
-    return audits.audit_feed_diff(feed.live_updates(m), feed.history_updates(h), tolerance)
+    log = update_log(spark, data_dir)
+    live = log.where(F.col("source") == "live")
+    history = log.where(F.col("source") == "history")
+    return audits.audit_feed_diff(live, history, tolerance)
 
 
 def symbol_universe(spark: SparkSession, data_dir: str) -> DataFrame:
