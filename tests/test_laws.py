@@ -66,3 +66,13 @@ def test_backfill_chunks_tile_the_span(spark, data_root):
         assert (g.chunk_end_ms - g.chunk_start_ms == span - 1).all()
         want = minutes[(minutes.market == market) & (minutes.symbol == symbol)]["count"].sum()
         assert g.candles.sum() == want
+
+
+def test_settle_quarantines_exactly_the_rejects(spark, data_root, scratch):
+    data = f"{data_root}/sf0.001"
+    out = f"{scratch}/settled"
+    settled = backfill.settle_candles(spark, data, out).toPandas()
+    assert not settled[["market", "symbol", "timestamp"]].duplicated().any()
+    quarantined = spark.read.parquet(f"{out}/rejects").toPandas()
+    expected = candles.feed_errors(spark, data).toPandas()
+    assert not compare(quarantined[list(expected.columns)], expected)
