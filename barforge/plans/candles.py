@@ -34,6 +34,11 @@ def settle_log(log: DataFrame, keep_source: bool = False) -> DataFrame:
     return updates.settle(log, updates.block_width(log), keep_source=keep_source)
 
 
+def staged_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The candles written once as a table, for jobs that read them twice."""
+    return stage(spark, settled_candles(spark, data_dir), work_dir(spark, "candles"))
+
+
 def decode_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Symbol and candle fields of every live kline message, as text."""
     return feed.decode_updates(read_messages(spark, data_dir))
@@ -88,7 +93,7 @@ def late_update_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' candles numbered by time."""
-    return updates.order_series(settled_candles(spark, data_dir))
+    return updates.order_series(staged_candles(spark, data_dir))
 
 
 def time_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -260,7 +265,7 @@ def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of missing minutes inside each series."""
-    return audits.audit_gaps(settled_candles(spark, data_dir))
+    return audits.audit_gaps(staged_candles(spark, data_dir))
 
 
 def audit_feed_diff(spark: SparkSession, data_dir: str, tolerance: float = 0.0) -> DataFrame:
