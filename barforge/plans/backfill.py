@@ -36,14 +36,10 @@ def configured_bars(log: DataFrame, feed_config: DataFrame) -> DataFrame:
     return bars.resample_per_market(candles, configured_intervals(feed_config), bars.newest_minutes(log))
 
 
-def quarantine(
-    messages: DataFrame | None, history: DataFrame | None, rejects_dir: str, strict: bool = False
-) -> None:
-    """Write the rejected landed rows, with their reason, as their own table.
-
-    In strict mode the job fails on the first reject instead.
-    """
-    rejects = feed.feed_errors(messages, history)
+def quarantine(typed: DataFrame, rejects_dir: str, strict: bool = False) -> None:
+    """Write the rejected landed rows of a typed log, with their reason, as their
+    own table. In strict mode the job fails on the first reject instead."""
+    rejects = feed.rejects_of(typed)
     if strict:
         feed.fail_on_rejects(rejects)
     rejects.write.mode("append").parquet(rejects_dir)
@@ -53,10 +49,18 @@ def _store_order(df: DataFrame) -> DataFrame:
     return df.select(*STORE_BAR_COLUMNS)
 
 
-def history_bars(spark: SparkSession, history: DataFrame, feed_config: DataFrame) -> DataFrame:
-    """Closed bars of configured series from a history log alone."""
-    valid = select_symbols(feed.history_updates(history), feed_config)
-    return configured_bars(stage(spark, valid, work_dir(spark, "history-log")), feed_config)
+def history_bars(
+    spark: SparkSession, history: DataFrame, feed_config: DataFrame, typed: DataFrame | None = None
+) -> DataFrame:
+    """Closed bars of configured series from a history log alone.
+
+    ``typed`` may pass the history's staged :func:`feed.typed_log` so it is not
+    decoded again.
+    """
+    if typed is None:
+        typed = stage(spark, feed.typed_log(None, history), work_dir(spark, "history-log"))
+    valid = select_symbols(feed.updates_of(typed), feed_config)
+    return configured_bars(valid, feed_config)
 
 
 def history_backfill(
@@ -70,8 +74,9 @@ def history_backfill(
     """
     store_dir = store_dir or work_dir(spark, "history-backfill")
     history = read_history(spark, data_dir)
-    quarantine(None, history, f"{store_dir}/_rejects", strict)
-    out = _store_order(history_bars(spark, history, read_feed_config(spark, data_dir)))
+    typed = stage(spark, feed.typed_log(None, history), work_dir(spark, "history-log"))
+    quarantine(typed, f"{store_dir}/_rejects", strict)
+    out = _store_order(history_bars(spark, history, read_feed_config(spark, data_dir), typed))
     _append(spark, out, store_dir)
     return read_store(spark, store_dir)
 
@@ -134,8 +139,9 @@ def settle_candles(
     out_dir = out_dir or work_dir(spark, "settle-candles")
     m, h = read_messages(spark, data_dir), read_history(spark, data_dir)
     cfg = read_feed_config(spark, data_dir)
-    quarantine(m, h, f"{out_dir}/rejects", strict)
-    valid = stage(spark, select_symbols(feed.union_updates(m, h), cfg), f"{out_dir}/updates")
+    typed = stage(spark, feed.typed_log(m, h), f"{out_dir}/typed")
+    quarantine(typed, f"{out_dir}/rejects", strict)
+    valid = select_symbols(feed.updates_of(typed), cfg)
     candles = updates.settle(valid, updates.block_width(valid)).select(*SERIES, "timestamp", *CANDLE_MEASURES)
     candles.withColumn("date", utc_date(F.col("timestamp"))).write.mode("append").partitionBy("date").parquet(
         f"{out_dir}/candles"

@@ -151,11 +151,12 @@ def filter_candle_events(messages: DataFrame) -> DataFrame:
     )
 
 
-def _typed(classified: DataFrame, source: str, pos: Column) -> DataFrame:
+def _typed(classified: DataFrame, source: str, pos: Column, keep_reason: bool = False) -> DataFrame:
     return classified.select(
         F.lit(source).alias("source"), "market", "symbol", "seq", pos.alias("pos"),
         ms_to_seconds(F.col("t")).alias("timestamp"),
         *[F.col(f"n_{m}").alias(m) for m in CANDLE_MEASURES],
+        *(["reason"] if keep_reason else []),
     )
 
 
@@ -217,3 +218,33 @@ def fail_on_rejects(rejects: DataFrame) -> None:
         raise ValueError(
             f"rejected {r['source']} row seq={r['seq']} pos={r['pos']}: {r['reason']}"
         )
+
+
+def typed_log(messages: DataFrame | None, history: DataFrame | None) -> DataFrame:
+    """Both logs decoded once into one typed table with a ``reason`` column.
+
+    Holds every candle message and history row (valid or not) and every reject;
+    ignored event types are left out. :func:`rejects_of` and :func:`updates_of`
+    split it, so a job that needs both reads the JSON only once.
+    """
+    parts = []
+    if messages is not None:
+        c = classify_messages(messages)
+        c = c.where(F.col("is_candle") | F.col("reason").isNotNull())
+        parts.append(_typed(c, "live", F.lit(0).cast("long"), keep_reason=True))
+    if history is not None:
+        c = classify_history(history)
+        parts.append(_typed(c, "history", F.col("pos"), keep_reason=True))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def rejects_of(typed: DataFrame) -> DataFrame:
+    """The rejects table of a :func:`typed_log`."""
+    return typed.where(F.col("reason").isNotNull()).select("source", "seq", "pos", "market", "reason")
+
+
+def updates_of(typed: DataFrame) -> DataFrame:
+    """The valid updates of a :func:`typed_log`."""
+    return typed.where(F.col("reason").isNull()).select(
+        "source", "market", "symbol", "seq", "pos", "timestamp", *CANDLE_MEASURES
+    )
