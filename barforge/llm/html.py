@@ -1,0 +1,172 @@
+"""Main text of web pages by the distribution of text over line blocks.
+
+Markup is stripped to one line per block element. Lines of page furniture (menus, page
+headers, footers, sidebars, notices, adverts, forms, reader comments) and text that is
+only links weigh nothing. Sums of text length over a sliding window of lines show where
+the text surges up from nothing and where it dives back; the lines between are kept. If
+the page marks its article, only lines inside it weigh anything. Otherwise stretches that
+hold little text beside the largest one are left out at both ends.
+
+Defined results: a null, empty or text-free page gives an empty text; an element that is
+never closed counts as ordinary markup; line breaks and table cells separate words.
+"""
+
+import re
+from html import unescape
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from barforge.llm.batches import text_function
+from barforge.sources.tables import read_table
+
+WINDOW = 3
+LEAST_SHARE = 0.2
+
+#: Elements whose content is never text of the page.
+SILENT = set("script style noscript template iframe object svg canvas head title audio video".split())
+#: Elements that hold page furniture; a header counts only outside the article.
+FURNITURE = set("nav aside footer form button select textarea dialog menu".split())
+#: Words in class, id or role attributes that mark furniture.
+MARKS = set(
+    """ad ads advert adverts advertisement advertising sponsor sponsored promo banner cookie cookies consent gdpr
+    notice notices alert sidebar menu menus nav navbar navigation breadcrumb breadcrumbs footer comment comments
+    replies disqus newsletter subscribe signup popup modal overlay social share sharing related widget widgets
+    toolbar masthead complementary contentinfo""".split()
+)
+BLOCKS = set(
+    """address article blockquote body center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4
+    h5 h6 header hr html li main nav ol p pre section summary table tbody thead tfoot tr ul aside""".split()
+)
+SPACES = {"br", "td", "th"}
+VOID = set("area base br col embed hr img input link meta source track wbr".split())
+
+_TAG = re.compile(
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>""", re.DOTALL
+)
+_RAW_END = {name: re.compile(rf"</{name}\s*>", re.IGNORECASE) for name in ("script", "style", "textarea", "title")}
+_MARKED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
+_HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.IGNORECASE)
+
+
+def _tokens(html: str) -> list[tuple]:
+    """Text and tags in page order: ``("", text)``, ``("open", name, attributes)``, ``("close", name)``."""
+    out, at = [], 0
+    while match := _TAG.search(html, at):
+        if match.start() > at:
+            out.append(("", html[at:match.start()]))
+        at = match.end()
+        if not match[2]:
+            continue
+        name = match[2].lower()
+        if match[1]:
+            out.append(("close", name))
+        elif name in _RAW_END:
+            end = _RAW_END[name].search(html, at)
+            at = end.end() if end else at
+        else:
+            out.append(("open", name, match[3]))
+    if at < len(html):
+        out.append(("", html[at:]))
+    return out
+
+
+def _ends(tokens: list[tuple]) -> dict[int, int]:
+    """For every opening tag that is closed, the index of its closing tag."""
+    ends, open_tags = {}, {}
+    for k, token in enumerate(tokens):
+        if token[0] == "open" and token[1] not in VOID:
+            open_tags.setdefault(token[1], []).append(k)
+        elif token[0] == "close" and open_tags.get(token[1]):
+            ends[open_tags[token[1]].pop()] = k
+    return ends
+
+
+def _is_furniture(name: str, attributes: str, in_article: bool) -> bool:
+    if name in SILENT or name in FURNITURE or name == "header" and not in_article:
+        return True
+    if not attributes or name in ("html", "body", "article", "main"):
+        return False
+    words = {w for m in _MARKED.finditer(attributes) for w in re.split("[^a-z]+", m[1].lower())}
+    return bool(words & MARKS) or "header" in words and not in_article or bool(_HIDDEN.search(attributes))
+
+
+def lines_of(html: str) -> tuple[list[tuple[str, int]], bool]:
+    """Lines with their weights, and whether the page marks its article.
+
+    Furniture, and all that lies outside a marked article, leaves an empty line.
+    """
+    tokens = _tokens(html)
+    ends = _ends(tokens)
+    article = {k: e for k, e in ends.items() if tokens[k][1] == "article"}
+    article = article or {k: e for k, e in ends.items() if tokens[k][1] == "main"}
+    lines: list[tuple[str, int]] = []
+    parts: list[str] = []
+    weight, links, article_end, k = 0, 0, -1, 0
+
+    def close_line():
+        nonlocal weight
+        if text := " ".join("".join(parts).split()):
+            lines.append((text, weight) if not article else (text, len(text)) if k <= article_end else ("", 0))
+        parts.clear()
+        weight = 0
+
+    while k < len(tokens):
+        kind, value = tokens[k][:2]
+        if kind == "":
+            text = unescape(value)
+            parts.append(text)
+            weight += 0 if links else len(text.strip())
+        elif kind == "open" and k in ends and _is_furniture(value, tokens[k][2], k <= article_end):
+            close_line()
+            lines.append(("", 0))
+            k = ends[k]
+        else:
+            if value in BLOCKS:
+                close_line()
+            elif value in SPACES:
+                parts.append(" ")
+            if value == "a":
+                links = int(kind == "open" and k in ends)
+            if kind == "open" and k in article:
+                article_end = max(article_end, article[k])
+        k += 1
+    close_line()
+    return lines, bool(article)
+
+
+def main_text(html: str) -> str:
+    """The kept lines, joined by blank lines."""
+    lines, marked = lines_of(html)
+    weights = [w for _, w in lines]
+    sums = [sum(weights[max(0, i - WINDOW + 1):i + 1]) for i in range(len(lines))]
+    stretches, surge = [], None
+    for i, (total, own) in enumerate(zip([*sums, 0], [*weights, 0])):
+        if surge is None and own:
+            surge = i
+        elif surge is not None and not total:
+            dive = max(j for j in range(surge, i) if weights[j]) + 1
+            stretches.append((sum(weights[surge:dive]), surge, dive))
+            surge = None
+    if surge is not None:
+        stretches.append((sum(weights[surge:]), surge, len(lines)))
+    if not stretches:
+        return ""
+    least = 0 if marked else LEAST_SHARE * max(stretches)[0]
+    kept = [s for s in stretches if s[0] >= least]
+    return "\n\n".join(text for text, _ in lines[kept[0][1]:kept[-1][2]] if text)
+
+
+def text_column(spark: SparkSession):
+    """Column function: html to ``struct<text string>``."""
+    return text_function(
+        spark, lambda pages: {"text": [main_text(p) for p in pages]}, "text string", {"text": pa.string()}
+    )
+
+
+def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page. Columns: ``page_id, url, text, n_chars``."""
+    pages = read_table(spark, data_dir, "pages")
+    pages = pages.select("page_id", "url", text_column(spark)("html")["text"].alias("text"))
+    return pages.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))

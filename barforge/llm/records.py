@@ -79,10 +79,11 @@ class WordMemory(dict):
         self.symbols = byte_symbols()
 
     def __missing__(self, word: str) -> bytes:
-        if word[:-1].isalpha() and word[-1] in ".,":
+        latin = word != "" and max(word) <= "ÿ"
+        if latin and word[:-1].isalpha() and word[-1] in ".,":
             found = self[word[:-1]] + self[word[-1]]
         else:
-            if word.isalpha() and max(word) <= "ÿ":
+            if latin and word.isalpha():
                 mapped = "".join([self.symbols[b] for b in word.lower().encode()])
                 ids = [token.id for token in self.tokenizer.model.tokenize(mapped)]
             else:
