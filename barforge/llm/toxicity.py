@@ -37,9 +37,10 @@ ORDER = 4
 LETTERS = 27
 BEGINNINGS = (4, 5)
 LEAST_DOCUMENTS = 5
+LEAST_SHARE = 0.015
 LEAST_RATIO = 10.0
 #: A single mark decides if this share of toxic documents has it, and no other document.
-DECISIVE_SHARE = 0.03
+DECISIVE_SHARE = 0.04
 REMEMBERED = 400_000
 
 _WORD = re.compile(r"[^\W\d_]+")
@@ -184,7 +185,7 @@ def fit(docs: DataFrame, labels: DataFrame, documents_per_class: int = 3000) ->
         return ToxicityModel(characters, {}, -math.inf)
     toxic, other = whole["toxic"], whole["other"]
     ratio = ((F.col("toxic") + 0.5) / (toxic + 1)) / ((F.col("other") + 0.5) / (other + 1))
-    found = counts.where((F.col("toxic") >= max(LEAST_DOCUMENTS, toxic * 0.005)) & (ratio >= LEAST_RATIO) & (F.col("mark") != ""))
+    found = counts.where((F.col("toxic") >= max(LEAST_DOCUMENTS, toxic * LEAST_SHARE)) & (ratio >= LEAST_RATIO) & (F.col("mark") != ""))
     weights = {r["mark"]: math.log(r["ratio"]) for r in found.select("mark", ratio.alias("ratio")).collect()}
     return ToxicityModel(characters, weights, -math.log(2 * DECISIVE_SHARE * other + 1))
 
