@@ -23,8 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barforge.llm.batches import pieces
-from barforge.session import ship_package
-from barforge.sources.tables import read_table
+from barforge.llm.joins import without
+from barforge.session import ship_package, work_dir
+from barforge.sources.tables import read_table, stage
 
 GRAM = 12
 EDIT_SHARE = 0.07
@@ -202,6 +203,13 @@ def _search(docs: DataFrame, passages: Passages) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(search, MATCHES)
 
 
+def decontaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that hold no passage of ``benchmark``."""
+    spark = docs.sparkSession
+    found = benchmark_matches(docs, benchmark).select("doc_id").distinct()
+    return without(docs, stage(spark, found, work_dir(spark, "contaminated")))
+
+
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every benchmark passage found in a document."""
     return benchmark_matches(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

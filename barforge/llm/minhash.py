@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from barforge.llm.batches import pieces
 from barforge.llm.components import connected_components
+from barforge.llm.joins import sized, without
 from barforge.llm.shingles import mixed, shingle_sets
 from barforge.session import ship_package, work_dir
 from barforge.sources.tables import read_table, stage
@@ -36,7 +37,6 @@ BANDS, ROWS = 32, 6
 REGISTERS = BANDS * ROWS
 PIECE_CHARS = 1_000_000
 BLOCK_SHINGLES = 4_000_000
-BROADCAST_ROWS = 1_000_000
 
 
 def signatures(sets: list[np.ndarray], registers: int = REGISTERS) -> np.ndarray:
@@ -172,8 +172,7 @@ def _confirmed(members: DataFrame, percent: int) -> DataFrame:
 def _sets_of(docs: DataFrame, clusters: DataFrame, words: int) -> DataFrame:
     """The full shingle sets of the documents in ``clusters``, beside its columns."""
     ship_package(docs.sparkSession)
-    few = clusters.count() <= BROADCAST_ROWS
-    texts = docs.select("doc_id", "text").join(F.broadcast(clusters) if few else clusters, "doc_id")
+    texts = docs.select("doc_id", "text").join(sized(clusters), "doc_id")
 
     def collect(batches):
         for batch in batches:
@@ -205,6 +204,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, block: i
     shared = bands.groupBy("band").agg(F.min("doc_id").alias("b"), F.count("*").alias("_n")).where("_n > 1").drop("_n")
     candidates = bands.select("band", F.col("doc_id").alias("a")).join(shared, "band").select("a", "b").where("a != b").distinct()
     clusters = connected_components(candidates).select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
+    clusters = stage(spark, clusters, f"{folder}/clusters")
     sets = stage(spark, _sets_of(docs, clusters, words), f"{folder}/sets")
 
     weight = sets.groupBy("cluster").agg(F.sum(F.octet_length("shingles") / 8).alias("weight"))
@@ -246,6 +246,18 @@ def _across_blocks(members: DataFrame, groups: DataFrame, percent: int, block: i
     return _confirmed(met, percent)
 
 
+def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` whose id is the least in its class; of repeated ids, one row."""
+    spark = docs.sparkSession
+    folder = work_dir(spark, "one-of-each")
+    classes = stage(spark, near_duplicates(docs, words, percent), f"{folder}/classes")
+    others = stage(spark, classes.where("doc_id != component_id").select("doc_id").distinct(), f"{folder}/others")
+    repeated = stage(spark, classes.groupBy("doc_id").count().where("count > 1").select("doc_id"), f"{folder}/repeated")
+    kept = without(docs, others)
+    again = kept.join(sized(repeated), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return without(kept, repeated).unionByName(again)
+
+
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near duplicates among all documents: three-word shingles, 85 percent.
 
