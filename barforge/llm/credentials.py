@@ -120,12 +120,12 @@ def secrets_column(spark: SparkSession, rules: tuple[Rule, ...] = RULES):
 
 
 def redacted_column(spark: SparkSession, rules: tuple[Rule, ...] = RULES):
-    """Column function: text to ``struct<text string>`` without its secrets (null: null)."""
+    """Column function: text to the text without its secrets (null: null)."""
     mask = text_function(
         spark, lambda texts: {"text": [redact(t, find_secrets(t, rules)) for t in texts]},
         "text string", {"text": pa.string()},
     )
-    return lambda text: F.when(F.col(text).isNotNull(), mask(text))
+    return lambda text: F.when(F.col(text).isNotNull(), mask(text)["text"])
 
 
 def _listed(secrets: Column) -> Column:
