@@ -16,6 +16,7 @@ documents with equal ids keep a record each; a damaged record fails the read.
 
 import struct
 import zlib
+from array import array
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,11 +25,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barforge.llm.batches import pieces
-from barforge.llm.bpe import REMEMBERED_WORDS, byte_symbols, default_tokenizer
+from barforge.llm.bpe import byte_symbols, default_tokenizer
 from barforge.session import ship_package, work_dir
 from barforge.sources.tables import read_table
 
 FILE_BYTES = 24_000_000
+REMEMBERED_WORDS = 800_000
 CONSTANT = 0xA282EAD8
 HEAD, TAIL = 12, 5
 
@@ -75,26 +77,31 @@ class WordMemory(dict):
             raise ValueError("a tokenizer with a word-end suffix is needed")
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.id_type = id_type
+        self.model = self.tokenizer.model
+        self.code = {"<u2": "H", "<u4": "I"}[id_type]
         self.symbols = byte_symbols()
 
     def __missing__(self, word: str) -> bytes:
-        latin = word != "" and max(word) <= "ÿ"
-        if latin and word[:-1].isalpha() and word[-1] in ".,":
+        if word.isascii() and word.isalpha() and word.islower():
+            found = self.pack([token.id for token in self.model.tokenize(word)])
+        elif word[-1:] in (".", ",") and word[:-1].isalpha() and max(word) <= "ÿ":
             found = self[word[:-1]] + self[word[-1]]
+        elif word.isalpha() and max(word) <= "ÿ":
+            mapped = "".join([self.symbols[b] for b in word.lower().encode()])
+            found = self.pack([token.id for token in self.model.tokenize(mapped)])
         else:
-            if latin and word.isalpha():
-                mapped = "".join([self.symbols[b] for b in word.lower().encode()])
-                ids = [token.id for token in self.tokenizer.model.tokenize(mapped)]
-            else:
-                ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-            found = np.array(ids, self.id_type).tobytes()
+            found = self.pack(self.tokenizer.encode(word, add_special_tokens=False).ids)
         self[word] = found
         return found
 
+    def pack(self, ids: list[int]) -> bytes:
+        return array(self.code, ids).tobytes()
+
     def encode(self, text: str) -> bytes:
         if len(self) > REMEMBERED_WORDS:
             self.clear()
+        if text.isascii() and "<|" not in text:  # special tokens are found before the case is lowered
+            text = text.lower()
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
