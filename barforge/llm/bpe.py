@@ -25,8 +25,8 @@ from barforge.llm.batches import text_function
 from barforge.session import ship_package
 from barforge.sources.tables import read_table
 
-REMEMBERED_WORDS = 400_000
-TREE_CELLS = 1 << 20
+REMEMBERED_WORDS = 200_000
+TREE_CELLS = 1 << 18
 NO_PAIR = np.iinfo(np.int64).max
 
 
