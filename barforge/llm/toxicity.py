@@ -25,8 +25,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barforge.llm.batches import pieces, text_function
-from barforge.session import ship_package
-from barforge.sources.tables import read_table
+from barforge.llm.joins import sized
+from barforge.session import ship_package, work_dir
+from barforge.sources.tables import read_table, stage
 
 #: Letters that a digit or sign may stand for.
 STAND_INS = {
@@ -162,7 +163,8 @@ def fit(docs: DataFrame, labels: DataFrame, documents_per_class: int = 3000) ->
     order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     chosen = chosen.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= documents_per_class)
-    sample = docs.select("doc_id", "text").join(chosen.drop("_rank"), "doc_id").select("text", "toxic")
+    chosen = stage(docs.sparkSession, chosen.drop("_rank"), work_dir(docs.sparkSession, "toxicity-sample"))
+    sample = docs.select("doc_id", "text").join(sized(chosen), "doc_id").select("text", "toxic")
 
     def marks(batches):
         restorer = Restorer(characters)
