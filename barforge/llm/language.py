@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barforge.llm.batches import pieces, text_function
-from barforge.session import ship_package
-from barforge.sources.tables import read_table
+from barforge.llm.joins import sized
+from barforge.session import ship_package, work_dir
+from barforge.sources.tables import read_table, stage
 
 UNKNOWN = "und"
 BITS = 16
@@ -92,7 +93,8 @@ def fit(labelled: DataFrame, texts_per_language: int = 2000) -> LanguageModel:
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = rows.select("doc_id", "lang").withColumn("_rank", F.row_number().over(order))
     chosen = chosen.where(F.col("_rank") <= texts_per_language).select("doc_id").distinct()
-    sample = rows.join(chosen, "doc_id", "left_semi").select("lang", "text")
+    chosen = stage(spark, chosen, work_dir(spark, "language-sample"))
+    sample = rows.join(sized(chosen), "doc_id", "left_semi").select("lang", "text")
 
     def count(batches):
         for batch in batches:
