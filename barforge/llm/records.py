@@ -15,6 +15,7 @@ documents with equal ids keep a record each; a damaged record fails the read.
 """
 
 import struct
+import unicodedata
 import zlib
 from array import array
 from dataclasses import dataclass
@@ -24,13 +25,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barforge.llm.batches import pieces
+from barforge.llm.batches import pieces, prepare
 from barforge.llm.bpe import byte_symbols, default_tokenizer
-from barforge.session import ship_package, work_dir
+from barforge.session import work_dir
 from barforge.sources.tables import read_table
 
 FILE_BYTES = 24_000_000
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 400_000
+#: Punctuation that never joins the letters before it; the apostrophe may.
+MARKS = '!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'
 CONSTANT = 0xA282EAD8
 HEAD, TAIL = 12, 5
 
@@ -64,9 +67,9 @@ class WordMemory(dict):
     """Ids of the words between blanks, encoded by the ``tokenizers`` library when first seen.
 
     Tokenizers with a word-end suffix never join text across white space, so a text's ids
-    are those of its words. Words of Latin letters need no normalising but lower case and
-    are never split, so they go straight to the model; a full stop or comma behind one is
-    a word of its own. All others take the library's whole path.
+    are those of its words. Words of letters alone are never split, so they go straight to
+    the library's model; punctuation behind one is a word of its own. All others take the
+    library's whole path.
     """
 
     def __init__(self, spec: str, id_type: str):
@@ -82,15 +85,16 @@ class WordMemory(dict):
         self.symbols = byte_symbols()
 
     def __missing__(self, word: str) -> bytes:
-        if word.isascii() and word.isalpha() and word.islower():
-            found = self.pack([token.id for token in self.model.tokenize(word)])
-        elif word[-1:] in (".", ",") and word[:-1].isalpha() and max(word) <= "ÿ":
-            found = self[word[:-1]] + self[word[-1]]
-        elif word.isalpha() and max(word) <= "ÿ":
-            mapped = "".join([self.symbols[b] for b in word.lower().encode()])
-            found = self.pack([token.id for token in self.model.tokenize(mapped)])
-        else:
+        core = word.rstrip(MARKS)
+        if not core.isalpha() or "İ" in core or "Σ" in core:
             found = self.pack(self.tokenizer.encode(word, add_special_tokens=False).ids)
+        elif len(core) < len(word):
+            found = self[core] + self[word[len(core):]]
+        else:
+            mapped = word.lower()
+            if not word.isascii():
+                mapped = "".join([self.symbols[b] for b in unicodedata.normalize("NFC", mapped).encode()])
+            found = self.pack([token.id for token in self.model.tokenize(mapped)])
         self[word] = found
         return found
 
@@ -100,7 +104,7 @@ class WordMemory(dict):
     def encode(self, text: str) -> bytes:
         if len(self) > REMEMBERED_WORDS:
             self.clear()
-        if text.isascii() and "<|" not in text:  # special tokens are found before the case is lowered
+        if not ("<|" in text or "Σ" in text or "İ" in text):  # lower case depends on what is around these
             text = text.lower()
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
@@ -122,7 +126,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_token: i
     from tokenizers import Tokenizer
 
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare(spark)
     with open(tokenizer, encoding="utf-8") as file:
         spec = file.read()
     id_type = "<u2" if Tokenizer.from_str(spec).get_vocab_size() <= 1 << 16 else "<u4"
@@ -154,7 +158,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_token: i
 def _scan(spark: SparkSession, files: TokenFiles) -> DataFrame:
     """All records in file order, checked: their place, tokens before them in the file, and
     the CRC-32 of their ids as 32-bit integers."""
-    ship_package(spark)
+    prepare(spark)
 
     def parse(batches):
         for batch in batches:
