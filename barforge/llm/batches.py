@@ -9,6 +9,15 @@ from pyspark.sql import functions as F
 from barforge.session import ship_package
 
 PIECE_CHARS = 1_000_000
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_LIMIT = 8_000_000
+
+
+def prepare(spark: SparkSession) -> None:
+    """Ready a session for Python jobs on whole texts: the package is there on all
+    executors, and an Arrow batch holds a few megabytes, however long the texts are."""
+    ship_package(spark)
+    spark.conf.set(BATCH_BYTES, str(BATCH_LIMIT))
 
 
 def pieces(texts: list, limit: int = PIECE_CHARS) -> Iterator[list[str]]:
@@ -36,7 +45,7 @@ def text_function(
     ``rows_of`` maps a list of texts to one list or Arrow array of values per field.
     ``schema`` and ``fields`` describe the same struct, for Spark and for Arrow.
     """
-    ship_package(spark)
+    prepare(spark)
 
     def apply(texts: pa.Array) -> pa.Array:
         parts: dict[str, list] = {name: [] for name in fields}

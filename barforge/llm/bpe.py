@@ -21,8 +21,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barforge.llm.batches import text_function
-from barforge.session import ship_package
+from barforge.llm.batches import prepare, text_function
 from barforge.sources.tables import read_table
 
 REMEMBERED_WORDS = 200_000
@@ -202,7 +201,7 @@ def encode_column(spark: SparkSession, vocabulary: Vocabulary):
 def decode_column(spark: SparkSession, vocabulary: Vocabulary):
     """Column function: ids to text. The vocabulary's file names no decoder, so the
     tokens are joined by spaces, special ones included."""
-    ship_package(spark)
+    prepare(spark)
     tokens = vocabulary.tokens
 
     def decode(lists: pa.Array) -> pa.Array:

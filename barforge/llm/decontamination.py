@@ -22,9 +22,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barforge.llm.batches import pieces
+from barforge.llm.batches import pieces, prepare
 from barforge.llm.joins import without
-from barforge.session import ship_package, work_dir
+from barforge.session import work_dir
 from barforge.sources.tables import read_table, stage
 
 GRAM = 12
@@ -175,7 +175,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Columns: ``doc_id, item_id, start, end, edits``.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare(spark)
     chars = benchmark.agg(F.sum(F.char_length("text"))).first()[0] or 0
     blocks = chars // BLOCK_CHARS + 1
     found = spark.createDataFrame([], MATCHES)

@@ -18,9 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barforge.llm.batches import pieces, text_function
+from barforge.llm.batches import pieces, prepare, text_function
 from barforge.llm.joins import sized
-from barforge.session import ship_package, work_dir
+from barforge.session import work_dir
 from barforge.sources.tables import read_table, stage
 
 UNKNOWN = "und"
@@ -88,7 +88,7 @@ def fit(labelled: DataFrame, texts_per_language: int = 2000) -> LanguageModel:
     with a null text or language teach nothing.
     """
     spark = labelled.sparkSession
-    ship_package(spark)
+    prepare(spark)
     rows = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = rows.select("doc_id", "lang").withColumn("_rank", F.row_number().over(order))

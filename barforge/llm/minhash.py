@@ -26,11 +26,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barforge.llm.batches import pieces
+from barforge.llm.batches import pieces, prepare
 from barforge.llm.components import connected_components
 from barforge.llm.joins import sized, without
 from barforge.llm.shingles import mixed, shingle_sets
-from barforge.session import ship_package, work_dir
+from barforge.session import work_dir
 from barforge.sources.tables import read_table, stage
 
 BANDS, ROWS = 32, 6
@@ -80,7 +80,7 @@ def band_hashes(table: np.ndarray) -> np.ndarray:
 
 def _signed(docs: DataFrame, words: int) -> DataFrame:
     """``doc_id, n_shingles, set_a, set_b`` (a 128-bit digest of the set) and its ``bands``."""
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
 
     def sign(batches):
         for batch in batches:
@@ -171,7 +171,7 @@ def _confirmed(members: DataFrame, percent: int) -> DataFrame:
 
 def _sets_of(docs: DataFrame, clusters: DataFrame, words: int) -> DataFrame:
     """The full shingle sets of the documents in ``clusters``, beside its columns."""
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     texts = docs.select("doc_id", "text").join(sized(clusters), "doc_id")
 
     def collect(batches):

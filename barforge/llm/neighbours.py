@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barforge.session import ship_package
+from barforge.llm.batches import prepare
 from barforge.sources.tables import read_table
 
 TREES = 128
@@ -101,7 +101,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 20,
 
     Columns: ``query_id, rank`` (from 1), ``vec_id, score``.
     """
-    ship_package(vectors.sparkSession)
+    prepare(vectors.sparkSession)
     vectors, queries = (
         t.where(usable("embedding")).select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"), F.size("embedding").alias("width"))
         for t in (vectors, queries)

@@ -24,9 +24,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barforge.llm.batches import pieces, text_function
+from barforge.llm.batches import pieces, prepare, text_function
 from barforge.llm.joins import sized
-from barforge.session import ship_package, work_dir
+from barforge.session import work_dir
 from barforge.sources.tables import read_table, stage
 
 #: Letters that a digit or sign may stand for.
@@ -60,7 +60,7 @@ def _codes(text: str) -> np.ndarray:
 
 def character_model(docs: DataFrame) -> np.ndarray:
     """Log probability of each character after three others, from the ``text`` column of all rows."""
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
 
     def count(batches):
         total = np.zeros(LETTERS**ORDER, np.int64)
