@@ -7,8 +7,10 @@ document id (8 bytes) and its token ids, 2 bytes each if the vocabulary has at m
 so that a checksum of data that itself holds checksums stays sound.
 
 Files hold whole records in ascending document order, and their names sort the same way.
-The index is a Parquet table with one row per record (``doc_id, file, offset, length,
-n_tokens``), so that a training job can read documents in any shuffled order.
+The index is a Parquet table with one row per record: ``doc_id, file, offset, length``, its
+``n_tokens``, the ``tokens_before`` it in the file and the CRC-32 of its ids. It is made by
+reading the finished files back and checking every record, and lets a training job read
+documents in any shuffled order.
 
 Defined results: a null or empty text gives a record that holds the end token alone;
 documents with equal ids keep a record each; a damaged record fails the read.
@@ -142,8 +144,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_token: i
             for piece in pieces(batch.column("text").to_pylist()):
                 own = ids[at:at + len(piece)]
                 at += len(piece)
-                rows = [frame(struct.pack("<q", k) + memory.encode(text) + end) for k, text in zip(own, piece)]
-                yield pa.RecordBatch.from_pydict({"record": pa.array([r[:-1] for r in rows], pa.binary())})
+                rows = [frame(struct.pack("<q", k) + memory.encode(text) + end)[:-1] for k, text in zip(own, piece)]
+                yield pa.RecordBatch.from_pydict({"record": pa.array(rows, pa.binary())})
 
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ordered = docs.select("doc_id", "text").repartitionByRange(max(1, -(-size // FILE_BYTES)), "doc_id")
@@ -151,7 +153,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_token: i
     # The text writer puts out the bytes of a string column as they are, and ends each with a newline.
     records.select(F.col("record").cast("string").alias("value")).write.text(f"{folder}/records")
     files = TokenFiles(f"{folder}/records", f"{folder}/index", id_type)
-    _scan(spark, files).select("doc_id", "file", "offset", "length", "n_tokens").write.parquet(files.index)
+    _scan(spark, files).write.parquet(files.index)
     return files
 
 
@@ -184,16 +186,16 @@ def _scan(spark: SparkSession, files: TokenFiles) -> DataFrame:
 
 
 def read_token_files(spark: SparkSession, files: TokenFiles) -> DataFrame:
-    """One row per record, read back from the files.
+    """One row per record, as read back from the files into the index.
 
     Columns: ``doc_id``, ``start`` (tokens of all documents before it), ``n_tokens`` and
-    ``ids_crc32``. The index gives the number of tokens in the files before each one.
+    ``ids_crc32``.
     """
-    totals = spark.read.parquet(files.index).groupBy("file").agg(F.sum("n_tokens").alias("total"))
+    rows = spark.read.parquet(files.index)
+    totals = rows.groupBy("file").agg(F.sum("n_tokens").alias("total"))
     earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.select("file", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("first"))
-    rows = _scan(spark, files).join(totals, "file")
-    return rows.select("doc_id", (F.col("first") + F.col("tokens_before")).alias("start"), "n_tokens", "ids_crc32")
+    return rows.join(totals, "file").select("doc_id", (F.col("first") + F.col("tokens_before")).alias("start"), "n_tokens", "ids_crc32")
 
 
 def token_file_report(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
