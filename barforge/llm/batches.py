@@ -52,7 +52,9 @@ def text_function(
         for piece in pieces(texts.to_pylist()):
             for name, values in rows_of(piece).items():
                 parts[name].append(values if isinstance(values, pa.Array) else pa.array(values, fields[name]))
+        pa.default_memory_pool().release_unused()
         arrays = [pa.concat_arrays(parts[n]) if parts[n] else pa.array([], fields[n]) for n in fields]
         return pa.StructArray.from_arrays(arrays, fields=[pa.field(n, t) for n, t in fields.items()])
 
-    return F.arrow_udf(apply, schema)
+    # Marked so that a filter on the result doesn't run the function a second time.
+    return F.arrow_udf(apply, schema).asNondeterministic()

@@ -42,7 +42,7 @@ LEAST_SHARE = 0.015
 LEAST_RATIO = 10.0
 #: A single mark decides if this share of toxic documents has it, and no other document.
 DECISIVE_SHARE = 0.04
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 
 _WORD = re.compile(r"[^\W\d_]+")
 _DISGUISED = re.compile(
