@@ -8,10 +8,10 @@ Empty text, ``NaN``, ``Infinity`` and letters are not numbers and become NULL.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-FINITE_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+FINITE_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 """Pattern of a finite decimal number as landed text."""
 
-INTEGER = r"^[+-]?[0-9]+$"
+INTEGER = r"^[+-]?[0-9]+\z"
 """Pattern of an integer as landed text."""
 
 

@@ -84,8 +84,10 @@ def scan_history(history: DataFrame, resume: DataFrame) -> DataFrame:
     is no end bound. Output: ``seq, pos, market, symbol, t, value``.
     """
     from barforge.functions.numbers import integer_long
+    from barforge.sources.feed import strict_json
 
-    t = integer_long(F.try_element_at(F.from_json("value", "array<string>"), F.lit(1)))
+    parsed = strict_json(F.col("value"), "array<string>")
+    t = F.when(parsed["end"] == 1, integer_long(F.try_element_at(parsed["v"], F.lit(1))))
     rows = history.select("seq", "pos", "market", "symbol", t.alias("t"), "value").where(
         F.col("t").isNotNull()
     )

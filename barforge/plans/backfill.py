@@ -15,13 +15,12 @@ fresh folder under the session's checkpoint root and return what they wrote.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barforge.functions.numbers import integer_long
 from barforge.operators import bars, cursors, updates
 from barforge.operators.universe import configured_intervals, configured_series, select_symbols
 from barforge.schemas import CANDLE_MEASURES, MULTI_BAR_COLUMNS, SERIES, STORE_BAR_COLUMNS
 from barforge.session import work_dir
 from barforge.sources import feed
-from barforge.sources.store import append_bars as _append, read_store, utc_date
+from barforge.sources.store import append_bars as _append, append_new, read_store, utc_date
 from barforge.sources.tables import read_feed_config, read_history, read_messages, stage
 from barforge.plans.store_jobs import stored_bars
 
@@ -38,11 +37,12 @@ def configured_bars(log: DataFrame, feed_config: DataFrame) -> DataFrame:
 
 def quarantine(typed: DataFrame, rejects_dir: str, strict: bool = False) -> None:
     """Write the rejected landed rows of a typed log, with their reason, as their
-    own table. In strict mode the job fails on the first reject instead."""
+    own table; a repeated run adds none twice. In strict mode the job fails on the
+    first reject instead."""
     rejects = feed.rejects_of(typed)
     if strict:
         feed.fail_on_rejects(rejects)
-    rejects.write.mode("append").parquet(rejects_dir)
+    append_new(typed.sparkSession, rejects, rejects_dir, ["source", "seq", "pos"])
 
 
 def _store_order(df: DataFrame) -> DataFrame:
@@ -76,8 +76,8 @@ def history_backfill(
     history = read_history(spark, data_dir)
     typed = stage(spark, feed.typed_log(None, history), work_dir(spark, "history-log"))
     quarantine(typed, f"{store_dir}/_rejects", strict)
-    out = _store_order(history_bars(spark, history, read_feed_config(spark, data_dir), typed))
-    _append(spark, out, store_dir)
+    built = history_bars(spark, history, read_feed_config(spark, data_dir), typed)
+    _append(spark, _store_order(built).where("timestamp > 0"), store_dir)
     return read_store(spark, store_dir)
 
 
@@ -96,12 +96,12 @@ def resume_bars(
     spark: SparkSession, history: DataFrame, stored: DataFrame, feed_config: DataFrame
 ) -> DataFrame:
     """Bars missing after each series' own cursors, from stored bars and history."""
-    cur = cursors.default_cursors(stored, feed_config)
-    resume = cursors.resume_points(cur, feed_config)
-    t_ms = F.try_element_at(F.from_json("value", "array<string>"), F.lit(1))
-    scanned = history.join(resume, SERIES).where(integer_long(t_ms) >= F.col("resume_ms")).select(*history.columns)
-    built = history_bars(spark, scanned, feed_config)
-    return cursors.after_cursor(built, cur)
+    folder = work_dir(spark, "resume")
+    cur = stage(spark, cursors.default_cursors(stored, feed_config), f"{folder}/cursors")
+    resume = stage(spark, cursors.resume_points(cur, feed_config), f"{folder}/points")
+    typed = feed.typed_log(None, history).join(resume, SERIES).where(F.col("timestamp") * 1000 >= F.col("resume_ms"))
+    typed = stage(spark, typed.drop("resume_ms"), f"{folder}/log")
+    return cursors.after_cursor(history_bars(spark, history, feed_config, typed), cur)
 
 
 def incremental_resume(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -109,11 +109,13 @@ def incremental_resume(spark: SparkSession, data_dir: str, store_dir: str | None
     own cursors, read from the stored bar tables.
 
     The stored tables under ``data_dir`` are read, never written; the new bars are
-    appended replay-safely to ``store_dir``. Returns the new bars.
+    appended replay-safely to ``store_dir``, whose bars count for the cursors too, so
+    a second run has nothing to add. Returns the new bars.
     """
     store_dir = store_dir or work_dir(spark, "incremental-resume")
+    stored = stored_bars(spark, data_dir).unionByName(read_store(spark, store_dir))
     out = resume_bars(
-        spark, read_history(spark, data_dir), stored_bars(spark, data_dir), read_feed_config(spark, data_dir)
+        spark, read_history(spark, data_dir), stored, read_feed_config(spark, data_dir)
     ).select(*MULTI_BAR_COLUMNS).checkpoint(eager=True)
     _append(spark, _store_order(out), store_dir)
     return _store_order(out)
@@ -135,25 +137,26 @@ def settle_candles(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """The clean candle table of configured series, written partitioned by UTC
-    date, with rejected landed rows quarantined beside it."""
+    date, with rejected landed rows quarantined beside it. A repeated run into the
+    same folder changes nothing."""
     out_dir = out_dir or work_dir(spark, "settle-candles")
     m, h = read_messages(spark, data_dir), read_history(spark, data_dir)
     cfg = read_feed_config(spark, data_dir)
-    typed = stage(spark, feed.typed_log(m, h), f"{out_dir}/typed")
+    folder = work_dir(spark, "settle-candles-log")
+    typed = stage(spark, feed.typed_log(m, h), f"{folder}/typed")
     quarantine(typed, f"{out_dir}/rejects", strict)
     valid = select_symbols(feed.updates_of(typed), cfg)
     candles = updates.settle(valid, updates.block_width(valid)).select(*SERIES, "timestamp", *CANDLE_MEASURES)
-    candles.withColumn("date", utc_date(F.col("timestamp"))).write.mode("append").partitionBy("date").parquet(
-        f"{out_dir}/candles"
-    )
+    candles = stage(spark, candles.withColumn("date", utc_date(F.col("timestamp"))), f"{folder}/candles")
+    append_new(spark, candles, f"{out_dir}/candles", [*SERIES, "timestamp", "date"], ["date"])
     return spark.read.parquet(f"{out_dir}/candles").select(*SERIES, "timestamp", *CANDLE_MEASURES)
 
 
 def backfill_chunks(spark: SparkSession, data_dir: str, chunk_candles: int = BACKFILL_CHUNK_CANDLES) -> DataFrame:
     """Backfill ranges of every configured series in chunks of 28 days.
 
-    Chunks start at the series' resume point and are laid out until the newest
-    landed minute, with ``explode(sequence(...))``; each chunk then counts the
+    Chunks start at the series' resume point, or at its first landed minute if that is
+    later, and are laid out until the newest landed minute, with ``explode(sequence(...))``; each chunk then counts the
     distinct landed minutes it covers. Chunks are independent, so a loader can
     fetch or rebuild them in parallel over series and time.
     Output: ``market, symbol, chunk_start_ms, chunk_end_ms, candles``.
@@ -163,9 +166,12 @@ def backfill_chunks(spark: SparkSession, data_dir: str, chunk_candles: int = BAC
     resume = cursors.resume_points(cursors.default_cursors(stored_bars(spark, data_dir), cfg), cfg)
     rows = feed.history_updates(history).join(configured_series(cfg), SERIES, "left_semi")
     span_ms = chunk_candles * 60_000
-    newest = rows.groupBy(*SERIES).agg((F.max("timestamp") * 1000).alias("newest_ms"))
-    plan = resume.join(newest, SERIES).where(F.col("newest_ms") >= F.col("resume_ms"))
-    plan = plan.select(
+    landed = rows.groupBy(*SERIES).agg(
+        (F.min("timestamp") * 1000).alias("first_ms"), (F.max("timestamp") * 1000).alias("newest_ms")
+    )
+    resume = resume.join(landed, SERIES).where(F.col("newest_ms") >= F.col("resume_ms"))
+    resume = resume.withColumn("resume_ms", F.greatest("resume_ms", "first_ms")).drop("first_ms")
+    plan = resume.select(
         *SERIES, "resume_ms",
         F.explode(F.sequence(F.col("resume_ms"), F.col("newest_ms"), F.lit(span_ms))).alias("chunk_start_ms"),
     ).withColumn("chunk_end_ms", F.col("chunk_start_ms") + F.lit(span_ms) - 1)

@@ -5,9 +5,11 @@ be missing, which counts as empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barforge.operators import audits, cursors
-from barforge.sources.store import read_stored_bars, route_counts
+from barforge.session import work_dir
+from barforge.sources.store import read_stored_bars, route_counts, table_id
 from barforge.sources.tables import read_feed_config, read_history, read_monitors, read_pings, table_path
 
 
@@ -20,9 +22,19 @@ def scan_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_bars(spark, data_dir)
 
 
-def route_bars(spark: SparkSession, data_dir: str, stem: str = "ohlcv") -> DataFrame:
-    """Target table and row count per market and interval of the stored bars."""
-    return route_counts(stored_bars(spark, data_dir), stem)
+def route_bars(spark: SparkSession, data_dir: str, stem: str = "ohlcv", out_dir: str | None = None) -> DataFrame:
+    """Write the stored bars, copies included, to one table per target below
+    ``out_dir``, and count what each table holds per market and interval."""
+    out_dir = out_dir or work_dir(spark, "route-bars")
+    bars = stored_bars(spark, data_dir)
+    bars = bars.withColumn("table_id", table_id(stem, F.col("market"), F.col("interval")))
+    written = [r["table_id"] for r in bars.select("table_id").distinct().collect()]
+    for name in written:
+        bars.where(F.col("table_id") == name).drop("table_id").write.parquet(f"{out_dir}/{name}")
+    held = bars.drop("table_id").limit(0)
+    for name in written:
+        held = held.unionByName(spark.read.schema(held.schema).parquet(f"{out_dir}/{name}"))
+    return route_counts(held, stem)
 
 
 def last_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:

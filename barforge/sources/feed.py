@@ -47,6 +47,18 @@ HISTORY_POSITIONS = {
 time in ms; 6 (close time) and 11 (unused) are dropped."""
 
 
+def strict_json(text: Column, schema: str) -> Column:
+    """``text`` parsed as one JSON value: it is valid if ``v`` isn't NULL and ``end`` is 1.
+
+    The parser alone accepts single quotes and bare ``NaN`` and ignores what follows the
+    value. Wrapped into an object with a second field, a value with anything behind it
+    (or an unbalanced bracket) loses that field, and one with a bare ``NaN`` is NULL.
+    """
+    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    wrapped = F.concat(F.lit('{"v":'), text, F.lit(',"end":1}'))
+    return F.from_json(wrapped, f"struct<v: {schema}, end: int>", options)
+
+
 def _any_null(cols: list[Column]) -> Column:
     return reduce(lambda a, b: a | b, [c.isNull() for c in cols])
 
@@ -77,7 +89,8 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     (event is exactly ``kline``) and ``reason`` (NULL when the row is a valid
     update or an ignored event).
     """
-    parsed = messages.select("seq", "market", evaluate_once(F.from_json("value", LIVE_JSON)))
+    parsed = messages.select("seq", "market", evaluate_once(strict_json(F.col("value"), LIVE_JSON)))
+    parsed = parsed.select("seq", "market", F.when(F.col("end") == 1, F.col("v.data")).alias("data"))
     k = F.col("data.k")
     flat = parsed.select(
         "seq", "market",
@@ -108,8 +121,9 @@ def classify_messages(messages: DataFrame) -> DataFrame:
 def classify_history(history: DataFrame) -> DataFrame:
     """Parse each history row once; same output shape as :func:`classify_messages`,
     plus ``pos``. ``is_candle`` is true when the value is a JSON array."""
-    arr = F.from_json("value", "array<string>")
-    parsed = history.select("seq", "pos", "market", "symbol", evaluate_once(F.struct(arr.alias("a"))))
+    parsed = history.select(
+        "seq", "pos", "market", "symbol", evaluate_once(strict_json(F.col("value"), "array<string>"))
+    ).withColumn("a", F.when(F.col("end") == 1, F.col("v")))
 
     def at(i: int) -> Column:
         return F.try_element_at(F.col("a"), F.lit(i + 1))

@@ -10,8 +10,6 @@ write, a replayed micro-batch, a rerun job) adds no rows. This assumes one
 writer per table.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,16 +64,22 @@ def append_new(
 ) -> None:
     """Append the rows whose ``keys`` the table at ``path`` does not hold yet.
 
-    Replaying the same rows adds nothing. When the table is partitioned, the
-    partition columns are part of ``keys`` so only the touched partitions are
-    read back for the check.
+    Replaying the same rows adds nothing. Of a table partitioned by ``date``, only the
+    dates between the first and the last of ``rows`` are read back for the check, and the
+    rows of a date are brought together before the write. ``rows`` is read more than
+    once: pass a staged or checkpointed table.
     """
-    existing = read_optional(spark, path, rows.schema).select(*keys)
-    fresh = rows.join(existing, keys, "left_anti")
-    writer = fresh.write.mode("append")
+    existing = read_optional(spark, path, rows.schema)
+    if partition_by:
+        first, last = rows.agg(F.min("date"), F.max("date")).first()
+        if first is None:
+            return
+        existing = existing.where(F.col("date").between(F.lit(first), F.lit(last)))
+    fresh = rows.join(existing.select(*keys), keys, "left_anti")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        fresh.hint("rebalance", *partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
+    else:
+        fresh.write.mode("append").parquet(path)
 
 
 def append_bars(
@@ -107,23 +111,21 @@ def append_bars(
     return written
 
 
-def read_store(
-    spark: SparkSession, store_dir: str, markets=("perp", "spot"), intervals=("5m", "1h"),
-    stem: str = DEFAULT_STEM,
-) -> DataFrame:
-    """All bars held by the store for the given markets and intervals
-    (``STORE_BAR_COLUMNS``)."""
-    parts = []
-    for market in markets:
-        for interval in intervals:
-            name = stem + ("_spot" if market == "spot" else "") + ("" if interval == "1h" else f"_{interval}")
-            with_5m = interval != "5m"
-            df = read_optional(spark, f"{store_dir.rstrip('/')}/{name}", _table_schema(with_5m))
-            df = df.where(F.col("market") == market)
-            if not with_5m:
-                df = df.withColumn("twap_5m", F.lit(None).cast("double"))
-            parts.append(df.select(F.lit(interval).alias("interval"), *[c for c in STORE_BAR_COLUMNS if c != "interval"]))
-    return reduce(DataFrame.unionByName, parts).select(*STORE_BAR_COLUMNS)
+def read_store(spark: SparkSession, store_dir: str, stem: str = DEFAULT_STEM) -> DataFrame:
+    """All bars the store holds, of every market and interval (``STORE_BAR_COLUMNS``).
+
+    The log of appends tells which tables there are.
+    """
+    held = read_cursor_log(spark, store_dir).select(
+        "interval", table_id(stem, F.col("market"), F.col("interval")).alias("table_id")
+    )
+    found = spark.createDataFrame([], schemas.stored_bars(True).add("interval", "string")).select(*STORE_BAR_COLUMNS)
+    for interval, name in sorted(map(tuple, held.distinct().collect())):
+        bars = read_optional(spark, f"{store_dir.rstrip('/')}/{name}", _table_schema(interval != "5m"))
+        if interval == "5m":
+            bars = bars.withColumn("twap_5m", F.lit(None).cast("double"))
+        found = found.unionByName(bars.withColumn("interval", F.lit(interval)).select(*STORE_BAR_COLUMNS))
+    return found
 
 
 def read_cursor_log(spark: SparkSession, store_dir: str) -> DataFrame:

@@ -1,8 +1,7 @@
 """The live job: landed messages in, closed bars out, exactly once.
 
 The message log is read as a file stream with a declared schema; files must be
-landed in ``seq`` order. Messages are decoded once into a typed log; rejected
-messages go from there to their own table, and valid updates of the selected
+landed in ``seq`` order. Rejected messages go to their own table, and valid updates of the selected
 series are shuffled by series into :mod:`barforge.streaming.state`. The closed-bucket candles it releases are
 aggregated in ``foreachBatch`` with the batch measure expressions and appended
 to the bar store replay-safely, so a micro-batch replayed after a failure adds
@@ -26,21 +25,17 @@ from barforge.streaming.state import OUTPUT_SCHEMA, STATE_SCHEMA, make_series_st
 
 MESSAGE_FILES = "candle_messages*.parquet"
 
-TYPED_SCHEMA = (
-    "seq long, market string, symbol string, reason string, timestamp long, "
-    + ", ".join(f"{m} double" for m in CANDLE_MEASURES)
-)
-"""Schema of the decoded live log (``_typed``)."""
-
-
 def read_message_stream(
     spark: SparkSession, folder: str, pattern: str = MESSAGE_FILES, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """The landed message log under ``folder`` as a stream (declared schema)."""
-    reader = spark.readStream.schema(schemas.MESSAGES).option("pathGlobFilter", pattern)
+    """The landed message log under ``folder`` as a stream (declared schema).
+
+    ``pattern`` names single files or folders of part files.
+    """
+    reader = spark.readStream.schema(schemas.MESSAGES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
 
 
 def run_until_caught_up(query) -> None:
@@ -96,12 +91,11 @@ def run_live_bars(
 ) -> None:
     """Run the live job until it has consumed every landed file, then stop.
 
-    Three streams, each with its own checkpoint under ``checkpoint_dir``:
+    Two streams over the landed log, each with its own checkpoint under
+    ``checkpoint_dir`` and micro-batches of at most ``max_files_per_trigger`` files:
 
-    * ``decode``: landed messages -> ``<store>/_typed``, decoded once, written by
-      a file sink whose metadata log makes each micro-batch appear atomically;
-    * ``rejects``: typed rows with a reason -> ``<store>/_rejects``;
-    * ``bars``: valid typed updates of the followed series -> per-series state ->
+    * ``rejects``: decoded rows with a reason -> ``<store>/_rejects``;
+    * ``bars``: valid decoded updates of the followed series -> per-series state ->
       bars in the bar store, the closing ``seq`` of each bar in ``_emitted`` and,
       optionally, surviving updates in ``_kept`` and state summaries in ``_held``.
 
@@ -109,14 +103,7 @@ def run_live_bars(
     configured for their market; without it every series gets ``5m`` and ``1h``.
     """
     ship_package(spark)
-    typed_dir = f"{store_dir}/_typed"
-    src = read_message_stream(spark, folder, pattern, max_files_per_trigger)
-    dq = (typed_messages(src).writeStream.format("parquet")
-          .option("checkpointLocation", f"{checkpoint_dir}/decode")
-          .trigger(availableNow=True).start(typed_dir))
-    run_until_caught_up(dq)
-
-    typed = spark.readStream.schema(TYPED_SCHEMA).parquet(typed_dir)
+    typed = typed_messages(read_message_stream(spark, folder, pattern, max_files_per_trigger))
     rejects = typed.where(F.col("reason").isNotNull()).select(
         F.lit("live").alias("source"), "seq", F.lit(0).cast("long").alias("pos"), "market", "reason"
     )
@@ -128,7 +115,7 @@ def run_live_bars(
         *CANDLE_MEASURES,
     )
     if feed_config is not None:
-        valid = valid.join(F.broadcast(configured_series(feed_config)), SERIES, "left_semi")
+        valid = valid.join(configured_series(feed_config), SERIES, "left_semi")
     per_market, default = _interval_map(feed_config)
     fn = make_series_state_fn(per_market, default, log_updates=log_updates, report_held=report_held)
     released = valid.groupBy(*SERIES).applyInPandasWithState(
