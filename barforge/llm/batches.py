@@ -1,5 +1,6 @@
 """Applying per-text code to Arrow batches in pieces of bounded size."""
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -20,6 +21,15 @@ def prepare(spark: SparkSession) -> None:
     spark.conf.set(BATCH_BYTES, str(BATCH_LIMIT))
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system, which allocators keep otherwise: workers live
+    on between tasks, beside others on the same machine."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def pieces(texts: list, limit: int = PIECE_CHARS) -> Iterator[list[str]]:
     """Cut a batch into runs of whole texts of about ``limit`` characters (null: empty).
 
@@ -35,6 +45,8 @@ def pieces(texts: list, limit: int = PIECE_CHARS) -> Iterator[list[str]]:
         size += len(text)
     if piece:
         yield piece
+    del piece
+    release_memory()
 
 
 def text_function(
@@ -52,7 +64,6 @@ def text_function(
         for piece in pieces(texts.to_pylist()):
             for name, values in rows_of(piece).items():
                 parts[name].append(values if isinstance(values, pa.Array) else pa.array(values, fields[name]))
-        pa.default_memory_pool().release_unused()
         arrays = [pa.concat_arrays(parts[n]) if parts[n] else pa.array([], fields[n]) for n in fields]
         return pa.StructArray.from_arrays(arrays, fields=[pa.field(n, t) for n, t in fields.items()])
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from barforge.llm.batches import prepare, text_function
 from barforge.sources.tables import read_table
 
-REMEMBERED_WORDS = 120_000
+REMEMBERED_WORDS = 100_000
 TREE_CELLS = 1 << 18
 NO_PAIR = np.iinfo(np.int64).max
 
