@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barforge.llm.batches import prepare, text_function
+from barforge.llm.batches import text_function
 from barforge.sources.tables import read_table
 
 REMEMBERED_WORDS = 100_000
@@ -186,28 +186,28 @@ def id_lists(encoded: list[bytes]) -> pa.Array:
 _ENCODERS: dict[int, Encoder] = {}
 
 
-def encode_column(spark: SparkSession, vocabulary: Vocabulary):
-    """Column function: text to ``struct<ids array<int>>``."""
-    mark = hash((len(vocabulary.tokens), vocabulary.words, vocabulary.merged.tobytes()))
-
-    def encode(texts: list[str]) -> dict[str, pa.Array]:
-        if mark not in _ENCODERS:
-            _ENCODERS[mark] = Encoder(vocabulary)
-        return {"ids": id_lists(_ENCODERS[mark].encode(texts))}
+def decode(vocabulary: Vocabulary, ids: np.ndarray) -> str:
+    """Ids to text. The vocabulary's file names no decoder, so the tokens are joined by
+    spaces, special ones included."""
+    return " ".join(map(vocabulary.tokens.__getitem__, ids))
 
-    return text_function(spark, encode, "ids array<int>", {"ids": pa.list_(pa.int32())})
 
+def round_trip_column(spark: SparkSession, vocabulary: Vocabulary):
+    """Column function: text to ``struct<ids array<int>, decoded string>``.
 
-def decode_column(spark: SparkSession, vocabulary: Vocabulary):
-    """Column function: ids to text. The vocabulary's file names no decoder, so the
-    tokens are joined by spaces, special ones included."""
-    prepare(spark)
-    tokens = vocabulary.tokens
+    Both directions run in one function, so that a task needs one Python worker, not two.
+    """
+    mark = hash((len(vocabulary.tokens), vocabulary.words, vocabulary.merged.tobytes()))
 
-    def decode(lists: pa.Array) -> pa.Array:
-        return pa.array([" ".join(map(tokens.__getitem__, x.values.to_numpy())) if x.is_valid else None for x in lists])
+    def convert(texts: list[str]) -> dict[str, pa.Array]:
+        if mark not in _ENCODERS:
+            _ENCODERS[mark] = Encoder(vocabulary)
+        encoded = _ENCODERS[mark].encode(texts)
+        decoded = [decode(vocabulary, np.frombuffer(e, np.int32)) for e in encoded]
+        return {"ids": id_lists(encoded), "decoded": pa.array(decoded, pa.string())}
 
-    return F.arrow_udf(decode, "string")
+    fields = {"ids": pa.list_(pa.int32()), "decoded": pa.string()}
+    return text_function(spark, convert, "ids array<int>, decoded string", fields)
 
 
 def encode_documents(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
@@ -218,10 +218,10 @@ def encode_documents(spark: SparkSession, data_dir: str, tokenizer: str | None =
     """
     vocabulary = Vocabulary.load(tokenizer or default_tokenizer())
     docs = read_table(spark, data_dir, "documents")
-    docs = docs.select("doc_id", encode_column(spark, vocabulary)("text")["ids"].alias("ids"))
+    docs = docs.select("doc_id", round_trip_column(spark, vocabulary)("text").alias("both")).select("doc_id", "both.*")
     digest = lambda text: F.sha2(text.cast("binary"), 256)
     return docs.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         digest(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"),
-        digest(decode_column(spark, vocabulary)("ids")).alias("decoded_sha256"),
+        digest(F.col("decoded")).alias("decoded_sha256"),
     )
