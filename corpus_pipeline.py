@@ -39,11 +39,12 @@ def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 def token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """``doc_id, lang, source, ids, n_tokens`` and the digest of the decoded ids."""
     vocabulary = bpe.Vocabulary.load(bpe.default_tokenizer())
-    encoded = docs.select("doc_id", "lang", "source", bpe.encode_column(spark, vocabulary)("text")["ids"].alias("ids"))
-    decoded = bpe.decode_column(spark, vocabulary)("ids")
-    return encoded.withColumns({
-        "n_tokens": F.size("ids").cast("long"), "decoded_sha256": F.sha2(decoded.cast("binary"), 256),
-    })
+    both = bpe.round_trip_column(spark, vocabulary)("text")
+    encoded = docs.select("doc_id", "lang", "source", both.alias("both")).select("doc_id", "lang", "source", "both.*")
+    return encoded.select(
+        "doc_id", "lang", "source", "ids", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
 
 
 STAGES = [
