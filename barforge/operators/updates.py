@@ -91,15 +91,17 @@ def late_updates(updates: DataFrame, width: int | None = None) -> DataFrame:
     return late.select(*updates.columns, (F.col("prior_newest") - F.col("timestamp")).alias("lag"))
 
 
-def latest_revision(updates: DataFrame, keep_source: bool = False) -> DataFrame:
+def latest_revision(updates: DataFrame, keep_source: bool = False, prefer_final: bool = False) -> DataFrame:
     """One candle per (market, symbol, timestamp): the update with the greatest
-    ``(seq, pos)``, taken whole.
+    ``(seq, pos)``, taken whole. With ``prefer_final``, updates marked ``final`` win over
+    all others, so that a partial minute never replaces a complete one.
 
     Written as a grouped ``max`` of a struct led by ``(seq, pos)``, so revisions
     of a minute are combined map-side before the shuffle.
     """
     extra = ["source"] if keep_source else []
-    best = F.max(F.struct("seq", "pos", *CANDLE_MEASURES, *extra)).alias("w")
+    first = ["final"] if prefer_final else []
+    best = F.max(F.struct(*first, "seq", "pos", *CANDLE_MEASURES, *extra)).alias("w")
     out = updates.groupBy(*SERIES, "timestamp").agg(best)
     return out.select(
         *SERIES, "timestamp", *[F.col(f"w.{c}").alias(c) for c in ["seq", "pos", *CANDLE_MEASURES, *extra]]

@@ -21,9 +21,12 @@ from barforge.schemas import CANDLE_MEASURES, MULTI_BAR_COLUMNS, SERIES, STORE_B
 from barforge.session import work_dir
 from barforge.sources import feed
 from barforge.sources.store import append_bars as _append, append_new, read_store, utc_date
-from barforge.sources.tables import read_feed_config, read_history, read_messages, stage
+from barforge.sources.tables import read_feed_config, read_history, read_messages, read_optional, stage
 from barforge.plans.store_jobs import stored_bars
 
+RUN_SECONDS = 6 * 3600
+"""Time between scheduled runs; they start at whole multiples of it, in UTC."""
+
 BACKFILL_CHUNK_CANDLES = 40_320
 """Candles per backfill chunk: 28 days of one-minute candles."""
 
@@ -133,6 +136,44 @@ def backfill_handover(spark: SparkSession, data_dir: str) -> DataFrame:
     return _store_order(configured_bars(stage(spark, valid, work_dir(spark, "update-log")), cfg))
 
 
+def scheduled_run(
+    spark: SparkSession, log: DataFrame, feed_config: DataFrame, store_dir: str, run_at: int
+) -> None:
+    """Append the bars that have become due by ``run_at`` (epoch seconds).
+
+    ``log`` holds :func:`feed.dated_updates`. The run sees what landed before its time and
+    reads each series on from its cursors in the store. ``_runs`` records which run
+    appended each bar; it is written first, so a run that fails half-way can be repeated.
+    """
+    folder, bar_key = work_dir(spark, "scheduled-run"), ["market", "interval", "symbol", "timestamp"]
+    cur = stage(spark, cursors.default_cursors(read_store(spark, store_dir), feed_config), f"{folder}/cursors")
+    seen = log.where(F.unix_seconds("landed_at") < run_at).join(cursors.resume_points(cur, feed_config), SERIES)
+    seen = stage(spark, seen.where(F.col("timestamp") * 1000 >= F.col("resume_ms")).drop("resume_ms"), f"{folder}/log")
+    due = stage(spark, _store_order(cursors.after_cursor(configured_bars(seen, feed_config), cur)), f"{folder}/bars")
+    append_new(spark, due.select(*bar_key, F.lit(run_at).cast("long").alias("run_at")), f"{store_dir}/_runs", bar_key)
+    _append(spark, due, store_dir)
+
+
+def scheduled_runs(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """All scheduled runs that the landed logs call for, one after the other.
+
+    There is a run at the end of each six-hour slot in which something landed. Returns the
+    stored bars with ``run_at``, the time of the run that appended them.
+    """
+    store_dir = store_dir or work_dir(spark, "scheduled-runs")
+    m, h, cfg = read_messages(spark, data_dir), read_history(spark, data_dir), read_feed_config(spark, data_dir)
+    log = stage(spark, select_symbols(feed.dated_updates(m, h), cfg), work_dir(spark, "dated-log"))
+    landed = m.select(F.col("received_at").alias("at")).unionByName(h.select(F.col("fetched_at").alias("at")))
+    slot_end = (F.floor(F.unix_seconds("at") / RUN_SECONDS) + 1) * RUN_SECONDS
+    for (run_at,) in sorted(landed.select(slot_end.cast("long")).distinct().collect()):
+        scheduled_run(spark, log, cfg, store_dir, run_at)
+    runs = read_optional(
+        spark, f"{store_dir}/_runs", "market string, interval string, symbol string, timestamp long, run_at long"
+    )
+    stored = read_store(spark, store_dir).join(runs, ["market", "interval", "symbol", "timestamp"])
+    return stored.select("run_at", *STORE_BAR_COLUMNS)
+
+
 def settle_candles(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
 ) -> DataFrame:

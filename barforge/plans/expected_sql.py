@@ -415,3 +415,42 @@ WHERE s.timestamp IS NULL OR r.timestamp IS NULL OR {" OR ".join(
         f"(CASE WHEN s.{m} IS NULL AND r.{m} IS NULL THEN false WHEN s.{m} IS NULL OR r.{m} IS NULL THEN true "
         f"WHEN isfinite(s.{m}) AND isfinite(r.{m}) THEN abs(s.{m} - r.{m}) > 1e-9 * greatest(abs(s.{m}), abs(r.{m}), 1e-300) "
         f"ELSE s.{m} <> r.{m} END)" for m in BAR)}""").replace(")\n, stored", "),\nstored")
+
+_LATE = """(SELECT *, max(timestamp) OVER (PARTITION BY market, symbol ORDER BY seq
+    RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior FROM updates WHERE source = 'live')"""
+QUERY_SQL["stream_late_report"] = with_decode(
+    f"SELECT market, symbol, count(*) AS dropped, max(prior - timestamp) AS max_lag FROM {_LATE} "
+    "WHERE timestamp < prior GROUP BY ALL")
+
+FINAL = """, over AS (
+  SELECT DISTINCT 'live' AS source, seq, 0::BIGINT AS pos, json_extract_string(value, '$.data.k.x') = 'true' AS x,
+    NULL::DOUBLE AS fetched FROM candle_messages WHERE json_valid(value)
+  UNION ALL SELECT DISTINCT 'history', seq, pos, NULL, epoch(fetched_at) FROM candle_history
+),
+final AS (
+  SELECT u.* FROM {updates} u JOIN over o USING (source, seq, pos)
+  QUALIFY row_number() OVER (PARTITION BY market, symbol, timestamp
+    ORDER BY coalesce(x, fetched >= timestamp + 60, false) DESC, seq DESC, pos DESC) = 1
+)"""
+
+_CONFIGURED = "(SELECT * FROM updates WHERE (market, symbol) IN (SELECT market, symbol FROM universe))"
+QUERY_SQL["restate_bars"] = with_decode(
+    FINAL.replace("{updates}", _CONFIGURED) + f""", changed AS (
+  SELECT f.market, f.symbol, f.timestamp FROM final f LEFT JOIN candles c USING (market, symbol, timestamp)
+  WHERE c.seq IS NULL OR {" OR ".join(f"f.{m} <> c.{m}" for m in MEASURES)}
+)
+SELECT b.market, b.interval, b.symbol, b.timestamp, {", ".join("b." + m for m in BAR)}, count(*) AS changed_minutes
+FROM ({multi_sql("final")}) b JOIN changed c ON c.market = b.market AND c.symbol = b.symbol
+  AND c.timestamp >= b.timestamp AND c.timestamp < b.timestamp + CASE b.interval WHEN '5m' THEN 300 ELSE 3600 END
+WHERE (b.market, b.interval) IN (SELECT market, interval FROM cfg_intervals) GROUP BY ALL""",
+    updates=_CONFIGURED)
+
+QUERY_SQL["bar_store_repair"] = with_decode(
+    FINAL.replace("{updates}", "updates") + f""", {STORED}
+SELECT b.market, b.interval, b.symbol, b.timestamp, {", ".join("b." + m for m in BAR)} FROM ({multi_sql("final")}) b
+JOIN (SELECT market, interval, symbol, min(timestamp) AS a, max(timestamp) AS z FROM stored GROUP BY ALL) s
+  USING (market, interval, symbol)
+WHERE b.timestamp > a AND b.timestamp < z
+  AND (b.market, b.interval, b.symbol, b.timestamp) NOT IN (SELECT (market, interval, symbol, timestamp) FROM stored)""")
+
+QUERY_SQL["bar_store_compact"] = f"WITH {STORED} SELECT DISTINCT * FROM stored"

@@ -58,3 +58,9 @@ def stream_evict(spark: SparkSession, data_dir: str) -> DataFrame:
     w = Window.partitionBy(*SERIES).orderBy(F.col("batch_id").desc())
     last = held.withColumn("_r", F.row_number().over(w)).where("_r = 1")
     return last.select(*SERIES, "held_candles", "oldest_held", "open_from")
+
+
+def stream_late_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many updates the live job dropped as late per series, and their greatest lag
+    behind the newest minute, in seconds."""
+    return live.read_late(spark, _run(spark, data_dir, "stream-late-report", report_late=True))

@@ -81,19 +81,21 @@ def _bad_number() -> Column:
     return _any_null([F.col("t"), *[F.col(f"n_{m}") for m in CANDLE_MEASURES]])
 
 
-def classify_messages(messages: DataFrame) -> DataFrame:
+def classify_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse each live message once.
 
     Returns ``seq, market, event, symbol``, the open time ``t_text`` and the nine
     measures as text, their typed values ``t`` and ``n_<measure>``, ``is_candle``
-    (event is exactly ``kline``) and ``reason`` (NULL when the row is a valid
-    update or an ignored event).
+    (event is exactly ``kline``), ``complete`` (the message says that its minute is
+    over) and ``reason`` (NULL when the row is a valid update or an ignored event).
+    ``keep`` names landed columns to carry along.
     """
-    parsed = messages.select("seq", "market", evaluate_once(strict_json(F.col("value"), LIVE_JSON)))
-    parsed = parsed.select("seq", "market", F.when(F.col("end") == 1, F.col("v.data")).alias("data"))
+    parsed = messages.select("seq", "market", *keep, evaluate_once(strict_json(F.col("value"), LIVE_JSON)))
+    parsed = parsed.select("seq", "market", *keep, F.when(F.col("end") == 1, F.col("v.data")).alias("data"))
     k = F.col("data.k")
     flat = parsed.select(
-        "seq", "market",
+        "seq", "market", *keep,
+        F.coalesce(k["x"] == "true", F.lit(False)).alias("complete"),
         F.col("data").isNotNull().alias("has_data"),
         F.col("data.e").alias("event"),
         F.col("data.s").alias("symbol"),
@@ -111,25 +113,25 @@ def classify_messages(messages: DataFrame) -> DataFrame:
         .when(_bad_number(), "bad_number")
     )
     return typed.select(
-        "seq", "market", "event", "symbol", "t_text", *CANDLE_MEASURES, "t",
+        "seq", "market", *keep, "event", "symbol", "complete", "t_text", *CANDLE_MEASURES, "t",
         *[f"n_{m}" for m in CANDLE_MEASURES],
         (F.col("has_data") & (event == "kline")).alias("is_candle"),
         reason.alias("reason"),
     )
 
 
-def classify_history(history: DataFrame) -> DataFrame:
+def classify_history(history: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse each history row once; same output shape as :func:`classify_messages`,
     plus ``pos``. ``is_candle`` is true when the value is a JSON array."""
     parsed = history.select(
-        "seq", "pos", "market", "symbol", evaluate_once(strict_json(F.col("value"), "array<string>"))
+        "seq", "pos", "market", "symbol", *keep, evaluate_once(strict_json(F.col("value"), "array<string>"))
     ).withColumn("a", F.when(F.col("end") == 1, F.col("v")))
 
     def at(i: int) -> Column:
         return F.try_element_at(F.col("a"), F.lit(i + 1))
 
     flat = parsed.select(
-        "seq", "pos", "market", "symbol",
+        "seq", "pos", "market", "symbol", *keep,
         F.col("a").isNotNull().alias("is_candle"),
         at(0).alias("t_text"),
         *[at(p).alias(m) for m, p in HISTORY_POSITIONS.items()],
@@ -165,12 +167,12 @@ def filter_candle_events(messages: DataFrame) -> DataFrame:
     )
 
 
-def _typed(classified: DataFrame, source: str, pos: Column, keep_reason: bool = False) -> DataFrame:
+def _typed(classified: DataFrame, source: str, pos: Column, *extra: str | Column) -> DataFrame:
     return classified.select(
         F.lit(source).alias("source"), "market", "symbol", "seq", pos.alias("pos"),
         ms_to_seconds(F.col("t")).alias("timestamp"),
         *[F.col(f"n_{m}").alias(m) for m in CANDLE_MEASURES],
-        *(["reason"] if keep_reason else []),
+        *extra,
     )
 
 
@@ -205,6 +207,20 @@ def union_updates(messages: DataFrame, history: DataFrame) -> DataFrame:
     return live_updates(messages).unionByName(history_updates(history))
 
 
+def dated_updates(messages: DataFrame, history: DataFrame) -> DataFrame:
+    """The rows of :func:`union_updates` with ``landed_at`` and ``final``.
+
+    An update is final if its minute was over when it was made: a live message says so
+    itself, a history row was fetched at or after the minute's end.
+    """
+    live = classify_messages(messages, ("received_at",)).where(F.col("is_candle") & F.col("reason").isNull())
+    fetched = classify_history(history, ("fetched_at",)).where(F.col("is_candle") & F.col("reason").isNull())
+    over = F.unix_seconds("fetched_at") >= ms_to_seconds(F.col("t")) + 60
+    return _typed(
+        live, "live", F.lit(0).cast("long"), F.col("received_at").alias("landed_at"), F.col("complete").alias("final")
+    ).unionByName(_typed(fetched, "history", F.col("pos"), F.col("fetched_at").alias("landed_at"), over.alias("final")))
+
+
 def feed_errors(messages: DataFrame | None, history: DataFrame | None) -> DataFrame:
     """Rejects table: one row per landed row that cannot yield a candle update."""
     parts = []
@@ -245,10 +261,10 @@ def typed_log(messages: DataFrame | None, history: DataFrame | None) -> DataFram
     if messages is not None:
         c = classify_messages(messages)
         c = c.where(F.col("is_candle") | F.col("reason").isNotNull())
-        parts.append(_typed(c, "live", F.lit(0).cast("long"), keep_reason=True))
+        parts.append(_typed(c, "live", F.lit(0).cast("long"), "reason"))
     if history is not None:
         c = classify_history(history)
-        parts.append(_typed(c, "history", F.col("pos"), keep_reason=True))
+        parts.append(_typed(c, "history", F.col("pos"), "reason"))
     return reduce(DataFrame.unionByName, parts)
 
 

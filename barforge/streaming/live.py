@@ -88,6 +88,7 @@ def run_live_bars(
     max_files_per_trigger: int | None = None,
     log_updates: bool = False,
     report_held: bool = False,
+    report_late: bool = False,
 ) -> None:
     """Run the live job until it has consumed every landed file, then stop.
 
@@ -97,7 +98,8 @@ def run_live_bars(
     * ``rejects``: decoded rows with a reason -> ``<store>/_rejects``;
     * ``bars``: valid decoded updates of the followed series -> per-series state ->
       bars in the bar store, the closing ``seq`` of each bar in ``_emitted`` and,
-      optionally, surviving updates in ``_kept`` and state summaries in ``_held``.
+      optionally, surviving updates in ``_kept``, state summaries in ``_held`` and counts of
+      late updates in ``_late``.
 
     With ``feed_config`` only configured series are followed, with the intervals
     configured for their market; without it every series gets ``5m`` and ``1h``.
@@ -117,7 +119,8 @@ def run_live_bars(
     if feed_config is not None:
         valid = valid.join(configured_series(feed_config), SERIES, "left_semi")
     per_market, default = _interval_map(feed_config)
-    fn = make_series_state_fn(per_market, default, log_updates=log_updates, report_held=report_held)
+    fn = make_series_state_fn(per_market, default, log_updates=log_updates, report_held=report_held,
+                              report_late=report_late)
     released = valid.groupBy(*SERIES).applyInPandasWithState(
         fn, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
@@ -140,6 +143,11 @@ def run_live_bars(
                 F.col("seq").alias("held_candles"), F.col("timestamp").alias("oldest_held"),
                 F.col("bucket").alias("open_from"))
             append_new(spark, held, f"{store_dir}/_held", [*SERIES, "batch_id"])
+        if report_late:
+            late = batch.where(F.col("kind") == "late").select(
+                *SERIES, F.lit(batch_id).cast("long").alias("batch_id"),
+                F.col("seq").alias("dropped"), F.col("timestamp").alias("max_lag"))
+            append_new(spark, late, f"{store_dir}/_late", [*SERIES, "batch_id"])
         bars.unpersist()
         batch.unpersist()
 
@@ -163,6 +171,13 @@ def read_held(spark: SparkSession, store_dir: str) -> DataFrame:
     return read_optional(spark, f"{store_dir}/_held", schema)
 
 
+def read_late(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Updates dropped as late per series: ``market, symbol, dropped, max_lag``."""
+    schema = "market string, symbol string, batch_id long, dropped long, max_lag long"
+    late = read_optional(spark, f"{store_dir}/_late", schema)
+    return late.groupBy(*SERIES).agg(F.sum("dropped").alias("dropped"), F.max("max_lag").alias("max_lag"))
+
+
 def upserted_candles(kept: DataFrame) -> DataFrame:
     """Final candles of the surviving live updates (greatest ``seq`` per minute)."""
     return latest_revision(kept).select(*SERIES, "timestamp", "seq", *CANDLE_MEASURES)

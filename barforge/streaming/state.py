@@ -49,7 +49,8 @@ OUTPUT_SCHEMA = T.StructType(
     + [T.StructField(m, T.DoubleType()) for m in CANDLE_MEASURES]
 )
 """Rows released by the state function. ``kind`` is ``closed`` for candles of a
-closed bucket (one copy per interval), ``kept`` for surviving updates and
+closed bucket (one copy per interval), ``kept`` for surviving updates, ``late`` for a
+per-series summary of dropped ones (``timestamp`` = greatest lag, ``seq`` = count) and
 ``held`` for a per-series summary of what stays in state (``timestamp`` = oldest
 held minute, ``seq`` = candles held, ``bucket`` = start of the oldest open
 bucket)."""
@@ -85,13 +86,15 @@ def make_series_state_fn(
     default: dict[str, int] | None = None,
     log_updates: bool = False,
     report_held: bool = False,
+    report_late: bool = False,
 ):
     """Build the state function.
 
     ``intervals`` maps a market to its configured ``{name: seconds}``; markets
     not listed use ``default`` (no bars when it is empty). With
     ``log_updates`` the surviving updates are emitted too (``kind = 'kept'``);
-    with ``report_held`` a per-series state summary is emitted each batch.
+    with ``report_held`` a per-series state summary is emitted each batch, and with
+    ``report_late`` a summary of the updates dropped as late.
     """
 
     def settle_series(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -110,6 +113,9 @@ def make_series_state_fn(
             prior = np.fmax(prior, float(newest0))
         keep = np.isnan(prior) | (rows["timestamp"].to_numpy() >= prior)
         kept = rows[keep].reset_index(drop=True)
+        if report_late and not keep.all():
+            lag = (prior - rows["timestamp"].to_numpy())[~keep]
+            yield _out("late", market, symbol, pd.DataFrame({"timestamp": [int(lag.max())], "seq": [len(lag)], "pos": [None]}))
         if log_updates and not kept.empty:
             yield _out("kept", market, symbol, kept)
         if kept.empty:

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from barforge.plans import backfill, candles, derived, live, store_jobs
+from barforge.plans import backfill, candles, derived, live, store_jobs, upkeep
 from barforge.plans.expected_sql import QUERY_SQL
 from tests.sql_compare import compare, duck
 
@@ -33,6 +33,8 @@ JOBS = {
     "symbol_universe": candles.symbol_universe, "stream_updates": live.stream_updates,
     "stream_bars": live.stream_bars, "stream_drop_late": live.stream_drop_late,
     "stream_upsert": live.stream_upsert, "stream_emit_closed": live.stream_emit_closed,
+    "stream_late_report": live.stream_late_report, "restate_bars": upkeep.restate_bars,
+    "bar_store_repair": upkeep.bar_store_repair, "bar_store_compact": upkeep.bar_store_compact,
 }
 for _m in ["op", "hi", "lo", "cl", "volume", "amount", "trades", "buy_volume", "buy_amount", "twap", "twap_5m",
            "cl_std", "cl_diff_std", "hi_twap", "lo_twap", "hi_op_max", "lo_op_min", "ln_hi_lo_mean",
@@ -52,7 +54,8 @@ def test_query_matches_sql(spark, data_root, name):
 
 
 CORE = ["union_updates", "drop_late", "latest_revision", "resample_multi", "feed_errors", "audit_duplicates",
-        "bar_store_audit", "cursor_recovery", "history_backfill", "audit_feed_diff"]
+        "bar_store_audit", "cursor_recovery", "history_backfill", "audit_feed_diff",
+        "restate_bars", "bar_store_repair", "bar_store_compact", "stream_late_report"]
 
 
 @pytest.mark.parametrize("name", CORE)
