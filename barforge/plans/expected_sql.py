@@ -180,21 +180,6 @@ resume AS (
 )"""
 
 
-def _configured_multi(updates_cte: str, extra_ctes: str = "") -> str:
-    # bars per configured interval of the market, from an update set
-    return with_decode(
-        f""", {extra_ctes} cfg_updates AS (SELECT * FROM {updates_cte} WHERE (market, symbol) IN (SELECT market, symbol FROM universe))
-SELECT market, interval, symbol, timestamp, {BAR_COLS}
-FROM ({multi_sql()}) WHERE (market, interval) IN (SELECT market, interval FROM cfg_intervals)""",
-        updates="cfg_updates",
-    ).replace("WITH \nlive_flat", "WITH live_flat")
-
-
-def _fix(sql: str) -> str:
-    # the configured variants splice extra CTEs after the decode chain
-    return sql.replace(")\n, ", "),\n").replace("\n, ", "\n")
-
-
 HISTORY_BACKFILL = with_decode(
     f"""SELECT market, interval, symbol, timestamp, {BAR_COLS} FROM ({multi_sql()})
 WHERE (market, interval) IN (SELECT market, interval FROM cfg_intervals)""",
