@@ -2,7 +2,8 @@
 
 The rules are compiled into one minimal automaton (see ``automaton``) that reads a text
 backwards and reports where matches start. From a start the rule's own expression gives
-the end. Per rule, matches are leftmost and do not overlap; a match that is too short to
+the end; a private key ends with its END line, or with its last line of base64 if the text
+breaks off before that. Per rule, matches are leftmost and do not overlap; a match that is too short to
 be a secret is dropped. A credential that starts inside such a dropped match is reported
 too, marked as not ``leftmost``.
 
@@ -29,14 +30,27 @@ def _either_case(words: str) -> str:
 
 @dataclass(frozen=True)
 class Rule:
-    """A match counts as a secret if ``group`` has at least ``shortest`` characters."""
+    """A match counts as a secret if ``group`` has at least ``shortest`` characters.
+
+    ``rest`` matches what belongs to the secret after ``pattern``, possibly nothing. It
+    doesn't decide where a match starts, so the automaton leaves it out.
+    """
 
     kind: str
     pattern: str
     group: int = 0
     shortest: int = 1
+    rest: str = ""
 
 
+#: A key up to its END line, however its lines are indented, quoted or numbered; without an
+#: END line, the runs of base64 after the header and one shorter last line.
+_KEY_BODY = (
+    r"(?:(?:[^-]|-(?!-{4})){0,65536}+-{5}END [A-Z ]*PRIVATE KEY-{5}"
+    r"""|(?:(?:\\[nrt]|[\s"'+,>#*|\\])*+(?:(?:Proc-Type|DEK-Info): ?[^\s\\]+|[A-Za-z0-9+/]{16,}+={0,2}))*+"""
+    r"""(?:(?:\\[nr]|[\s"'+,>#*|])++[A-Za-z0-9+/]++={0,2}(?=[ \t"',]*(?:[\r\n\\]|\Z)))?)"""
+)
+
 RULES = (
     Rule(
         "assign",
@@ -48,7 +62,7 @@ RULES = (
     Rule("hex", "[0-9a-f]{24,}"),
     Rule("code_host", "gh[opsu]_[A-Za-z0-9]+", shortest=40),
     Rule("chat", "xox[abprs]\\-[A-Za-z0-9\\-]+", shortest=25),
-    Rule("private_key", "\\-{5}BEGIN [A-Z ]*PRIVATE KEY\\-{5}"),
+    Rule("private_key", "\\-{5}BEGIN [A-Z ]*PRIVATE KEY\\-{5}", rest=_KEY_BODY),
 )
 
 
@@ -60,7 +74,7 @@ def automaton(rules: tuple[Rule, ...]) -> Automaton:
 @cache
 def _scanner(rules: tuple[Rule, ...]):
     """Transition rows and expressions, built once in each worker process."""
-    return automaton(rules).rows(), [re.compile(r.pattern) for r in rules]
+    return automaton(rules).rows(), [re.compile(r.pattern + r.rest) for r in rules]
 
 
 def starts(text: str, rules: tuple[Rule, ...]) -> list[list[int]]:
