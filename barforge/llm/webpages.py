@@ -3,9 +3,13 @@
 Markup is stripped to one line per block element. Lines of page furniture (menus, page
 headers, footers, sidebars, notices, adverts, forms, reader comments) and text that is
 only links weigh nothing. Sums of text length over a sliding window of lines show where
-the text surges up from nothing and where it dives back; the lines between are kept. If
-the page marks its article, only lines inside it weigh anything. Otherwise stretches that
-hold little text beside the largest one are left out at both ends.
+the text surges up from nothing and where it dives back; the lines between are a stretch.
+An article that the page marks outside its furniture is a stretch of its own and weighs
+more. Stretches that hold little beside the heaviest one are left out at both ends, and
+around an article also between.
+
+Class names such as ``has-sidebar`` also stand on wrappers of the whole page, so an element
+that holds most of the page's text is never furniture by its attributes.
 
 Defined results: a null, empty or text-free page gives an empty text; an element that is
 never closed counts as ordinary markup; line breaks and table cells separate words.
@@ -13,6 +17,7 @@ never closed counts as ordinary markup; line breaks and table cells separate wor
 
 import re
 from html import unescape
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,11 +28,13 @@ from barforge.sources.tables import read_table
 
 WINDOW = 3
 LEAST_SHARE = 0.2
+ARTICLE_WEIGHT = 3
 
 #: Elements whose content is never text of the page.
 SILENT = set("script style noscript template iframe object svg canvas head title audio video".split())
-#: Elements that hold page furniture; a header counts only outside the article.
-FURNITURE = set("nav aside footer form button select textarea dialog menu".split())
+#: Elements that hold page furniture; a header counts only outside the article, a form
+#: only if it doesn't hold most of the page's text.
+FURNITURE = set("nav aside footer button select textarea dialog menu".split())
 #: Words in class, id or role attributes that mark furniture.
 MARKS = set(
     """ad ads advert adverts advertisement advertising sponsor sponsored promo banner cookie cookies consent gdpr
@@ -83,32 +90,48 @@ def _ends(tokens: list[tuple]) -> dict[int, int]:
     return ends
 
 
-def _is_furniture(name: str, attributes: str, in_article: bool) -> bool:
+def _is_furniture(name: str, attributes: str, in_article: bool, most: bool) -> bool:
+    """``most``: the element holds most of the page's text."""
     if name in SILENT or name in FURNITURE or name == "header" and not in_article:
         return True
-    if not attributes or name in ("html", "body", "article", "main"):
+    if most or name in ("html", "body", "article", "main"):
         return False
     words = {w for m in _MARKED.finditer(attributes) for w in re.split("[^a-z]+", m[1].lower())}
-    return bool(words & MARKS) or "header" in words and not in_article or bool(_HIDDEN.search(attributes))
+    return name == "form" or bool(words & MARKS) or "header" in words and not in_article or bool(_HIDDEN.search(attributes))
+
+
+def _text_before(tokens: list[tuple], ends: dict[int, int]) -> list[int]:
+    """For every token, the characters of text before it, without silent elements and links."""
+    before, total, silent = [], 0, -1
+    for k, token in enumerate(tokens):
+        before.append(total)
+        if token[0] == "" and k > silent:
+            total += len(token[1].strip())
+        elif token[0] == "open" and k in ends and (token[1] in SILENT or token[1] == "a"):
+            silent = max(silent, ends[k])
+    return [*before, total]
 
 
-def lines_of(html: str) -> tuple[list[tuple[str, int]], bool]:
-    """Lines with their weights, and whether the page marks its article.
+def lines_of(html: str) -> list[tuple[str, int, int]]:
+    """Lines with their weights and the number of the article that holds them (0: none).
 
-    Furniture, and all that lies outside a marked article, leaves an empty line.
+    Furniture leaves an empty line. ``<main>`` counts as the article of a page without one.
     """
     tokens = _tokens(html)
     ends = _ends(tokens)
-    article = {k: e for k, e in ends.items() if tokens[k][1] == "article"}
-    article = article or {k: e for k, e in ends.items() if tokens[k][1] == "main"}
-    lines: list[tuple[str, int]] = []
+    before = _text_before(tokens, ends)
+    lines: list[tuple[str, int, dict[str, int]]] = []
     parts: list[str] = []
-    weight, links, article_end, k = 0, 0, -1, 0
+    inside = {"article": (0, -1), "main": (0, -1)}
+    weight, links, k = 0, 0, 0
+
+    def add(text: str, weight: int):
+        lines.append((text, weight, {name: own if k <= end else 0 for name, (own, end) in inside.items()}))
 
     def close_line():
         nonlocal weight
         if text := " ".join("".join(parts).split()):
-            lines.append((text, weight) if not article else (text, len(text)) if k <= article_end else ("", 0))
+            add(text, weight)
         parts.clear()
         weight = 0
 
@@ -118,9 +141,11 @@ def lines_of(html: str) -> tuple[list[tuple[str, int]], bool]:
             text = unescape(value)
             parts.append(text)
             weight += 0 if links else len(text.strip())
-        elif kind == "open" and k in ends and _is_furniture(value, tokens[k][2], k <= article_end):
+        elif kind == "open" and k in ends and _is_furniture(
+            value, tokens[k][2], any(k <= end for _, end in inside.values()), 2 * (before[ends[k]] - before[k]) > before[-1]
+        ):
             close_line()
-            lines.append(("", 0))
+            add("", 0)
             k = ends[k]
         else:
             if value in BLOCKS:
@@ -129,33 +154,46 @@ def lines_of(html: str) -> tuple[list[tuple[str, int]], bool]:
                 parts.append(" ")
             if value == "a":
                 links = int(kind == "open" and k in ends)
-            if kind == "open" and k in article:
-                article_end = max(article_end, article[k])
+            if kind == "open" and k in ends and value in inside and k > inside[value][1]:
+                inside[value] = k + 1, ends[k]
         k += 1
     close_line()
-    return lines, bool(article)
+    name = "article" if any(text and own["article"] for text, _, own in lines) else "main"
+    return [(text, len(text) if own[name] else weight, own[name]) for text, weight, own in lines]
 
 
-def main_text(html: str) -> str:
-    """The kept lines, joined by blank lines."""
-    lines, marked = lines_of(html)
-    weights = [w for _, w in lines]
-    sums = [sum(weights[max(0, i - WINDOW + 1):i + 1]) for i in range(len(lines))]
-    stretches, surge = [], None
+def _stretches(weights: list[int]) -> list[tuple[int, int, int]]:
+    """Weight, first line and end of every stretch between a surge and a dive."""
+    sums = [sum(weights[max(0, i - WINDOW + 1):i + 1]) for i in range(len(weights))]
+    found, surge = [], None
     for i, (total, own) in enumerate(zip([*sums, 0], [*weights, 0])):
         if surge is None and own:
             surge = i
         elif surge is not None and not total:
             dive = max(j for j in range(surge, i) if weights[j]) + 1
-            stretches.append((sum(weights[surge:dive]), surge, dive))
+            found.append((sum(weights[surge:dive]), surge, dive))
             surge = None
-    if surge is not None:
-        stretches.append((sum(weights[surge:]), surge, len(lines)))
-    if not stretches:
+    return found
+
+
+def main_text(html: str) -> str:
+    """The kept lines, joined by blank lines."""
+    lines = lines_of(html)
+    stretches, start = [], 0
+    for article, group in groupby(lines, key=lambda line: line[2]):
+        weights = [weight for _, weight, _ in group]
+        if article:
+            stretches.append((ARTICLE_WEIGHT * sum(weights), start, start + len(weights)))
+        else:
+            stretches += [(weight, start + surge, start + dive) for weight, surge, dive in _stretches(weights)]
+        start += len(weights)
+    heaviest = max(stretches, default=(0, 0, 0))
+    if not heaviest[0]:
         return ""
-    least = 0 if marked else LEAST_SHARE * max(stretches)[0]
-    kept = [s for s in stretches if s[0] >= least]
-    return "\n\n".join(text for text, _ in lines[kept[0][1]:kept[-1][2]] if text)
+    kept = [(surge, dive) for weight, surge, dive in stretches if weight >= LEAST_SHARE * heaviest[0]]
+    if not lines[heaviest[1]][2]:
+        kept = [(kept[0][0], kept[-1][1])]
+    return "\n\n".join(text for surge, dive in kept for text, _, _ in lines[surge:dive] if text)
 
 
 def text_column(spark: SparkSession):
