@@ -1,21 +1,26 @@
-"""Benchmark passages in documents, also with small edits, by q-gram filtering.
+"""Benchmark passages in documents, also edited or quoted in part, by q-gram filtering.
 
-If a passage of length m occurs with at most k edits, the two texts share at least
-``m - q + 1 - k * q`` character q-grams, all within k + 1 neighbouring diagonals (position
-in the document minus position in the passage). Shared q-grams are counted per passage in
-bands of diagonals that overlap by half, bands that reach the bound are kept, and each is
-verified by an alignment that stays inside its band.
+If a passage of length m occurs with k edits spread over it, the two texts share at least
+``m - q + 1 - k * q`` character q-grams. Edits that stand together, such as replaced words or
+a missing end, leave many more of them. Shared q-grams are counted per passage in bands of
+diagonals (position in the document minus position in the passage) that overlap by half,
+bands that reach the bound for ``SPREAD_SHARE`` are kept, and each is verified by an alignment
+that stays inside its band and may cost up to ``EDIT_SHARE`` of the passage's length.
 
-Case and the kind of white space don't matter. The edit budget is a share of the passage's
-length, lowered for short passages so that the bound stays above zero; passages shorter
-than a q-gram are not searched for. The passages travel to the tasks in blocks of bounded
-size, one pass over the documents each.
+Long passages are searched for in parts, so a long quotation from one is a match too. Parts
+that follow each other in the document are one match.
+
+Case and white space don't matter: every run of white space counts as one blank. Short
+passages may have fewer edits; those shorter than a q-gram are not searched for. The
+passages travel to the tasks in blocks of bounded size, one pass over the documents each.
 
 Defined results: null or empty texts and passages match nothing; a passage found at several
 places of a document gives a row for each; equal passages are found each on their own.
 """
 
+from bisect import bisect_left
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +33,9 @@ from barforge.session import work_dir
 from barforge.sources.tables import read_table, stage
 
 GRAM = 12
-EDIT_SHARE = 0.07
+SPREAD_SHARE = 0.07
+EDIT_SHARE = 0.18
+PART_CHARS = 320
 BLOCK_CHARS = 8_000_000
 PIECE_CHARS = 1_000_000
 FILTER_BITS = 24
@@ -44,6 +51,18 @@ def codes_of(text: str) -> np.ndarray:
     return np.where((codes >= 9) & (codes <= 13) | (codes == 0xA0), np.uint32(32), codes)
 
 
+def squeezed(text: str) -> tuple[np.ndarray, np.ndarray | None]:
+    """Codes with one blank for each run of white space, and their places in the text
+    (None: nothing was left out)."""
+    codes = codes_of(text)
+    blank = codes == 32
+    repeated = blank[1:] & blank[:-1]
+    if not repeated.any():
+        return codes, None
+    places = np.flatnonzero(np.append(True, ~repeated))
+    return codes[places], places
+
+
 def grams(codes: np.ndarray) -> np.ndarray:
     """Hashes of all q-grams."""
     size = max(0, len(codes) - GRAM + 1)
@@ -55,9 +74,13 @@ def grams(codes: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Passages:
-    """Passages with an index from q-gram to the places that hold it."""
+    """Parts of passages with an index from q-gram to the places that hold it.
+
+    ``number`` counts the parts of a passage from 0.
+    """
 
     ids: np.ndarray
+    number: list[int]
     codes: list[np.ndarray]
     budget: np.ndarray
     bound: np.ndarray
@@ -68,16 +91,22 @@ class Passages:
 
     @classmethod
     def index(cls, rows: list[tuple[int, str]]) -> "Passages":
-        known = [(i, codes_of(text)) for i, text in rows if text and len(text) >= GRAM]
-        sizes = np.array([len(c) for _, c in known], np.int64)
-        budget = np.minimum((sizes * EDIT_SHARE).astype(np.int64), np.maximum(0, (sizes - GRAM) // GRAM))
-        found = [grams(c) for _, c in known]
+        whole = [(i, squeezed(text)[0]) for i, text in rows if text]
+        known = [
+            (i, n, part) for i, codes in whole if len(codes) >= GRAM
+            for n, part in enumerate(np.array_split(codes, -(-len(codes) // PART_CHARS)))
+        ]
+        sizes = np.array([len(c) for *_, c in known], np.int64)
+        room = np.maximum(0, sizes - GRAM)
+        spread = np.minimum((sizes * SPREAD_SHARE).astype(np.int64), room // GRAM)
+        budget = np.minimum((sizes * EDIT_SHARE).astype(np.int64), 2 * room // GRAM)
+        bound = np.minimum(sizes - GRAM + 1 - spread * GRAM, room // 2 + 1)
+        found = [grams(c) for *_, c in known]
         flat = np.concatenate([*found, np.zeros(0, np.uint64)])
         order = np.argsort(flat, kind="stable")
         keys, begin = np.unique(flat[order], return_index=True)
         return cls(
-            np.array([i for i, _ in known], np.int64), [c for _, c in known], budget,
-            sizes - GRAM + 1 - budget * GRAM, keys, np.append(begin, len(flat)),
+            np.array([i for i, *_ in known], np.int64), [n for _, n, _ in known], [c for *_, c in known], budget, bound, keys, np.append(begin, len(flat)),
             np.repeat(np.arange(len(known)), [len(g) for g in found])[order],
             np.concatenate([*(np.arange(len(g)) for g in found), np.zeros(0, np.int64)])[order],
         )
@@ -117,7 +146,7 @@ def align(passage: np.ndarray, region: np.ndarray, shift: int, width: int) -> tu
 
 def find_passages(passages: Passages, known: np.ndarray, texts: list[str]) -> list[tuple[int, int, int, int, int]]:
     """Matches as ``text, item, start, end, edits``; positions count characters."""
-    codes = [codes_of(t) for t in texts]
+    codes, places = zip(*map(squeezed, texts))
     sizes = np.array([len(c) for c in codes])
     begin = np.cumsum(sizes) - sizes
     flat = np.concatenate(codes)
@@ -157,16 +186,45 @@ def find_passages(passages: Passages, known: np.ndarray, texts: list[str]) -> li
             out[text, k, start, end] = edits
             if not edits and start // (budget + 1) == low + 1:
                 exact.add((pair_id, low))  # the next band holds the same match
-    return _apart([(t, int(passages.ids[k]), s, e, n) for (t, k, s, e), n in out.items()])
+    found = _joined(passages, _apart([(*key, edits) for key, edits in out.items()]))
+    return [
+        (t, int(passages.ids[k]), *((s, e) if places[t] is None else (int(places[t][s]), int(places[t][e - 1]) + 1)), n)
+        for t, k, s, e, n in found
+    ]
 
 
 def _apart(matches: list[tuple]) -> list[tuple]:
-    """Of overlapping matches of a passage, the one with the fewest edits."""
-    kept: list[tuple] = []
-    for match in sorted(matches, key=lambda m: (m[0], m[1], m[4], m[2])):
-        if not any(m[:2] == match[:2] and m[2] < match[3] and match[2] < m[3] for m in kept[-8:]):
-            kept.append(match)
-    return kept
+    """Of overlapping matches of a part, the one with the fewest edits; by text, part and start."""
+    out: list[tuple] = []
+    for _, own in groupby(sorted(matches, key=lambda m: (m[0], m[1], m[4], m[2])), key=lambda m: m[:2]):
+        kept: list[tuple] = []
+        for match in own:
+            at = bisect_left(kept, match[2], key=lambda m: m[2])
+            if (not at or kept[at - 1][3] <= match[2]) and (at == len(kept) or match[3] <= kept[at][2]):
+                kept.insert(at, match)
+        out += kept
+    return out
+
+
+def _joined(passages: Passages, matches: list[tuple]) -> list[list]:
+    """Parts that follow each other in the passage and in the text, as one match with all their edits."""
+    out: list[list] = []
+    earlier: list[list] = []
+    last = None
+    for (text, k), own in groupby(matches, key=lambda m: m[:2]):
+        follows = passages.number[k] and last == (text, k - 1)
+        now, slack = [], int(passages.budget[k]) + 1
+        for match in map(list, own):
+            at = bisect_left(earlier, match[2] - slack, key=lambda m: m[3]) if follows else len(earlier)
+            if at < len(earlier) and earlier[at][3] <= match[2] + slack:
+                before = earlier.pop(at)
+                before[3:] = match[3], before[4] + match[4]
+                now.append(before)
+            else:
+                out.append(match)
+                now.append(match)
+        earlier, last = now, (text, k)
+    return out
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -204,7 +262,7 @@ def _search(docs: DataFrame, passages: Passages) -> DataFrame:
 
 
 def decontaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that hold no passage of ``benchmark``."""
+    """The rows of ``docs`` that hold no passage of ``benchmark``, nor a long part of one."""
     spark = docs.sparkSession
     found = benchmark_matches(docs, benchmark).select("doc_id").distinct()
     return without(docs, stage(spark, found, work_dir(spark, "contaminated")))
