@@ -12,12 +12,20 @@ from barforge.llm import bpe, credentials, decontamination, language, minhash
 from barforge.session import work_dir
 from barforge.sources.tables import read_table, stage
 
+#: Chance from which a found language counts more than the given one.
+SURE = 0.9999
+
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts without a language (null or no letter); fill in languages that are missing."""
+    """Drop texts that are null or have no letter; fill in missing languages and correct wrong ones.
+
+    A given language is replaced only if the text is all but certain to be in another one.
+    """
     find = language.language_column(spark, language.fit(docs.select("doc_id", "text", "lang")))
-    found = docs.withColumn("_found", find("text")["lang_pred"]).where(F.col("_found") != language.UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "_found")).select(docs.columns)
+    found = docs.where(F.col("text").rlike(r"[\p{L}\p{M}]")).withColumn("_found", find("text"))
+    sure = F.col("_found.score") >= SURE
+    lang = F.when(sure, F.col("_found.lang_pred")).otherwise(F.coalesce("lang", "_found.lang_pred"))
+    return found.withColumn("lang", lang).select(docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
