@@ -8,8 +8,10 @@ four-character sequences over all documents, so what it gathers grows with them;
 has a fixed size.
 
 The restored text is then scored by words and word beginnings that labelled documents mark
-as toxic. Their weights are log odds. Documents of like wording count once, so a much
-copied text can't make its own words look toxic.
+as toxic. Their weights are smoothed log odds. What makes a mark is evidence, not how common
+it is: a rare insult needs a few documents, and one mark that no harmless document has is
+enough for a score of one half. Documents of like wording count once, so a much copied text
+can't make its own words look toxic.
 
 Defined results: a null text scores as an empty one; all texts without toxic marks get the
 same low score; without toxic labels all scores are 0.
@@ -18,6 +20,7 @@ same low score; without toxic labels all scores are 0.
 import math
 import re
 from dataclasses import dataclass
+from heapq import nsmallest
 
 import numpy as np
 import pyarrow as pa
@@ -38,10 +41,9 @@ ORDER = 4
 LETTERS = 27
 BEGINNINGS = (4, 5)
 LEAST_DOCUMENTS = 5
-LEAST_SHARE = 0.015
 LEAST_RATIO = 10.0
-#: A single mark decides if this share of toxic documents has it, and no other document.
-DECISIVE_SHARE = 0.04
+#: How unlikely (as a negative logarithm) a mark's documents must be if it had nothing to do with toxicity.
+LEAST_EVIDENCE = 10.0
 REMEMBERED = 200_000
 
 _WORD = re.compile(r"[^\W\d_]+")
@@ -153,7 +155,7 @@ class ToxicityModel:
     unmarked: float
 
 
-def fit(docs: DataFrame, labels: DataFrame, documents_per_class: int = 3000) -> ToxicityModel:
+def fit(docs: DataFrame, labels: DataFrame, documents_per_class: int = 10_000) -> ToxicityModel:
     """Learn the character model from all ``docs`` and toxic marks from labelled ones.
 
     ``labels`` has ``doc_id, toxic``. At most ``documents_per_class`` documents of each
@@ -172,10 +174,11 @@ def fit(docs: DataFrame, labels: DataFrame, documents_per_class: int = 3000) ->
             for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
                 words = set(_WORD.findall(restorer.restore(text or "")))
                 own = sorted({m for w in words for m in marks_of(w)} | {""})
-                like = min(words, key=lambda w: hash_of(w), default="")
+                first, second = (nsmallest(2, words, key=hash_of) + ["", ""])[:2]
+                itself = marks_of(first)  # a mark says nothing about the wording around it
                 yield pa.RecordBatch.from_pydict({
                     "mark": pa.array(own), "toxic": pa.array([toxic] * len(own), pa.int32()),
-                    "wording": pa.array([like] * len(own)),
+                    "wording": pa.array([second if m in itself else first for m in own]),
                 })
 
     counts = (
@@ -186,10 +189,19 @@ def fit(docs: DataFrame, labels: DataFrame, documents_per_class: int = 3000) ->
     if not whole or not whole["toxic"]:
         return ToxicityModel(characters, {}, -math.inf)
     toxic, other = whole["toxic"], whole["other"]
-    ratio = ((F.col("toxic") + 0.5) / (toxic + 1)) / ((F.col("other") + 0.5) / (other + 1))
-    found = counts.where((F.col("toxic") >= max(LEAST_DOCUMENTS, toxic * LEAST_SHARE)) & (ratio >= LEAST_RATIO) & (F.col("mark") != ""))
+    if not other:
+        return ToxicityModel(characters, {}, 0.0)
+    odds = lambda with_toxic, with_other: ((with_toxic + 0.5) / (toxic + 1)) / ((with_other + 0.5) / (other + 1))
+    ratio, both = odds(F.col("toxic"), F.col("other")), F.col("toxic") + F.col("other")
+    # The Chernoff bound for so many toxic documents among all that have the mark.
+    surprise = lambda n, share: F.when(n > 0, n * F.log(n / (both * share))).otherwise(0.0)
+    evidence = surprise(F.col("toxic"), toxic / (toxic + other)) + surprise(F.col("other"), other / (toxic + other))
+    found = counts.where(
+        (F.col("mark") != "") & (F.col("toxic") >= LEAST_DOCUMENTS) & (ratio >= LEAST_RATIO) & (evidence >= LEAST_EVIDENCE)
+    )
     weights = {r["mark"]: math.log(r["ratio"]) for r in found.select("mark", ratio.alias("ratio")).collect()}
-    return ToxicityModel(characters, weights, -math.log(2 * DECISIVE_SHARE * other + 1))
+    fewest = max(LEAST_DOCUMENTS, math.ceil(LEAST_EVIDENCE / math.log((toxic + other) / toxic)))
+    return ToxicityModel(characters, weights, -math.log(max(LEAST_RATIO, odds(fewest, 0))) + 1e-9)
 
 
 def hash_of(word: str) -> int:
