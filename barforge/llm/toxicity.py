@@ -3,7 +3,8 @@
 Disguises are undone first: words with digits or signs for letters (``1d10t``), letters
 set apart (``i d i o t``) and stretched letters (``idiooot``) become lattices of possible
 spellings, and Viterbi decoding picks the likeliest path under a character language model.
-Every other stretch of text has one path only and stays as it is. The model counts
+Whether a sign is a letter or punctuation is part of the decoding. Every other stretch of
+text has one path only and stays as it is. The model counts
 four-character sequences over all documents, so what it gathers grows with them; its table
 has a fixed size.
 
@@ -48,10 +49,12 @@ REMEMBERED = 200_000
 
 _WORD = re.compile(r"[^\W\d_]+")
 _DISGUISED = re.compile(
-    r"(?<!\S)(?:[^\W\d_](?:[ .\-_*][^\W\d_]){2,}(?!\w)"  # letters set apart
-    r"|(?=[^\s\d]*\d|[^\s@$!|+]*[@$!|+])(?=\S*[^\W\d_])[\w@$!|+]*[^\W_]"  # stand-ins
+    r"(?<![\w@$!|+])(?:"
+    r"(?=(?:[\d@$!|+][ .\-_*])*[^\W\d_](?!\w))(?:[^\W_]|[@$!|+])(?:[ .\-_*](?:[^\W_]|[@$!|+])){2,}(?!\w)"  # set apart
+    r"|(?=[^\W\d]*[\d@$!|+])(?=[\w@$!|+]*[^\W\d_])[\w@$!|+]+"  # stand-ins
     r"|\w*?([^\W\d_])\1\1\w*)"  # stretched letters
 )
+_SET_APART = re.compile(r"(?:[^\W_]|[@$!|+])[ .\-_*]")
 
 
 def _codes(text: str) -> np.ndarray:
@@ -100,7 +103,7 @@ def _arcs(text: str, at: int, spaced: bool) -> list[tuple[int, str]]:
 
 def decode(model: np.ndarray, disguised: str) -> str:
     """The likeliest reading of a disguised stretch of lower-case text."""
-    spaced = bool(re.match(r"[^\W\d_][ .\-_*]", disguised))
+    spaced = bool(_SET_APART.match(disguised))
     best: list[dict] = [{} for _ in range(len(disguised) + 1)]
     best[0][0] = (0.0, None, "")
     for at in range(len(disguised)):
