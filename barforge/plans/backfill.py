@@ -193,41 +193,47 @@ def settle_candles(
     return spark.read.parquet(f"{out_dir}/candles").select(*SERIES, "timestamp", *CANDLE_MEASURES)
 
 
-def backfill_chunks(spark: SparkSession, data_dir: str, chunk_candles: int = BACKFILL_CHUNK_CANDLES) -> DataFrame:
-    """Backfill ranges of every configured series in chunks of 28 days.
+def backfill_chunks(
+    spark: SparkSession, data_dir: str, chunk_candles: int = BACKFILL_CHUNK_CANDLES, out_dir: str | None = None
+) -> DataFrame:
+    """Backfill the candles of every configured series in chunks of 28 days.
 
     Chunks start at the series' resume point, or at its first landed minute if that is
-    later, and are laid out until the newest landed minute, with ``explode(sequence(...))``; each chunk then counts the
-    distinct landed minutes it covers. Chunks are independent, so a loader can
-    fetch or rebuild them in parallel over series and time.
-    Output: ``market, symbol, chunk_start_ms, chunk_end_ms, candles``.
+    later, and are laid out until the newest landed minute. The latest revision of every
+    landed minute is written to ``<out_dir>/candles`` with the ``chunk_start_ms`` of its
+    chunk; a repeated run adds none twice. All series and chunks are built in parallel.
+    Returns the chunks with their numbers of candles:
+    ``market, symbol, chunk_start_ms, chunk_end_ms, candles``.
     """
+    out_dir, folder = out_dir or work_dir(spark, "backfill-chunks"), work_dir(spark, "backfill-chunks-log")
     cfg = read_feed_config(spark, data_dir)
-    history = read_history(spark, data_dir)
     resume = cursors.resume_points(cursors.default_cursors(stored_bars(spark, data_dir), cfg), cfg)
-    rows = feed.history_updates(history).join(configured_series(cfg), SERIES, "left_semi")
+    rows = feed.history_updates(read_history(spark, data_dir)).join(configured_series(cfg), SERIES, "left_semi")
+    rows = stage(spark, rows, f"{folder}/log")
     span_ms = chunk_candles * 60_000
     landed = rows.groupBy(*SERIES).agg(
         (F.min("timestamp") * 1000).alias("first_ms"), (F.max("timestamp") * 1000).alias("newest_ms")
     )
     resume = resume.join(landed, SERIES).where(F.col("newest_ms") >= F.col("resume_ms"))
     resume = resume.withColumn("resume_ms", F.greatest("resume_ms", "first_ms")).drop("first_ms")
+    resume = stage(spark, resume, f"{folder}/points")
     plan = resume.select(
-        *SERIES, "resume_ms",
-        F.explode(F.sequence(F.col("resume_ms"), F.col("newest_ms"), F.lit(span_ms))).alias("chunk_start_ms"),
+        *SERIES, F.explode(F.sequence(F.col("resume_ms"), F.col("newest_ms"), F.lit(span_ms))).alias("chunk_start_ms")
     ).withColumn("chunk_end_ms", F.col("chunk_start_ms") + F.lit(span_ms) - 1)
     index = F.floor((F.col("timestamp") * 1000 - F.col("resume_ms")) / F.lit(span_ms)).cast("long")
-    minutes = rows.select(*SERIES, "timestamp").distinct().join(resume, SERIES).where(
-        F.col("timestamp") * 1000 >= F.col("resume_ms")
-    ).select(*SERIES, (F.col("resume_ms") + index * F.lit(span_ms)).alias("chunk_start_ms"))
-    counts = minutes.groupBy(*SERIES, "chunk_start_ms").agg(F.count(F.lit(1)).alias("candles"))
+    candles = updates.latest_revision(rows).join(resume, SERIES).where(F.col("timestamp") * 1000 >= F.col("resume_ms"))
+    candles = candles.select(
+        *SERIES, (F.col("resume_ms") + index * F.lit(span_ms)).alias("chunk_start_ms"), "timestamp", *CANDLE_MEASURES,
+        utc_date(F.col("timestamp")).alias("date"),
+    )
+    candles = stage(spark, candles, f"{folder}/candles")
+    append_new(spark, candles, f"{out_dir}/candles", [*SERIES, "timestamp", "date"], ["date"])
+    counts = candles.groupBy(*SERIES, "chunk_start_ms").agg(F.count(F.lit(1)).alias("candles"))
     return plan.join(counts, [*SERIES, "chunk_start_ms"], "left").select(
         *SERIES, "chunk_start_ms", "chunk_end_ms", F.coalesce("candles", F.lit(0)).cast("long").alias("candles")
     )
 
 
-
-
 def after_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bars of both logs (``resample_multi``) strictly after their own stored
     cursor: ``market, symbol, interval, timestamp``."""
