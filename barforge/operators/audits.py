@@ -133,6 +133,28 @@ def audit_freshness(monitors: DataFrame, pings: DataFrame, as_of: int | None = N
     return j.select("tag", F.col("last_ping").cast("long").alias("last_ping"), status.alias("status"))
 
 
+def longest_waits(monitors: DataFrame, pings: DataFrame, as_of: int, limit: int) -> DataFrame:
+    """How long each monitor waited at most for a ping, from its start until ``as_of``.
+
+    Columns: ``tag, uploads`` (number of pings), ``first_ping, last_ping, longest_wait`` and
+    ``status``: ``start delayed`` if the first wait is beyond ``limit``, ``ping delayed`` if a
+    later one is, else ``ok``. Pings of one second count as one when waits are measured.
+    """
+    counted = pings.groupBy("tag", "ping_at").agg(F.count(F.lit(1)).alias("n"))
+    between = with_previous(counted, ["tag"], "ping_at").groupBy("tag").agg(
+        F.sum("n").alias("uploads"), F.min("ping_at").alias("first_ping"), F.max("ping_at").alias("last_ping"),
+        F.max(F.col("ping_at") - F.col("prev_ts")).alias("between"),
+    )
+    rows = monitors.join(between, "tag", "left")
+    start = F.coalesce("first_ping", F.lit(as_of)) - F.col("start_at")
+    later = F.greatest("between", F.lit(as_of) - F.col("last_ping"))
+    status = F.when(start > limit, "start delayed").when(later > limit, "ping delayed").otherwise("ok")
+    return rows.select(
+        "tag", F.coalesce("uploads", F.lit(0)).cast("long").alias("uploads"), "first_ping", "last_ping",
+        F.greatest(start, later).cast("long").alias("longest_wait"), status.alias("status"),
+    )
+
+
 def series_coverage(candles: DataFrame) -> DataFrame:
     """Per series: first and last minute, candles present, minutes missing and how
     many candles came from the live feed (needs a ``source`` column)."""

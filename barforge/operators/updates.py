@@ -16,6 +16,7 @@ large share of all rows.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barforge.functions.time import time_bucket
 from barforge.schemas import CANDLE_MEASURES, SERIES
 
 DEFAULT_ROWS_PER_BLOCK = 4_000_000
@@ -91,6 +92,18 @@ def late_updates(updates: DataFrame, width: int | None = None) -> DataFrame:
     return late.select(*updates.columns, (F.col("prior_newest") - F.col("timestamp")).alias("lag"))
 
 
+def closings(updates: DataFrame, intervals: DataFrame) -> DataFrame:
+    """The updates that closed a bucket, with its ``interval`` and start as ``timestamp``.
+
+    An update with a new minute closes the bucket of the newest minute before it, if it lies
+    beyond that bucket; buckets in between hold nothing. Meant for logs whose deliveries hold
+    one update each. ``intervals`` holds ``market, interval, interval_sec``.
+    """
+    marked = with_prior_newest(updates).where(F.col("timestamp") > F.col("prior_newest")).join(intervals, "market")
+    bucket = time_bucket(F.col("prior_newest"), F.col("interval_sec"))
+    return marked.where(bucket + F.col("interval_sec") <= F.col("timestamp")).withColumn("timestamp", bucket)
+
+
 def latest_revision(updates: DataFrame, keep_source: bool = False, prefer_final: bool = False) -> DataFrame:
     """One candle per (market, symbol, timestamp): the update with the greatest
     ``(seq, pos)``, taken whole. With ``prefer_final``, updates marked ``final`` win over

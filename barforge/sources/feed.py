@@ -250,21 +250,24 @@ def fail_on_rejects(rejects: DataFrame) -> None:
         )
 
 
-def typed_log(messages: DataFrame | None, history: DataFrame | None) -> DataFrame:
+def typed_log(messages: DataFrame | None, history: DataFrame | None, dated: bool = False) -> DataFrame:
     """Both logs decoded once into one typed table with a ``reason`` column.
 
     Holds every candle message and history row (valid or not) and every reject;
     ignored event types are left out. :func:`rejects_of` and :func:`updates_of`
-    split it, so a job that needs both reads the JSON only once.
+    split it, so a job that needs both reads the JSON only once. With ``dated``,
+    ``landed_at`` tells when a row arrived.
     """
     parts = []
     if messages is not None:
-        c = classify_messages(messages)
+        c = classify_messages(messages, ("received_at",) if dated else ())
         c = c.where(F.col("is_candle") | F.col("reason").isNotNull())
-        parts.append(_typed(c, "live", F.lit(0).cast("long"), "reason"))
+        landed = [F.col("received_at").alias("landed_at")] if dated else []
+        parts.append(_typed(c, "live", F.lit(0).cast("long"), "reason", *landed))
     if history is not None:
-        c = classify_history(history)
-        parts.append(_typed(c, "history", F.col("pos"), "reason"))
+        c = classify_history(history, ("fetched_at",) if dated else ())
+        landed = [F.col("fetched_at").alias("landed_at")] if dated else []
+        parts.append(_typed(c, "history", F.col("pos"), "reason", *landed))
     return reduce(DataFrame.unionByName, parts)
 
 

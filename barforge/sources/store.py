@@ -82,6 +82,18 @@ def append_new(
         fresh.write.mode("append").parquet(path)
 
 
+def append_batch(spark: SparkSession, rows: DataFrame, path: str, keys: list[str], batch_id: int) -> None:
+    """Append what a micro-batch found, as a partition of its own.
+
+    Only that partition is read back, so a repeated micro-batch adds nothing and the cost
+    doesn't grow with what earlier ones wrote.
+    """
+    schema = rows.limit(0).withColumn("batch_id", F.lit(0).cast("long")).schema
+    held = read_optional(spark, path, schema).where(F.col("batch_id") == batch_id)
+    fresh = rows.join(held.select(*keys), keys, "left_anti").withColumn("batch_id", F.lit(batch_id).cast("long"))
+    fresh.write.mode("append").partitionBy("batch_id").parquet(path)
+
+
 def append_bars(
     spark: SparkSession, bars: DataFrame, store_dir: str, stem: str = DEFAULT_STEM
 ) -> list[str]:
