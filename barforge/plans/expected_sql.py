@@ -439,3 +439,40 @@ WHERE b.timestamp > a AND b.timestamp < z
   AND (b.market, b.interval, b.symbol, b.timestamp) NOT IN (SELECT (market, interval, symbol, timestamp) FROM stored)""")
 
 QUERY_SQL["bar_store_compact"] = f"WITH {STORED} SELECT DISTINCT * FROM stored"
+
+QUERY_SQL["live_takeover"] = with_decode(
+    f"""
+SELECT b.market, b.interval, b.symbol, b.timestamp, {", ".join("b." + m for m in BAR)} FROM ({multi_sql()}) b
+JOIN cursors c USING (market, interval, symbol) WHERE b.timestamp > c.last_timestamp""",
+    updates=_CONFIGURED, pre=f"{STORED},\n{CURSORS},\n")
+
+QUERY_SQL["stream_silence"] = with_decode(
+    """SELECT market, symbol, spoke AS quiet_since, next AS resumed_at FROM (
+  SELECT u.market, u.symbol, m.received_at AS spoke,
+    lead(m.received_at) OVER (PARTITION BY u.market, u.symbol ORDER BY m.received_at) AS next
+  FROM updates u JOIN candle_messages m USING (seq) WHERE source = 'live')
+WHERE coalesce(next, (SELECT max(received_at) FROM candle_messages)) - spoke > INTERVAL 300 SECOND""")
+
+QUERY_SQL["upload_watchdog"] = with_decode(
+    f""", uploads AS (
+  SELECT b.market, floor(epoch(min(m.received_at)))::BIGINT AS ping_at
+  FROM ({multi_sql()}) b JOIN kept k ON k.market = b.market AND k.symbol = b.symbol
+    AND k.timestamp >= b.timestamp + CASE b.interval WHEN '5m' THEN 300 ELSE 3600 END
+  JOIN candle_messages m ON m.seq = k.seq
+  WHERE (b.market, b.interval) IN (SELECT market, interval FROM cfg_intervals)
+  GROUP BY b.market, b.interval, b.symbol, b.timestamp
+), times AS (
+  SELECT market, floor(epoch(min(received_at)))::BIGINT AS start_at,
+    (SELECT floor(epoch(max(received_at)))::BIGINT FROM candle_messages) AS as_of
+  FROM candle_messages GROUP BY market
+), waits AS (
+  SELECT market, count(ping_at) AS uploads, min(ping_at) AS first_ping, max(ping_at) AS last_ping,
+    max(ping_at - prev) AS between_pings, any_value(start_at) AS start_at, any_value(as_of) AS as_of
+  FROM (SELECT *, lag(ping_at) OVER (PARTITION BY market ORDER BY ping_at) AS prev FROM times LEFT JOIN uploads USING (market))
+  GROUP BY market
+), judged AS (
+  SELECT *, coalesce(first_ping, as_of) - start_at AS w1, greatest(between_pings, as_of - last_ping) AS w2 FROM waits
+)
+SELECT market, uploads, first_ping, last_ping, greatest(w1, w2) AS longest_wait,
+  CASE WHEN w1 > 3900 THEN 'start delayed' WHEN w2 > 3900 THEN 'ping delayed' ELSE 'ok' END AS status FROM judged""",
+    updates="(SELECT * FROM updates WHERE source = 'live' AND (market, symbol) IN (SELECT market, symbol FROM universe))")

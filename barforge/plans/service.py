@@ -9,7 +9,9 @@ from barforge.session import work_dir
 from barforge.sources.landing import ROWS_PER_FILE, land_in_order
 from barforge.sources.store import read_store
 from barforge.sources.tables import read_feed_config, read_history, read_messages
+from barforge.streaming.live import read_message_stream, run_until_caught_up
 from barforge.streaming.service import BarService, read_pings
+from barforge.streaming.silence import SilenceAlarm, silences
 
 UPLOAD_LIMIT = 3_900
 """Seconds a market may go without an upload: an hourly bar and five minutes."""
@@ -51,3 +53,16 @@ def upload_watchdog(spark: SparkSession, data_dir: str, rows_per_file: int = ROW
     monitors = messages.groupBy(F.col("market").alias("tag")).agg(F.min(F.unix_seconds("received_at")).alias("start_at"))
     as_of = messages.agg(F.max(F.unix_seconds("received_at"))).first()[0]
     return longest_waits(monitors, read_pings(spark, f"{folder}/pings"), as_of or 0, UPLOAD_LIMIT).withColumnRenamed("tag", "market")
+
+
+def stream_silence(spark: SparkSession, data_dir: str, limit: int = 300, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Follow the messages and report every series that was quiet for more than ``limit`` seconds."""
+    folder = work_dir(spark, "stream-silence")
+    files = land_in_order(read_messages(spark, data_dir), f"{folder}/landing", rows_per_file)
+    alarm = SilenceAlarm(spark, f"{folder}/alarms", f"{folder}/carried", limit)
+    if not files:
+        alarm.take(read_messages(spark, data_dir), 0)
+        return silences(spark, f"{folder}/alarms")
+    stream = read_message_stream(spark, f"{folder}/landing", "*.parquet", 1).writeStream.foreachBatch(alarm.take)
+    run_until_caught_up(stream.trigger(availableNow=True).option("checkpointLocation", f"{folder}/checkpoint").start())
+    return silences(spark, f"{folder}/alarms")

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from barforge.plans import backfill, candles, derived, live, store_jobs, upkeep
+from barforge.plans import backfill, candles, derived, live, service, store_jobs, upkeep
 from barforge.plans.expected_sql import QUERY_SQL
 from tests.sql_compare import compare, duck
 
@@ -35,6 +35,8 @@ JOBS = {
     "stream_upsert": live.stream_upsert, "stream_emit_closed": live.stream_emit_closed,
     "stream_late_report": live.stream_late_report, "restate_bars": upkeep.restate_bars,
     "bar_store_repair": upkeep.bar_store_repair, "bar_store_compact": upkeep.bar_store_compact,
+    "live_takeover": service.live_takeover, "upload_watchdog": service.upload_watchdog,
+    "stream_silence": service.stream_silence,
 }
 for _m in ["op", "hi", "lo", "cl", "volume", "amount", "trades", "buy_volume", "buy_amount", "twap", "twap_5m",
            "cl_std", "cl_diff_std", "hi_twap", "lo_twap", "hi_op_max", "lo_op_min", "ln_hi_lo_mean",
