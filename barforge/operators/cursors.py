@@ -77,6 +77,24 @@ def after_cursor(bars: DataFrame, cursors: DataFrame) -> DataFrame:
     return keyed.where(keep).drop("last_timestamp")
 
 
+CLOCK_SKEW_MS = 60_000
+"""How far the collector's clock may be behind the exchange's."""
+
+
+def fetched_since(history: DataFrame, resume: DataFrame) -> DataFrame:
+    """The rows of series in ``resume`` that may hold a minute from their resume point on.
+
+    A minute can't be fetched before it begins, so older fetches are left out by their time
+    alone, before any JSON is parsed; the earliest resume point is pushed down to the scan.
+    """
+    first = resume.agg(F.min("resume_ms")).first()[0]
+    if first is None:
+        return history.limit(0)
+    recent = history.where(F.col("fetched_at") >= F.timestamp_millis(F.lit(first - CLOCK_SKEW_MS)))
+    may_hold = F.unix_millis("fetched_at") >= F.col("resume_ms") - CLOCK_SKEW_MS
+    return recent.join(resume, SERIES).where(may_hold).select(*history.columns)
+
+
 def scan_history(history: DataFrame, resume: DataFrame) -> DataFrame:
     """Landed history rows of configured series from their resume point on.
 
@@ -84,11 +102,11 @@ def scan_history(history: DataFrame, resume: DataFrame) -> DataFrame:
     is no end bound. Output: ``seq, pos, market, symbol, t, value``.
     """
     from barforge.functions.numbers import integer_long
-    from barforge.sources.feed import strict_json
+    from barforge.sources.feed import one_json_value, strict_json
 
     parsed = strict_json(F.col("value"), "array<string>")
-    t = F.when(parsed["end"] == 1, integer_long(F.try_element_at(parsed["v"], F.lit(1))))
-    rows = history.select("seq", "pos", "market", "symbol", t.alias("t"), "value").where(
+    t = F.when(one_json_value(F.col("value")) & (parsed["end"] == 1), integer_long(F.try_element_at(parsed["v"], F.lit(1))))
+    rows = fetched_since(history, resume).select("seq", "pos", "market", "symbol", t.alias("t"), "value").where(
         F.col("t").isNotNull()
     )
     return rows.join(resume, SERIES).where(F.col("t") >= F.col("resume_ms")).select(

@@ -16,20 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barforge.operators import bars, cursors, updates
-from barforge.operators.universe import configured_intervals, configured_series, select_symbols
+from barforge.operators.universe import configured_intervals, select_symbols
 from barforge.schemas import CANDLE_MEASURES, MULTI_BAR_COLUMNS, SERIES, STORE_BAR_COLUMNS
 from barforge.session import work_dir
 from barforge.sources import feed
-from barforge.sources.store import append_bars as _append, append_new, read_store, utc_date
+from barforge.sources.store import append_bars as _append, append_candles, append_new, read_candles, read_store
 from barforge.sources.tables import read_feed_config, read_history, read_messages, read_optional, stage
 from barforge.plans.store_jobs import stored_bars
 
 RUN_SECONDS = 6 * 3600
 """Time between scheduled runs; they start at whole multiples of it, in UTC."""
 
-BACKFILL_CHUNK_CANDLES = 40_320
-"""Candles per backfill chunk: 28 days of one-minute candles."""
-
 
 def configured_bars(log: DataFrame, feed_config: DataFrame) -> DataFrame:
     """Closed, complete bars of the intervals configured for each market, from a
@@ -55,7 +52,8 @@ def _store_order(df: DataFrame) -> DataFrame:
 def history_bars(
     spark: SparkSession, history: DataFrame, feed_config: DataFrame, typed: DataFrame | None = None
 ) -> DataFrame:
-    """Closed bars of configured series from a history log alone.
+    """Closed bars of configured series from a history log alone; a bar at epoch 0 is never kept,
+    as cursors start there.
 
     ``typed`` may pass the history's staged :func:`feed.typed_log` so it is not
     decoded again.
@@ -63,7 +61,7 @@ def history_bars(
     if typed is None:
         typed = stage(spark, feed.typed_log(None, history), work_dir(spark, "history-log"))
     valid = select_symbols(feed.updates_of(typed), feed_config)
-    return configured_bars(valid, feed_config)
+    return configured_bars(valid, feed_config).where("timestamp > 0")
 
 
 def history_backfill(
@@ -80,7 +78,7 @@ def history_backfill(
     typed = stage(spark, feed.typed_log(None, history), work_dir(spark, "history-log"))
     quarantine(typed, f"{store_dir}/_rejects", strict)
     built = history_bars(spark, history, read_feed_config(spark, data_dir), typed)
-    _append(spark, _store_order(built).where("timestamp > 0"), store_dir)
+    _append(spark, _store_order(built), store_dir)
     return read_store(spark, store_dir)
 
 
@@ -102,8 +100,8 @@ def resume_bars(
     folder = work_dir(spark, "resume")
     cur = stage(spark, cursors.default_cursors(stored, feed_config), f"{folder}/cursors")
     resume = stage(spark, cursors.resume_points(cur, feed_config), f"{folder}/points")
-    typed = feed.typed_log(None, history).join(resume, SERIES).where(F.col("timestamp") * 1000 >= F.col("resume_ms"))
-    typed = stage(spark, typed.drop("resume_ms"), f"{folder}/log")
+    typed = feed.typed_log(None, cursors.fetched_since(history, resume)).join(resume, SERIES)
+    typed = stage(spark, typed.where(F.col("timestamp") * 1000 >= F.col("resume_ms")).drop("resume_ms"), f"{folder}/log")
     return cursors.after_cursor(history_bars(spark, history, feed_config, typed), cur)
 
 
@@ -179,7 +177,8 @@ def settle_candles(
 ) -> DataFrame:
     """The clean candle table of configured series, written partitioned by UTC
     date, with rejected landed rows quarantined beside it. A repeated run into the
-    same folder changes nothing."""
+    same folder changes nothing, unless newer revisions have landed: these take the
+    place of the stored candles."""
     out_dir = out_dir or work_dir(spark, "settle-candles")
     m, h = read_messages(spark, data_dir), read_history(spark, data_dir)
     cfg = read_feed_config(spark, data_dir)
@@ -187,50 +186,10 @@ def settle_candles(
     typed = stage(spark, feed.typed_log(m, h), f"{folder}/typed")
     quarantine(typed, f"{out_dir}/rejects", strict)
     valid = select_symbols(feed.updates_of(typed), cfg)
-    candles = updates.settle(valid, updates.block_width(valid)).select(*SERIES, "timestamp", *CANDLE_MEASURES)
-    candles = stage(spark, candles.withColumn("date", utc_date(F.col("timestamp"))), f"{folder}/candles")
-    append_new(spark, candles, f"{out_dir}/candles", [*SERIES, "timestamp", "date"], ["date"])
-    return spark.read.parquet(f"{out_dir}/candles").select(*SERIES, "timestamp", *CANDLE_MEASURES)
-
-
-def backfill_chunks(
-    spark: SparkSession, data_dir: str, chunk_candles: int = BACKFILL_CHUNK_CANDLES, out_dir: str | None = None
-) -> DataFrame:
-    """Backfill the candles of every configured series in chunks of 28 days.
-
-    Chunks start at the series' resume point, or at its first landed minute if that is
-    later, and are laid out until the newest landed minute. The latest revision of every
-    landed minute is written to ``<out_dir>/candles`` with the ``chunk_start_ms`` of its
-    chunk; a repeated run adds none twice. All series and chunks are built in parallel.
-    Returns the chunks with their numbers of candles:
-    ``market, symbol, chunk_start_ms, chunk_end_ms, candles``.
-    """
-    out_dir, folder = out_dir or work_dir(spark, "backfill-chunks"), work_dir(spark, "backfill-chunks-log")
-    cfg = read_feed_config(spark, data_dir)
-    resume = cursors.resume_points(cursors.default_cursors(stored_bars(spark, data_dir), cfg), cfg)
-    rows = feed.history_updates(read_history(spark, data_dir)).join(configured_series(cfg), SERIES, "left_semi")
-    rows = stage(spark, rows, f"{folder}/log")
-    span_ms = chunk_candles * 60_000
-    landed = rows.groupBy(*SERIES).agg(
-        (F.min("timestamp") * 1000).alias("first_ms"), (F.max("timestamp") * 1000).alias("newest_ms")
-    )
-    resume = resume.join(landed, SERIES).where(F.col("newest_ms") >= F.col("resume_ms"))
-    resume = resume.withColumn("resume_ms", F.greatest("resume_ms", "first_ms")).drop("first_ms")
-    resume = stage(spark, resume, f"{folder}/points")
-    plan = resume.select(
-        *SERIES, F.explode(F.sequence(F.col("resume_ms"), F.col("newest_ms"), F.lit(span_ms))).alias("chunk_start_ms")
-    ).withColumn("chunk_end_ms", F.col("chunk_start_ms") + F.lit(span_ms) - 1)
-    index = F.floor((F.col("timestamp") * 1000 - F.col("resume_ms")) / F.lit(span_ms)).cast("long")
-    candles = updates.latest_revision(rows).join(resume, SERIES).where(F.col("timestamp") * 1000 >= F.col("resume_ms"))
-    candles = candles.select(
-        *SERIES, (F.col("resume_ms") + index * F.lit(span_ms)).alias("chunk_start_ms"), "timestamp", *CANDLE_MEASURES,
-        utc_date(F.col("timestamp")).alias("date"),
-    )
-    candles = stage(spark, candles, f"{folder}/candles")
-    append_new(spark, candles, f"{out_dir}/candles", [*SERIES, "timestamp", "date"], ["date"])
-    counts = candles.groupBy(*SERIES, "chunk_start_ms").agg(F.count(F.lit(1)).alias("candles"))
-    return plan.join(counts, [*SERIES, "chunk_start_ms"], "left").select(
-        *SERIES, "chunk_start_ms", "chunk_end_ms", F.coalesce("candles", F.lit(0)).cast("long").alias("candles")
+    candles = stage(spark, updates.settle(valid, updates.block_width(valid)), f"{folder}/candles")
+    append_candles(spark, candles, f"{out_dir}/candles")
+    return read_candles(spark, f"{out_dir}/candles", candles.schema.add("date", "date")).select(
+        *SERIES, "timestamp", *CANDLE_MEASURES
     )
 
 

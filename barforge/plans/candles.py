@@ -54,9 +54,15 @@ def filter_candle_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.filter_candle_events(read_messages(spark, data_dir))
 
 
-def feed_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rejected landed rows of both logs with their reason."""
-    return feed.feed_errors(*_logs(spark, data_dir))
+def feed_errors(spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
+    """Write the rejected landed rows of both logs, with their reason, as a table of their own.
+
+    In strict mode the first reject fails the job instead.
+    """
+    rejects = feed.feed_errors(*_logs(spark, data_dir))
+    if strict:
+        feed.fail_on_rejects(rejects)
+    return stage(spark, rejects, out_dir or work_dir(spark, "feed-errors"))
 
 
 def cast_candles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -476,3 +476,58 @@ QUERY_SQL["upload_watchdog"] = with_decode(
 SELECT market, uploads, first_ping, last_ping, greatest(w1, w2) AS longest_wait,
   CASE WHEN w1 > 3900 THEN 'start delayed' WHEN w2 > 3900 THEN 'ping delayed' ELSE 'ok' END AS status FROM judged""",
     updates="(SELECT * FROM updates WHERE source = 'live' AND (market, symbol) IN (SELECT market, symbol FROM universe))")
+
+QUERY_SQL["service_upkeep"] = f"""WITH live AS ({BACKFILL_HANDOVER}), restated AS ({QUERY_SQL["restate_bars"]})
+SELECT market, interval, symbol, timestamp, {BAR_COLS}, changed_minutes FROM restated
+UNION ALL SELECT *, 0 FROM live l
+WHERE NOT EXISTS (SELECT 1 FROM restated r WHERE (r.market, r.interval, r.symbol, r.timestamp)
+                  = (l.market, l.interval, l.symbol, l.timestamp))"""
+
+_ALL_HISTORY = "(SELECT * FROM candle_history UNION ALL SELECT * FROM candle_archive)"
+
+
+def _with_archive(statement: str) -> str:
+    """The statement over the history log and its archive as one table."""
+    return statement.replace("FROM candle_history", f"FROM {_ALL_HISTORY}")
+
+
+QUERY_SQL["bar_store_prepend"] = _with_archive(with_decode(
+    f"""SELECT market, interval, symbol, timestamp, {BAR_COLS} FROM ({multi_sql()}) b
+LEFT JOIN (SELECT market, interval, symbol, min(timestamp) AS oldest FROM stored GROUP BY ALL) USING (market, interval, symbol)
+WHERE (market, interval) IN (SELECT market, interval FROM cfg_intervals) AND timestamp > 0
+  AND (oldest IS NULL OR timestamp < oldest)""",
+    updates="(SELECT * FROM updates WHERE source = 'history' AND (market, symbol) IN (SELECT market, symbol FROM universe))",
+    pre=f"{STORED},\n").replace("WHERE prior IS NULL OR timestamp >= prior", ""))
+
+QUERY_SQL["daily_bars"] = _with_archive(with_decode(
+    FINAL.replace("{updates}", "updates") + f"""
+SELECT market, symbol, timestamp, {BAR_COLS} FROM ({multi_sql("final", (("1d", 86400),))})"""))
+
+QUERY_SQL["feed_outages"] = with_decode("""
+, live AS (SELECT DISTINCT market, symbol, timestamp // 60 AS m FROM updates WHERE source = 'live'),
+fetched AS (SELECT DISTINCT market, symbol, timestamp // 60 AS m FROM updates WHERE source = 'history'),
+span AS (SELECT market, '' AS symbol, min(m) AS a, max(m) AS z FROM live GROUP BY market
+         UNION ALL SELECT market, symbol, min(m), max(m) FROM live GROUP BY ALL),
+grid AS (SELECT market, symbol, unnest(range(a, z + 1)) AS m FROM span),
+lacking AS (
+  SELECT g.* FROM grid g WHERE symbol = '' AND (market, m) NOT IN (SELECT (market, m) FROM live)
+  UNION ALL SELECT g.* FROM grid g WHERE symbol <> '' AND (market, symbol, m) NOT IN (SELECT (market, symbol, m) FROM live)
+    AND (market, m) IN (SELECT (market, m) FROM live)
+),
+runs AS (SELECT *, m - row_number() OVER (PARTITION BY market, symbol ORDER BY m) AS run,
+  CASE WHEN symbol = '' THEN (market, m) IN (SELECT (market, m) FROM fetched)
+       ELSE (market, symbol, m) IN (SELECT (market, symbol, m) FROM fetched) END AS again FROM lacking)
+SELECT CASE WHEN symbol = '' THEN 'outage' ELSE 'gap' END AS kind, market, symbol, min(m) * 60 AS first_ts, max(m) * 60 AS last_ts,
+  count(*) AS missing, count(*) FILTER (WHERE again) AS refetched
+FROM runs GROUP BY market, symbol, run""")
+
+QUERY_SQL["return_correlations"] = """WITH bars AS (
+  SELECT DISTINCT market, symbol, timestamp, cl FROM bars_1h WHERE isfinite(cl) AND cl > 0
+), returns AS (
+  SELECT b.market, b.symbol, b.timestamp, ln(b.cl / p.cl) AS r FROM bars b
+  JOIN bars p ON p.market = b.market AND p.symbol = b.symbol AND p.timestamp = b.timestamp - 3600
+)
+SELECT a.market, a.symbol AS symbol_a, b.symbol AS symbol_b, count(*) AS hours,
+  CASE WHEN min(a.r) < max(a.r) AND min(b.r) < max(b.r) THEN corr(a.r, b.r) END AS corr
+FROM returns a JOIN returns b ON a.market = b.market AND a.timestamp = b.timestamp AND a.symbol < b.symbol
+GROUP BY ALL HAVING count(*) >= 3"""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from barforge.operators import audits, cursors
 from barforge.session import work_dir
 from barforge.sources.store import read_stored_bars, route_counts, table_id
-from barforge.sources.tables import read_feed_config, read_history, read_monitors, read_pings, table_path
+from barforge.sources.tables import read_feed_config, read_history, read_monitors, read_pings, stage, table_path
 
 
 def stored_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +60,8 @@ def cursor_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed history of configured series from their resume points on."""
-    return cursors.scan_history(read_history(spark, data_dir), resume_points(spark, data_dir))
+    resume = stage(spark, resume_points(spark, data_dir), work_dir(spark, "resume-points"))
+    return cursors.scan_history(read_history(spark, data_dir), resume)
 
 
 def audit_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from barforge.functions.time import time_bucket
 from barforge.operators import bars, updates
 from barforge.operators.universe import configured_intervals, select_symbols
+from barforge.plans.backfill import configured_bars
 from barforge.plans.store_jobs import stored_bars
 from barforge.schemas import CANDLE_MEASURES, SERIES, STORE_BAR_COLUMNS
 from barforge.session import work_dir
@@ -32,15 +33,11 @@ def changed_minutes(final: DataFrame, settled: DataFrame) -> DataFrame:
     return joined.where(F.col("known").isNull() | ~same).select(*SERIES, "timestamp")
 
 
-def restate_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bars of configured series that the live rules left with partial or missing minutes,
-    with their values from the final candles and the number of ``changed_minutes``."""
-    cfg = read_feed_config(spark, data_dir)
-    log = select_symbols(feed.dated_updates(read_messages(spark, data_dir), read_history(spark, data_dir)), cfg)
-    folder = work_dir(spark, "restate-bars")
-    log = stage(spark, log, f"{folder}/log")
+def restated_bars(log: DataFrame, feed_config: DataFrame) -> DataFrame:
+    """Bars with changed minutes from a staged :func:`feed.dated_updates` log, see :func:`restate_bars`."""
+    spark, folder = log.sparkSession, work_dir(log.sparkSession, "restate-bars")
     final = stage(spark, updates.latest_revision(log, prefer_final=True), f"{folder}/candles")
-    intervals = configured_intervals(cfg)
+    intervals = configured_intervals(feed_config)
     changed = changed_minutes(final, updates.settle(log, updates.block_width(log))).join(intervals, "market")
     bucket = time_bucket(F.col("timestamp"), F.col("interval_sec")).cast("long")
     changed = changed.groupBy(*SERIES, "interval", bucket.alias("timestamp")).agg(
@@ -50,6 +47,35 @@ def restate_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return rebuilt.join(changed, BAR_KEY).select(*STORE_BAR_COLUMNS, "changed_minutes")
 
 
+def _dated_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dated updates of configured series of both logs, staged."""
+    log = feed.dated_updates(read_messages(spark, data_dir), read_history(spark, data_dir))
+    return stage(spark, select_symbols(log, read_feed_config(spark, data_dir)), work_dir(spark, "dated-log"))
+
+
+def restate_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bars of configured series that the live rules left with partial or missing minutes,
+    with their values from the final candles and the number of ``changed_minutes``."""
+    return restated_bars(_dated_log(spark, data_dir), read_feed_config(spark, data_dir))
+
+
+def service_upkeep(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Fill a store as the service does, then write the restated bars into it.
+
+    A restated bar takes the place of the stored one, or is added if the service missed it;
+    repeating the job changes nothing. Returns the store with ``changed_minutes``, 0 for bars
+    that were not restated.
+    """
+    store_dir, cfg = store_dir or work_dir(spark, "service-upkeep"), read_feed_config(spark, data_dir)
+    log = _dated_log(spark, data_dir)
+    append_bars(spark, configured_bars(log, cfg).select(*STORE_BAR_COLUMNS), store_dir)
+    restated = stage(spark, restated_bars(log, cfg), work_dir(spark, "restated-bars"))
+    append_bars(spark, restated.drop("changed_minutes"), store_dir, replace=True)
+    changed = F.coalesce("changed_minutes", F.lit(0)).cast("long").alias("changed_minutes")
+    held = read_store(spark, store_dir).join(restated.select(*BAR_KEY, "changed_minutes"), BAR_KEY, "left")
+    return held.select(*STORE_BAR_COLUMNS, changed)
+
+
 def missing_bars(rebuilt: DataFrame, stored: DataFrame) -> DataFrame:
     """The ``rebuilt`` bars that ``stored`` lacks between the first and the last bar it
     holds of their series and interval."""

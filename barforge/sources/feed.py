@@ -59,6 +59,15 @@ def strict_json(text: Column, schema: str) -> Column:
     return F.from_json(wrapped, f"struct<v: {schema}, end: int>", options)
 
 
+def one_json_value(text: Column) -> Column:
+    """Whether ``text`` is a single JSON value.
+
+    Text such as ``[1],"z":[2]`` fits into the object that :func:`strict_json` wraps it in; as
+    the first item of an array it shows as more than one.
+    """
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit(",1]"))) == 2, F.lit(False))
+
+
 def _any_null(cols: list[Column]) -> Column:
     return reduce(lambda a, b: a | b, [c.isNull() for c in cols])
 
@@ -81,6 +90,13 @@ def _bad_number() -> Column:
     return _any_null([F.col("t"), *[F.col(f"n_{m}") for m in CANDLE_MEASURES]])
 
 
+def _parsed(landed: DataFrame, schema: str, *keep: str) -> DataFrame:
+    """The columns ``keep`` and ``v``, the parsed value, NULL if the text is not one JSON value."""
+    whole = F.struct(strict_json(F.col("value"), schema).alias("p"), one_json_value(F.col("value")).alias("single"))
+    parsed = landed.select(*keep, evaluate_once(whole))
+    return parsed.select(*keep, F.when(F.col("single") & (F.col("p.end") == 1), F.col("p.v")).alias("v"))
+
+
 def classify_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse each live message once.
 
@@ -90,8 +106,8 @@ def classify_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFr
     over) and ``reason`` (NULL when the row is a valid update or an ignored event).
     ``keep`` names landed columns to carry along.
     """
-    parsed = messages.select("seq", "market", *keep, evaluate_once(strict_json(F.col("value"), LIVE_JSON)))
-    parsed = parsed.select("seq", "market", *keep, F.when(F.col("end") == 1, F.col("v.data")).alias("data"))
+    parsed = _parsed(messages, LIVE_JSON, "seq", "market", *keep)
+    parsed = parsed.select("seq", "market", *keep, F.col("v.data").alias("data"))
     k = F.col("data.k")
     flat = parsed.select(
         "seq", "market", *keep,
@@ -123,9 +139,7 @@ def classify_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFr
 def classify_history(history: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse each history row once; same output shape as :func:`classify_messages`,
     plus ``pos``. ``is_candle`` is true when the value is a JSON array."""
-    parsed = history.select(
-        "seq", "pos", "market", "symbol", *keep, evaluate_once(strict_json(F.col("value"), "array<string>"))
-    ).withColumn("a", F.when(F.col("end") == 1, F.col("v")))
+    parsed = _parsed(history, "array<string>", "seq", "pos", "market", "symbol", *keep).withColumnRenamed("v", "a")
 
     def at(i: int) -> Column:
         return F.try_element_at(F.col("a"), F.lit(i + 1))
@@ -159,12 +173,8 @@ def decode_history(history: DataFrame) -> DataFrame:
 
 def filter_candle_events(messages: DataFrame) -> DataFrame:
     """Live candle events only; every other event type is silently ignored."""
-    parsed = messages.select(
-        "seq", "market", evaluate_once(F.from_json("value", "struct<data: struct<e: string, s: string>>"))
-    )
-    return parsed.where(F.col("data.e") == "kline").select(
-        "seq", "market", F.col("data.s").alias("symbol")
-    )
+    parsed = _parsed(messages, "struct<data: struct<e: string, s: string>>", "seq", "market")
+    return parsed.where(F.col("v.data.e") == "kline").select("seq", "market", F.col("v.data.s").alias("symbol"))
 
 
 def _typed(classified: DataFrame, source: str, pos: Column, *extra: str | Column) -> DataFrame:

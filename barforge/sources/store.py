@@ -8,6 +8,10 @@ Appends are replay-safe: before writing, the batch is anti-joined with the keys
 already stored in the dates it touches, so a batch written twice (a retried
 write, a replayed micro-batch, a rerun job) adds no rows. This assumes one
 writer per table.
+
+Stored rows are never changed or deleted. A restated bar is appended with a higher
+``revision``, and readers take the newest revision of each bar; so a write that fails leaves
+the store whole. Only dates that hold restated bars are compared for that.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -56,7 +60,7 @@ def read_stored_bars(spark: SparkSession, path_5m: str, path_1h: str) -> DataFra
 
 
 def _table_schema(with_twap_5m: bool):
-    return schemas.stored_bars(with_twap_5m).add("date", "date")
+    return schemas.stored_bars(with_twap_5m).add("revision", "long").add("date", "date")
 
 
 def append_new(
@@ -94,14 +98,40 @@ def append_batch(spark: SparkSession, rows: DataFrame, path: str, keys: list[str
     fresh.write.mode("append").partitionBy("batch_id").parquet(path)
 
 
+def newest_revisions(rows: DataFrame) -> DataFrame:
+    """Each stored bar once, as last restated; rows of dates without restated bars pass as they are."""
+    revised = [r["date"] for r in rows.where("revision > 0").select("date").distinct().collect()]
+    if not revised:
+        return rows
+    keys, touched = [*SERIES, "timestamp", "date"], F.col("date").isin(revised)
+    values = [c for c in rows.columns if c not in keys]
+    newest = F.max(F.struct(F.coalesce("revision", F.lit(0)).alias("_r"), *values)).alias("_row")
+    merged = rows.where(touched).groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+    return rows.where(~touched).unionByName(merged)
+
+
+def _restated(bars: DataFrame, table: DataFrame) -> DataFrame:
+    """``bars`` with the revision that follows the stored one; those stored with equal values are left out."""
+    keys = [*SERIES, "timestamp", "date"]
+    values = [c for c in bars.columns if c not in (*keys, "revision")]
+    dates = [r["date"] for r in bars.select("date").distinct().collect()]
+    held = newest_revisions(table.where(F.col("date").isin(dates)))
+    held = held.select(*keys, F.coalesce("revision", F.lit(0)).alias("_revision"), F.struct(*values).alias("_held"))
+    joined = bars.join(held.dropDuplicates(keys), keys, "left")
+    joined = joined.where(F.col("_held").isNull() | ~F.struct(*values).eqNullSafe(F.col("_held")))
+    revision = F.coalesce(F.col("_revision") + 1, F.lit(0)).cast("long")
+    return joined.withColumn("revision", revision).select(*bars.columns).checkpoint(eager=True)
+
+
 def append_bars(
-    spark: SparkSession, bars: DataFrame, store_dir: str, stem: str = DEFAULT_STEM
+    spark: SparkSession, bars: DataFrame, store_dir: str, stem: str = DEFAULT_STEM, replace: bool = False
 ) -> list[str]:
     """Append bars (``MULTI_BAR_COLUMNS`` or ``STORE_BAR_COLUMNS``) to their tables.
 
     The batch is checkpointed once, then each target table gets exactly one
     write: the rows whose ``(market, symbol, timestamp)`` it does not hold yet,
-    partitioned by UTC date. Returns the table names written. A per-series,
+    partitioned by UTC date. With ``replace``, a bar that is stored already with other
+    values is restated. Returns the table names written. A per-series,
     per-interval record of the newest appended bar is added to ``_cursors``.
     """
     batch = bars.select(
@@ -113,8 +143,11 @@ def append_bars(
     for t in sorted(targets, key=lambda r: r["table_id"]):
         path = f"{store_dir.rstrip('/')}/{t['table_id']}"
         schema = _table_schema(t["interval"] != "5m")
-        part = batch.where(F.col("table_id") == t["table_id"]).select(*schema.fieldNames())
-        append_new(spark, part, path, [*SERIES, "timestamp", "date"], ["date"])
+        part = batch.where(F.col("table_id") == t["table_id"]).withColumn("revision", F.lit(0).cast("long"))
+        part = part.select(*schema.fieldNames())
+        if replace:
+            part = _restated(part, read_optional(spark, path, schema))
+        append_new(spark, part, path, [*SERIES, "timestamp", *(["revision"] if replace else []), "date"], ["date"])
         written.append(t["table_id"])
     cursors = batch.groupBy("market", "interval", "symbol").agg(
         F.max("timestamp").alias("last_timestamp")
@@ -134,6 +167,7 @@ def read_store(spark: SparkSession, store_dir: str, stem: str = DEFAULT_STEM) ->
     found = spark.createDataFrame([], schemas.stored_bars(True).add("interval", "string")).select(*STORE_BAR_COLUMNS)
     for interval, name in sorted(map(tuple, held.distinct().collect())):
         bars = read_optional(spark, f"{store_dir.rstrip('/')}/{name}", _table_schema(interval != "5m"))
+        bars = newest_revisions(bars)
         if interval == "5m":
             bars = bars.withColumn("twap_5m", F.lit(None).cast("double"))
         found = found.unionByName(bars.withColumn("interval", F.lit(interval)).select(*STORE_BAR_COLUMNS))
@@ -147,3 +181,20 @@ def read_cursor_log(spark: SparkSession, store_dir: str) -> DataFrame:
     return log.groupBy("market", "interval", "symbol").agg(F.max("last_timestamp").alias("last_timestamp"))
 
 
+def append_candles(spark: SparkSession, candles: DataFrame, path: str) -> None:
+    """Append candles, with the ``seq`` and ``pos`` of their update, to a table partitioned by UTC date.
+
+    A candle that is stored already from the same update is left out; one from another update
+    is added, and :func:`read_candles` takes the later of the two.
+    """
+    dated = candles.withColumn("date", utc_date(F.col("timestamp")))
+    append_new(spark, dated, path, [*SERIES, "timestamp", "seq", "pos", "date"], ["date"])
+
+
+def read_candles(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Each stored candle once, from its latest update."""
+    rows = read_optional(spark, path, schema)
+    values = [c for c in rows.columns if c not in (*SERIES, "timestamp", "date", "seq", "pos")]
+    latest = F.max(F.struct("seq", "pos", *values)).alias("_row")
+    merged = rows.groupBy(*SERIES, "timestamp", "date").agg(latest)
+    return merged.select(*SERIES, "timestamp", *[F.col(f"_row.{c}").alias(c) for c in ["seq", "pos", *values]])

@@ -45,6 +45,12 @@ def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "candle_history", schemas.HISTORY))
 
 
+def read_all_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed history fetches with those of the archive, if there is one."""
+    archive = read_optional(spark, table_path(data_dir, "candle_archive"), schemas.HISTORY)
+    return spread(read_table(spark, data_dir, "candle_history", schemas.HISTORY).unionByName(archive))
+
+
 def read_feed_config(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "feed_config", schemas.FEED_CONFIG)
 

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from barforge.plans import backfill, candles, derived, live, service, store_jobs, upkeep
+from barforge.plans import backfill, candles, derived, history, live, service, store_jobs, upkeep
 from barforge.plans.expected_sql import QUERY_SQL
 from tests.sql_compare import compare, duck
 
@@ -36,7 +36,9 @@ JOBS = {
     "stream_late_report": live.stream_late_report, "restate_bars": upkeep.restate_bars,
     "bar_store_repair": upkeep.bar_store_repair, "bar_store_compact": upkeep.bar_store_compact,
     "live_takeover": service.live_takeover, "upload_watchdog": service.upload_watchdog,
-    "stream_silence": service.stream_silence,
+    "stream_silence": service.stream_silence, "service_upkeep": upkeep.service_upkeep,
+    "bar_store_prepend": history.bar_store_prepend, "daily_bars": history.daily_bars,
+    "feed_outages": history.feed_outages, "return_correlations": history.return_correlations,
 }
 for _m in ["op", "hi", "lo", "cl", "volume", "amount", "trades", "buy_volume", "buy_amount", "twap", "twap_5m",
            "cl_std", "cl_diff_std", "hi_twap", "lo_twap", "hi_op_max", "lo_op_min", "ln_hi_lo_mean",
@@ -57,7 +59,8 @@ def test_query_matches_sql(spark, data_root, name):
 
 CORE = ["union_updates", "drop_late", "latest_revision", "resample_multi", "feed_errors", "audit_duplicates",
         "bar_store_audit", "cursor_recovery", "history_backfill", "audit_feed_diff",
-        "restate_bars", "bar_store_repair", "bar_store_compact", "stream_late_report"]
+        "restate_bars", "bar_store_repair", "bar_store_compact", "stream_late_report",
+        "service_upkeep", "bar_store_prepend", "daily_bars", "feed_outages", "return_correlations"]
 
 
 @pytest.mark.parametrize("name", CORE)

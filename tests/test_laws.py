@@ -2,10 +2,8 @@
 
 from pyspark.sql import functions as F
 
-from barforge.operators import updates
 from barforge.plans import backfill, candles, store_jobs
 from barforge.schemas import STORE_BAR_COLUMNS
-from barforge.sources import feed
 from barforge.sources.tables import read_feed_config, read_history
 from tests.sql_compare import compare
 
@@ -46,45 +44,6 @@ def test_append_twice_keeps_one_copy(spark, data_root, scratch):
     assert len(stored) > 0 and not keys.duplicated().any()
 
 
-def test_backfill_chunks_tile_the_span(spark, data_root):
-    from barforge.operators import cursors
-    from barforge.operators.universe import configured_series
-    from barforge.sources import feed
-
-    data = f"{data_root}/sf0.01"
-    chunks = backfill.backfill_chunks(spark, data).toPandas()
-    span = backfill.BACKFILL_CHUNK_CANDLES * 60_000
-    cfg = read_feed_config(spark, data)
-    resume = cursors.resume_points(cursors.default_cursors(store_jobs.stored_bars(spark, data), cfg), cfg)
-    minutes = (
-        feed.history_updates(read_history(spark, data)).join(configured_series(cfg), ["market", "symbol"], "left_semi")
-        .select("market", "symbol", "timestamp").distinct().join(resume, ["market", "symbol"])
-        .where(F.col("timestamp") * 1000 >= F.col("resume_ms")).groupBy("market", "symbol").count().toPandas()
-    )
-    assert len(chunks) > 0
-    for (market, symbol), g in chunks.groupby(["market", "symbol"]):
-        starts = sorted(g.chunk_start_ms)
-        assert all(b - a == span for a, b in zip(starts, starts[1:]))
-        assert (g.chunk_end_ms - g.chunk_start_ms == span - 1).all()
-        want = minutes[(minutes.market == market) & (minutes.symbol == symbol)]["count"].sum()
-        assert g.candles.sum() == want
-
-
-def test_backfill_chunks_write_their_candles(spark, data_root, scratch):
-    data = f"{data_root}/sf0.001"
-    for _ in range(2):
-        chunks = backfill.backfill_chunks(spark, data, 600, scratch).toPandas()
-    written = spark.read.parquet(f"{scratch}/candles").toPandas()
-    assert len(written) == chunks.candles.sum() > 0
-    key = ["market", "symbol", "chunk_start_ms"]
-    counted = written.groupby(key).size().to_dict()
-    assert counted == {tuple(r[:3]): r[4] for r in chunks.itertuples(index=False) if r[4]}
-    assert ((written.timestamp * 1000 - written.chunk_start_ms) // 60_000).between(0, 599).all()
-    latest = updates.latest_revision(feed.history_updates(read_history(spark, data))).toPandas()
-    merged = written.merge(latest, on=["market", "symbol", "timestamp"])
-    assert len(merged) == len(written) and (merged.cl_x.eq(merged.cl_y) | merged.cl_x.isna()).all()
-
-
 def test_settle_quarantines_exactly_the_rejects(spark, data_root, scratch):
     data = f"{data_root}/sf0.001"
     out = f"{scratch}/settled"

@@ -1,9 +1,10 @@
 """Landed text is read strictly, and repeated runs change nothing."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from barforge.functions.numbers import finite_double, integer_long
-from barforge.plans import backfill, store_jobs
+from barforge.plans import backfill, candles, store_jobs
 from barforge.schemas import MESSAGES, STORE_BAR_COLUMNS
 from barforge.sources import feed
 from barforge.sources.store import append_bars, read_store
@@ -11,11 +12,19 @@ from barforge.streaming.live import copy_stream
 
 
 def test_only_whole_json_values_count(spark):
-    # Made up for this test: one valid history row and five that are not JSON.
-    texts = ["[1, 2]", "['1', 2]", "[NaN]", "[1] x", "[1]]", "[1] [2]"]
-    df = spark.createDataFrame([(t,) for t in texts], "value string")
-    parsed = df.select("value", feed.strict_json(F.col("value"), "array<string>").alias("p"))
-    assert [r["value"] for r in parsed.where("p.end = 1 AND p.v IS NOT NULL").collect()] == ["[1, 2]"]
+    # Made up for this test: one valid history row and others that are not a JSON value.
+    texts = ["[1, 2]", "['1', 2]", "[NaN]", "[1] x", "[1]]", "[1] [2]", '[1],"z":[2]', '[1],"end":1,"z":[2]', "", None]
+    rows = spark.createDataFrame(
+        [(i, 0, "perp", "A", t) for i, t in enumerate(texts)], "seq long, pos long, market string, symbol string, value string")
+    assert [r.seq for r in feed.classify_history(rows).where("reason != 'unparsable'").collect()] == [0]
+
+
+def test_only_json_messages_are_candle_events(spark):
+    # Made up for this test: one valid message, one with single quotes and one with text behind it.
+    value = '{"data": {"e": "kline", "s": "A"}}'
+    rows = [(0, "perp", value), (1, "perp", value.replace('"', "'")), (2, "perp", value + " x")]
+    rows = spark.createDataFrame(rows, "seq long, market string, value string")
+    assert [r.seq for r in feed.filter_candle_events(rows).collect()] == [0]
 
 
 def test_numbers_end_where_the_text_ends(spark):
@@ -59,3 +68,8 @@ def test_routed_tables_hold_all_rows(spark, data_root, scratch):
         table = spark.read.parquet(f"{scratch}/routed/{r['table_id']}").where(F.col("market") == r["market"])
         assert table.count() == r["rows"]
     assert sum(r["rows"] for r in counts) == store_jobs.stored_bars(spark, data).count()
+
+
+def test_strict_mode_fails_on_the_first_reject(spark, data_root):
+    with pytest.raises(ValueError, match="rejected"):
+        candles.feed_errors(spark, f"{data_root}/sf0.001", strict=True)
