@@ -23,6 +23,9 @@ from barforge.llm.automaton import Automaton, compile_patterns
 from barforge.llm.batches import text_function
 from barforge.sources.tables import read_table
 
+DIGESTS = {32, 40, 56, 64, 96, 128}
+"""Hex digits of MD5, SHA-1 (and so of commits) and the SHA-2 digests."""
+
 
 def _either_case(words: str) -> str:
     return re.sub("[a-z]", lambda m: f"[{m[0].upper()}{m[0]}]", words)
@@ -43,12 +46,15 @@ class Rule:
     rest: str = ""
 
 
-#: A key up to its END line, however its lines are indented, quoted or numbered; without an
-#: END line, the runs of base64 after the header and one shorter last line.
+#: What may stand between the lines of a key that is indented, quoted, escaped or numbered.
+_BETWEEN = r"""(?:\\[nrt]|[\s"'+,>#*|\\]|\d{1,7}[:.)]?(?=\s))"""
+_RUN, _END = "[A-Za-z0-9+/]++={0,2}", "-{5}END [A-Z ]*PRIVATE KEY-{5}"
+#: The lines after a key's header: long runs of base64, one shorter last run and the END line, if
+#: there is one. Anything else ends the key, so prose between two mentions of such lines is none.
 _KEY_BODY = (
-    r"(?:(?:[^-]|-(?!-{4})){0,65536}+-{5}END [A-Z ]*PRIVATE KEY-{5}"
-    r"""|(?:(?:\\[nrt]|[\s"'+,>#*|\\])*+(?:(?:Proc-Type|DEK-Info): ?[^\s\\]+|[A-Za-z0-9+/]{16,}+={0,2}))*+"""
-    r"""(?:(?:\\[nr]|[\s"'+,>#*|])++[A-Za-z0-9+/]++={0,2}(?=[ \t"',]*(?:[\r\n\\]|\Z)))?)"""
+    rf"(?:(?:{_BETWEEN}*+(?:(?:Proc-Type|DEK-Info): ?[^\s\\]+|(?=[A-Za-z0-9+/]{{16}}){_RUN}))++"
+    rf"""(?:{_BETWEEN}*+(?:{_RUN}{_BETWEEN}*+)?{_END}|{_BETWEEN}++{_RUN}(?=[ \t"',]*(?:[\r\n\\]|\Z)))?"""
+    rf"|{_BETWEEN}*+{_END})?"
 )
 
 RULES = (
@@ -112,13 +118,36 @@ def find_secrets(text: str, rules: tuple[Rule, ...] = RULES) -> list[dict]:
     return [{"kind": rules[r].kind, "start": s, "end": e, "leftmost": first} for s, r, e, first in sorted(found)]
 
 
-def redact(text: str, secrets: list[dict]) -> str:
-    """The text with every secret replaced by its kind in angle brackets; overlaps merge."""
+def _to_redact(text: str, secret: dict, rules: tuple[Rule, ...]) -> tuple[int, int] | None:
+    """The part of a found secret that gives access; None if it looks like ordinary text.
+
+    Of an assignment that is the value, if it mixes letters and figures: ``token = next_token``
+    and ``password: required`` are no credentials. A bare run of hex digits as long as a common
+    digest is a commit or checksum.
+    """
+    start, end = secret["start"], secret["end"]
+    if secret["kind"] == "hex" and end - start in DIGESTS:
+        return None
+    if secret["kind"] == "assign":
+        rule = next(k for k, r in enumerate(rules) if r.kind == "assign")
+        start, end = _scanner(rules)[1][rule].match(text, start).span(rules[rule].group)
+        value = text[start:end]
+        if len(value) < 8 or not re.search("[0-9]", value) or not re.search("[A-Za-z]", value):
+            return None
+    return start, end
+
+
+def redact(text: str, secrets: list[dict], rules: tuple[Rule, ...] = RULES) -> str:
+    """The text with every credential replaced by its kind in angle brackets; overlaps merge.
+
+    What names a credential stays, and so does what only looks like one, see :func:`_to_redact`.
+    """
     parts, at = [], 0
-    for s in secrets:
-        if s["start"] >= at:
-            parts += [text[at:s["start"]], f"<{s['kind']}>"]
-        at = max(at, s["end"])
+    spans = [(span, s["kind"]) for s in secrets if (span := _to_redact(text, s, rules))]
+    for (start, end), kind in sorted(spans, key=lambda found: found[0][0]):
+        if start >= at:
+            parts += [text[at:start], f"<{kind}>"]
+        at = max(at, end)
     return "".join(parts) + text[at:]
 
 
@@ -136,7 +165,7 @@ def secrets_column(spark: SparkSession, rules: tuple[Rule, ...] = RULES):
 def redacted_column(spark: SparkSession, rules: tuple[Rule, ...] = RULES):
     """Column function: text to the text without its secrets (null: null)."""
     mask = text_function(
-        spark, lambda texts: {"text": [redact(t, find_secrets(t, rules)) for t in texts]},
+        spark, lambda texts: {"text": [redact(t, find_secrets(t, rules), rules) for t in texts]},
         "text string", {"text": pa.string()},
     )
     return lambda text: F.when(F.col(text).isNotNull(), mask(text)["text"])

@@ -15,11 +15,11 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barforge.llm.batches import pieces, prepare, text_function
-from barforge.llm.joins import sized
+from barforge.llm.joins import first_of_each, sized
 from barforge.session import work_dir
 from barforge.sources.tables import read_table, stage
 
@@ -47,6 +47,12 @@ def _letters() -> np.ndarray:
     return table
 
 
+@cache
+def _is_letter() -> np.ndarray:
+    """For every code point, whether it is a letter by itself; combining marks are not."""
+    return np.array([unicodedata.category(chr(c))[0] == "L" for c in range(0x110000)])
+
+
 def hashed_ngrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Buckets of all n-grams of the texts, the text each belongs to, and letters per text.
 
@@ -54,9 +60,9 @@ def hashed_ngrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     """
     lowered = [f" {t.lower()} " for t in texts]
     codes = np.frombuffer("".join(lowered).encode("utf-32-le", "surrogatepass"), np.uint32)
-    codes = _letters()[codes]
     owner = np.repeat(np.arange(len(texts), dtype=np.int32), [len(t) for t in lowered])
-    letters = np.bincount(owner[codes != SPACE], minlength=len(texts))
+    letters = np.bincount(owner[_is_letter()[codes]], minlength=len(texts))
+    codes = _letters()[codes]
     first = np.ones(len(codes), bool)
     first[1:] = (codes[1:] != SPACE) | (codes[:-1] != SPACE) | (owner[1:] != owner[:-1])
     codes, owner = codes[first], owner[first]
@@ -90,9 +96,7 @@ def fit(labelled: DataFrame, texts_per_language: int = 2000) -> LanguageModel:
     spark = labelled.sparkSession
     prepare(spark)
     rows = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = rows.select("doc_id", "lang").withColumn("_rank", F.row_number().over(order))
-    chosen = chosen.where(F.col("_rank") <= texts_per_language).select("doc_id").distinct()
+    chosen = first_of_each(rows.select("doc_id", "lang"), "lang", texts_per_language).select("doc_id").distinct()
     chosen = stage(spark, chosen, work_dir(spark, "language-sample"))
     sample = rows.join(sized(chosen), "doc_id", "left_semi").select("lang", "text")
 

@@ -193,7 +193,8 @@ def read_token_files(spark: SparkSession, files: TokenFiles) -> DataFrame:
     """
     rows = spark.read.parquet(files.index)
     totals = rows.groupBy("file").agg(F.sum("n_tokens").alias("total"))
-    earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    number = F.regexp_extract("file", r"part-(\d+)[^/]*$", 1).cast("long")  # names don't sort from 100,000 files on
+    earlier = Window.orderBy(number).rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.select("file", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("first"))
     return rows.join(totals, "file").select("doc_id", (F.col("first") + F.col("tokens_before")).alias("start"), "n_tokens", "ids_crc32")
 

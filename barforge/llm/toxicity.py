@@ -25,11 +25,11 @@ from heapq import nsmallest
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barforge.llm.batches import pieces, prepare, text_function
-from barforge.llm.joins import sized
+from barforge.llm.joins import first_of_each, sized
 from barforge.session import work_dir
 from barforge.sources.tables import read_table, stage
 
@@ -50,11 +50,14 @@ REMEMBERED = 200_000
 _WORD = re.compile(r"[^\W\d_]+")
 _DISGUISED = re.compile(
     r"(?<![\w@$!|+])(?:"
-    r"(?=(?:[\d@$!|+][ .\-_*])*[^\W\d_](?!\w))(?:[^\W_]|[@$!|+])(?:[ .\-_*](?:[^\W_]|[@$!|+])){2,}(?!\w)"  # set apart
+    r"(?:[^\W_]|[@$!|+])(?:[ .\-_*](?:[^\W_]|[@$!|+])){2,}(?!\w)"  # set apart
     r"|(?=[^\W\d]*[\d@$!|+])(?=[\w@$!|+]*[^\W\d_])[\w@$!|+]+"  # stand-ins
     r"|\w*?([^\W\d_])\1\1\w*)"  # stretched letters
 )
 _SET_APART = re.compile(r"(?:[^\W_]|[@$!|+])[ .\-_*]")
+_LETTER = re.compile(r"[^\W\d_]")
+#: Characters decoded together; a longer stretch is decoded in pieces, which bounds memory.
+DECODED_AT_ONCE = 2_000
 
 
 def _codes(text: str) -> np.ndarray:
@@ -135,6 +138,11 @@ class Restorer:
 
     def _meant(self, match: re.Match) -> str:
         found = match[0]
+        if not _LETTER.search(found):  # figures set apart are just figures
+            return found
+        if len(found) > DECODED_AT_ONCE:
+            parts = (found[at:at + DECODED_AT_ONCE] for at in range(0, len(found), DECODED_AT_ONCE))
+            return "".join(decode(self.model, part) for part in parts)
         if found not in self.known:
             if len(self.known) > REMEMBERED:
                 self.known.clear()
@@ -165,10 +173,9 @@ def fit(docs: DataFrame, labels: DataFrame, documents_per_class: int = 10_000) -
     class, chosen by a hash of the id, give the marks; their whole texts are read.
     """
     characters = character_model(docs)
-    order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-    chosen = chosen.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= documents_per_class)
-    chosen = stage(docs.sparkSession, chosen.drop("_rank"), work_dir(docs.sparkSession, "toxicity-sample"))
+    chosen = first_of_each(chosen, "toxic", documents_per_class)
+    chosen = stage(docs.sparkSession, chosen, work_dir(docs.sparkSession, "toxicity-sample"))
     sample = docs.select("doc_id", "text").join(sized(chosen), "doc_id").select("text", "toxic")
 
     def marks(batches):

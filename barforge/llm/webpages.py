@@ -9,10 +9,13 @@ more. Stretches that hold little beside the heaviest one are left out at both en
 around an article also between.
 
 Class names such as ``has-sidebar`` also stand on wrappers of the whole page, so an element
-that holds most of the page's text is never furniture by its attributes.
+is never furniture by its attributes if it holds most of the page's text and the place where
+the main text begins: the first article, ``<main>`` or top heading. Reader comments may be
+longer than their article, but they come after that place.
 
 Defined results: a null, empty or text-free page gives an empty text; an element that is
-never closed counts as ordinary markup; line breaks and table cells separate words.
+never closed counts as ordinary markup, and a tag that is never closed as text; line breaks and
+table cells separate words.
 """
 
 import re
@@ -42,6 +45,7 @@ MARKS = set(
     replies disqus newsletter subscribe signup popup modal overlay social share sharing related widget widgets
     toolbar masthead complementary contentinfo""".split()
 )
+COMMENTS = {"comment", "comments", "replies", "disqus"}
 BLOCKS = set(
     """address article blockquote body center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4
     h5 h6 header hr html li main nav ol p pre section summary table tbody thead tfoot tr ul aside""".split()
@@ -50,7 +54,7 @@ SPACES = {"br", "td", "th"}
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 
 _TAG = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>""", re.DOTALL
+    r"""<!--.*?(?:-->|\Z)|<[!?][^<>]*>|<(/?)([a-zA-Z][^\s/<>]*+)((?:[^'"<>]++|"[^"]*"|'[^']*')*+)>""", re.DOTALL
 )
 _RAW_END = {name: re.compile(rf"</{name}\s*>", re.IGNORECASE) for name in ("script", "style", "textarea", "title")}
 _MARKED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
@@ -59,7 +63,7 @@ _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden
 
 def _tokens(html: str) -> list[tuple]:
     """Text and tags in page order: ``("", text)``, ``("open", name, attributes)``, ``("close", name)``."""
-    out, at = [], 0
+    out, at, never_closed = [], 0, set()
     while match := _TAG.search(html, at):
         if match.start() > at:
             out.append(("", html[at:match.start()]))
@@ -70,8 +74,11 @@ def _tokens(html: str) -> list[tuple]:
         if match[1]:
             out.append(("close", name))
         elif name in _RAW_END:
-            end = _RAW_END[name].search(html, at)
-            at = end.end() if end else at
+            end = None if name in never_closed else _RAW_END[name].search(html, at)
+            if end:
+                at = end.end()
+            else:
+                never_closed.add(name)
         else:
             out.append(("open", name, match[3]))
     if at < len(html):
@@ -87,16 +94,20 @@ def _ends(tokens: list[tuple]) -> dict[int, int]:
             open_tags.setdefault(token[1], []).append(k)
         elif token[0] == "close" and open_tags.get(token[1]):
             ends[open_tags[token[1]].pop()] = k
-    return ends
+    return dict(sorted(ends.items()))
+
+
+def _words(attributes: str) -> set[str]:
+    return {w for m in _MARKED.finditer(attributes) for w in re.split("[^a-z]+", m[1].lower())}
 
 
 def _is_furniture(name: str, attributes: str, in_article: bool, most: bool) -> bool:
-    """``most``: the element holds most of the page's text."""
+    """``most``: the element holds most of the page's text and the beginning of the main text."""
     if name in SILENT or name in FURNITURE or name == "header" and not in_article:
         return True
     if most or name in ("html", "body", "article", "main"):
         return False
-    words = {w for m in _MARKED.finditer(attributes) for w in re.split("[^a-z]+", m[1].lower())}
+    words = _words(attributes)
     return name == "form" or bool(words & MARKS) or "header" in words and not in_article or bool(_HIDDEN.search(attributes))
 
 
@@ -112,6 +123,22 @@ def _text_before(tokens: list[tuple], ends: dict[int, int]) -> list[int]:
     return [*before, total]
 
 
+def _wrappers(tokens: list[tuple], ends: dict[int, int]) -> set[int]:
+    """The elements that hold most of the page's text and the place where the main text begins.
+
+    On a page without any landmark, that is an element with hardly any text before it. In an
+    element marked for comments, articles may be comments too and are no landmarks.
+    """
+    before = _text_before(tokens, ends)
+    first = {name: next((k for k in ends if tokens[k][1] == name), None) for name in ("article", "main", "h1")}
+
+    def begins(k: int) -> bool:
+        landmarks = [at for name, at in first.items() if at is not None and (name != "article" or not _words(tokens[k][2]) & COMMENTS)]
+        return any(k < at < ends[k] for at in landmarks) if landmarks else 20 * before[k] < before[-1]
+
+    return {k for k in ends if 2 * (before[ends[k]] - before[k]) > before[-1] and begins(k)}
+
+
 def lines_of(html: str) -> list[tuple[str, int, int]]:
     """Lines with their weights and the number of the article that holds them (0: none).
 
@@ -119,7 +146,7 @@ def lines_of(html: str) -> list[tuple[str, int, int]]:
     """
     tokens = _tokens(html)
     ends = _ends(tokens)
-    before = _text_before(tokens, ends)
+    wrappers = _wrappers(tokens, ends)
     lines: list[tuple[str, int, dict[str, int]]] = []
     parts: list[str] = []
     inside = {"article": (0, -1), "main": (0, -1)}
@@ -142,7 +169,7 @@ def lines_of(html: str) -> list[tuple[str, int, int]]:
             parts.append(text)
             weight += 0 if links else len(text.strip())
         elif kind == "open" and k in ends and _is_furniture(
-            value, tokens[k][2], any(k <= end for _, end in inside.values()), 2 * (before[ends[k]] - before[k]) > before[-1]
+            value, tokens[k][2], any(k <= end for _, end in inside.values()), k in wrappers
         ):
             close_line()
             add("", 0)
