@@ -22,7 +22,7 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     A given language is replaced only if the text is all but certain to be in another one.
     """
     find = language.language_column(spark, language.fit(docs.select("doc_id", "text", "lang")))
-    found = docs.where(F.col("text").rlike(r"[\p{L}\p{M}]")).withColumn("_found", find("text"))
+    found = docs.where(F.col("text").rlike(r"\p{L}")).withColumn("_found", find("text"))
     sure = F.col("_found.score") >= SURE
     lang = F.when(sure, F.col("_found.lang_pred")).otherwise(F.coalesce("lang", "_found.lang_pred"))
     return found.withColumn("lang", lang).select(docs.columns)
