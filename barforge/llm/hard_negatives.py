@@ -26,6 +26,7 @@ from pyspark.sql import Window as Over
 from pyspark.sql import functions as F
 
 from barforge.llm.batches import prepare, release_memory
+from barforge.llm.meetings import meetings, place
 from barforge.llm.multi_index import MultiIndex, Window, search
 from barforge.session import work_dir
 from barforge.sources.tables import read_table, stage
@@ -68,8 +69,7 @@ def build_index(rows: DataFrame) -> DataFrame:
         head = {name: pa.array([table[name][0].as_py()], pa.int32()) for name in ("width", "block")}
         return pa.table(head | {name: pa.array([values]) for name, values in zip(LISTS, lists)})
 
-    place = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
-    return rows.withColumn("block", place).groupBy("width", "block").applyInArrow(build, INDEX)
+    return rows.withColumn("block", place(blocks)).groupBy("width", "block").applyInArrow(build, INDEX)
 
 
 def _read_index(row: dict[str, pa.Scalar]) -> MultiIndex:
@@ -91,20 +91,12 @@ def visit(index: DataFrame, anchors: DataFrame, windows_of: Callable, count: int
     ``windows_of`` gives an anchor's windows per limit and the eligible rows of an index.
     Columns: ``anchor_id, limit, vec_id, score``, up to ``count`` rows a block and limit.
     """
-    crowds, blocks = anchors.count() // ANCHOR_ROWS + 1, index.agg(F.max("block")).first()[0] or 0
-    crowd = F.pmod(F.xxhash64("vec_id"), F.lit(crowds)).cast("int")
-    packed = anchors.withColumn("crowd", crowd).groupBy("width", "crowd").agg(
-        F.collect_list(F.struct("vec_id", "label", "vector", "limits")).alias("anchors")
-    )
-    packed = packed.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks))))
-    pairs = index.withColumn("crowd", F.explode(F.sequence(F.lit(0), F.lit(crowds - 1)))).join(packed, ["width", "crowd", "block"])
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(batch.num_rows):
                 row = {name: batch[name][at] for name in batch.schema.names}
                 block, out = _read_index(row), []
-                for anchor in row["anchors"]:
+                for anchor in row["queries"]:
                     vec_id, label = anchor["vec_id"].as_py(), anchor["label"].as_py()
                     query = anchor["vector"].values.to_numpy()
                     limits, windows, eligible = windows_of(block, vec_id, label, anchor["limits"].as_py())
@@ -114,7 +106,7 @@ def visit(index: DataFrame, anchors: DataFrame, windows_of: Callable, count: int
                 yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], ["anchor_id", "limit", "vec_id", "score"])
         release_memory()
 
-    found = pairs.select("anchors", *index.columns).mapInArrow(run, "anchor_id long, limit long, vec_id long, score long")
+    found = meetings(index, anchors, ANCHOR_ROWS).mapInArrow(run, "anchor_id long, limit long, vec_id long, score long")
     first = Over.partitionBy("anchor_id", "limit").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= count)
 

@@ -1,93 +1,115 @@
 """Nearest neighbours by inner product with a forest of hash prefixes.
 
 Vectors are cut into blocks of bounded size. In a block, each tree gives every vector a
-long string of bits (the sides of random planes it lies on) and keeps the strings sorted.
-A query finds its longest matching prefix in every tree; then all trees ascend together,
-one bit at a time, until the vectors below the shared prefixes make up a given share of the
-block. Those are scored exactly. The nearest of all blocks are merged.
+long string of bits (the sides of random planes it lies on) and keeps the strings sorted. The
+forest of a block is built once and stored. A query finds its longest matching prefix in every
+tree; then all trees ascend together, one bit at a time, and the vectors below the shared
+prefixes are scored exactly. The ascent ends when three times as many vectors as before have left
+the nearest ones as they were: soon among vectors with clusters, and only near the top, where
+all are scored, among vectors without any. The nearest of all blocks are merged.
 
 An extra coordinate gives all vectors of a block the same length, so that a small angle
 means a large inner product, whatever the lengths were.
 
-Queries are cut into blocks too, and each meets each block of vectors in one task. The
-share is high because it must also do for vectors without any clusters, where neighbours
-are hardly closer than others; measure recall before lowering it.
-
 Defined results: vectors that are null, empty, all zero, or hold a null or non-finite
 component take no part; ties go to the smaller id; a query is never its own neighbour;
 vectors of another length than the query's are no candidates.
 """
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import cache
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barforge.llm.batches import prepare
-from barforge.sources.tables import read_table
+from barforge.llm.batches import prepare, release_memory
+from barforge.llm.meetings import meetings, place
+from barforge.session import work_dir
+from barforge.sources.tables import read_table, stage
 
-TREES = 128
+TREES = 32
 BITS = 24
-SHARE = 0.65
 BLOCK_ROWS = 8192
-QUERY_ROWS = 4096
+PATIENCE = 3
+"""How many times as many vectors must leave the nearest ones unchanged to end an ascent."""
+
+FOREST = "width int, block int, ids array<long>, vectors array<double>, orders array<int>, strings array<int>"
+
+
+@cache
+def _planes(width: int) -> np.ndarray:
+    """Random planes through vectors with one extra coordinate, the same in every process."""
+    return np.random.default_rng(17).standard_normal((TREES, width + 1, BITS))
+
 
+def _strings(vectors: np.ndarray, extra: np.ndarray) -> np.ndarray:
+    """The bits of every vector in every tree, as numbers."""
+    longer, powers = np.column_stack([vectors, extra]), 1 << np.arange(BITS)[::-1]
+    return np.stack([(longer @ planes > 0) @ powers for planes in _planes(vectors.shape[1])]).astype(np.int32)
 
+
+@dataclass
 class Forest:
-    """Sorted hash strings of one block of vectors."""
+    """The vectors of one block and, per tree, their order by string and the sorted strings."""
+
+    ids: np.ndarray
+    vectors: np.ndarray
+    orders: np.ndarray
+    strings: np.ndarray
 
-    def __init__(self, vectors: np.ndarray, trees: int = TREES, seed: int = 17):
+    @classmethod
+    def build(cls, ids: np.ndarray, vectors: np.ndarray) -> "Forest":
         lengths = (vectors**2).sum(axis=1)
-        extra = np.sqrt(np.maximum(lengths.max() - lengths, 0))
-        self.count, width = vectors.shape
-        self.planes = np.random.default_rng(seed).standard_normal((trees, width + 1, BITS))
-        self.powers = 1 << np.arange(BITS)[::-1]
-        self.order = np.empty((trees, self.count), np.int32)
-        self.strings = np.empty((trees, self.count), np.int64)
-        longer = np.column_stack([vectors, extra])
-        for tree, planes in enumerate(self.planes):
-            strings = (longer @ planes > 0) @ self.powers
-            self.order[tree] = np.argsort(strings, kind="stable")
-            self.strings[tree] = strings[self.order[tree]]
-
-    def candidates(self, queries: np.ndarray, least: int) -> list[np.ndarray]:
-        """For each query, the positions of at least ``least`` vectors (or all there are)."""
-        longer = np.column_stack([queries, np.zeros(len(queries))])
-        own = np.stack([(longer @ planes > 0) @ self.powers for planes in self.planes])
-        found: list = [None] * len(queries)
-        waiting = np.arange(len(queries))
+        strings = _strings(vectors, np.sqrt(np.maximum(lengths.max() - lengths, 0)))
+        orders = np.argsort(strings, axis=1, kind="stable").astype(np.int32)
+        return cls(ids, vectors, orders, np.take_along_axis(strings, orders, axis=1))
+
+    def search(self, query_ids: np.ndarray, queries: np.ndarray, count: int) -> Iterator[tuple]:
+        """Yields ``query_id, ids, scores`` of the nearest found, and how many vectors were scored."""
+        own = _strings(queries, np.zeros(len(queries)))
+        seen = np.zeros((len(queries), len(self.ids)), bool)
+        best = [np.zeros(0, np.int64)] * len(queries)
+        last_change = np.zeros(len(queries), int)
+        waiting = list(range(len(queries)))
         for free in range(BITS + 1):
             low = own[:, waiting] >> free << free
             starts = np.stack([np.searchsorted(s, x) for s, x in zip(self.strings, low)])
             ends = np.stack([np.searchsorted(s, x) for s, x in zip(self.strings, low + (1 << free))])
-            late = []
-            for k in np.flatnonzero((ends - starts).sum(axis=0) >= least):
-                seen = np.zeros(self.count, bool)
-                for order, start, end in zip(self.order, starts[:, k], ends[:, k]):
-                    seen[order[start:end]] = True
-                if seen.sum() >= least:
-                    found[waiting[k]] = np.flatnonzero(seen)
-                    late.append(k)
-            waiting = np.delete(waiting, late)
-            if not len(waiting):
-                break
-        return found
-
-
-def nearest(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, count: int, share: float):
-    """Yields ``query_id, ids, scores`` of the nearest candidates of each query in a block."""
-    forest = Forest(vectors)
-    least = min(len(ids), max(count + 1, int(np.ceil(share * len(ids)))))
-    for query_id, query, near in zip(query_ids, queries, forest.candidates(queries, least)):
-        near = near[ids[near] != query_id]
-        rough = vectors[near] @ query
-        if len(near) > count:
-            limit = np.partition(rough, len(near) - count)[len(near) - count]
-            near = near[rough >= limit - 1e-9 * max(1.0, abs(limit))]
+            left = []
+            for at, k in enumerate(waiting):
+                if free < BITS and (ends[:, at] - starts[:, at]).sum() <= count:
+                    left.append(k)
+                    continue
+                below = seen[k].copy()
+                for order, start, end in zip(self.orders, starts[:, at], ends[:, at]):
+                    below[order[start:end]] = True
+                fresh = np.flatnonzero(below & ~seen[k])
+                seen[k] = below
+                now = self._nearest(np.concatenate([best[k], fresh]), query_ids[k], queries[k], count)
+                scored = int(below.sum())
+                if len(now) < count or not np.array_equal(now, best[k]):
+                    best[k], last_change[k] = now, scored
+                if scored >= PATIENCE * last_change[k] or free == BITS:
+                    yield query_ids[k], self.ids[now], (self.vectors[now] * queries[k]).sum(axis=1), scored
+                else:
+                    left.append(k)
+            waiting = left
+            if not waiting:
+                return
+
+    def _nearest(self, rows: np.ndarray, query_id: int, query: np.ndarray, count: int) -> np.ndarray:
+        """The ``count`` rows with the largest product, nearest first, ties to the smaller id."""
+        rows = rows[self.ids[rows] != query_id]
+        rough = self.vectors[rows] @ query
+        if len(rows) > count:
+            limit = np.partition(rough, len(rows) - count)[len(rows) - count]
+            rows = rows[rough >= limit - 1e-9 * max(1.0, abs(limit))]
         # Summed row by row, so that equal vectors get equal scores.
-        scores = (vectors[near] * query).sum(axis=1)
-        first = np.lexsort((ids[near], -scores))[:count]
-        yield query_id, ids[near][first], scores[first]
+        scores = (self.vectors[rows] * query).sum(axis=1)
+        return rows[np.lexsort((self.ids[rows], -scores))[:count]]
 
 
 def usable(vector: str) -> Column:
@@ -96,35 +118,49 @@ def usable(vector: str) -> Column:
     return F.coalesce(F.forall(vector, finite) & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 20, share: float = SHARE) -> DataFrame:
+def build_forests(vectors: DataFrame) -> DataFrame:
+    """One forest per block of ``vec_id, embedding, width`` rows, as lists."""
+    blocks = vectors.count() // BLOCK_ROWS + 1
+
+    def build(table: pa.Table) -> pa.Table:
+        matrix = table["embedding"].combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1)
+        forest = Forest.build(table["vec_id"].to_numpy(), matrix)
+        head = {name: pa.array([table[name][0].as_py()], pa.int32()) for name in ("width", "block")}
+        lists = {"ids": forest.ids, "vectors": matrix, "orders": forest.orders, "strings": forest.strings}
+        return pa.table(head | {name: pa.array([values.ravel()]) for name, values in lists.items()})
+
+    return vectors.withColumn("block", place(blocks)).groupBy("width", "block").applyInArrow(build, FOREST)
+
+
+def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 20) -> DataFrame:
     """The ``count`` nearest ``vectors`` of each of the ``queries`` (both ``vec_id, embedding``).
 
     Columns: ``query_id, rank`` (from 1), ``vec_id, score``.
     """
-    prepare(vectors.sparkSession)
+    spark = vectors.sparkSession
+    prepare(spark)
+    folder = work_dir(spark, "neighbours")
     vectors, queries = (
-        t.where(usable("embedding")).select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"), F.size("embedding").alias("width"))
+        t.where(F.col("vec_id").isNotNull() & usable("embedding"))
+        .select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"), F.size("embedding").alias("width"))
         for t in (vectors, queries)
     )
-    blocks, crowds = vectors.count() // BLOCK_ROWS + 1, queries.count() // QUERY_ROWS + 1
-    place = lambda parts: F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
-    every = lambda parts: F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
-    key = ["block", "crowd", "width"]
-    rows = vectors.withColumn("block", place(blocks)).withColumn("crowd", every(crowds))
-    asked = queries.withColumn("crowd", place(crowds)).withColumn("block", every(blocks))
-
-    def search(rows: pa.Table, asked: pa.Table) -> pa.Table:
-        out = []
-        if rows.num_rows and asked.num_rows:
-            matrix = lambda t: t["embedding"].combine_chunks().flatten().to_numpy().reshape(t.num_rows, -1)
-            number = lambda t: t["vec_id"].to_numpy()
-            for query_id, ids, scores in nearest(number(rows), matrix(rows), number(asked), matrix(asked), count, share):
-                out.append((np.full(len(ids), query_id), ids, scores))
-        columns = [np.concatenate(c) for c in zip(*out)] or [np.zeros(0)] * 3
-        types = (pa.int64(), pa.int64(), pa.float64())
-        return pa.table([pa.array(c, t) for c, t in zip(columns, types)], ["query_id", "vec_id", "score"])
-
-    found = rows.groupBy(*key).cogroup(asked.groupBy(*key)).applyInArrow(search, "query_id long, vec_id long, score double")
+    forests = stage(spark, build_forests(vectors), f"{folder}/forests")
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(batch.num_rows):
+                ids, flat, orders, strings = (batch[n][at].values.to_numpy() for n in ("ids", "vectors", "orders", "strings"))
+                forest = Forest(ids, flat.reshape(len(ids), -1), orders.reshape(TREES, -1), strings.reshape(TREES, -1))
+                asked = batch["queries"][at].values
+                matrix = asked.field("embedding").flatten().to_numpy().reshape(len(asked), -1)
+                found = [(np.full(len(i), q), i, s) for q, i, s, _ in forest.search(asked.field("vec_id").to_numpy(), matrix, count)]
+                columns = [np.concatenate(c) for c in zip(*found)] or [np.zeros(0)] * 3
+                types = (pa.int64(), pa.int64(), pa.float64())
+                yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], ["query_id", "vec_id", "score"])
+        release_memory()
+
+    found = meetings(forests, queries).mapInArrow(search, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
 
