@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from barforge.operators import bars, cursors, updates
 from barforge.operators.universe import configured_intervals, select_symbols
-from barforge.schemas import CANDLE_MEASURES, MULTI_BAR_COLUMNS, SERIES, STORE_BAR_COLUMNS
+from barforge.schemas import CANDLE_MEASURES, SERIES, STORE_BAR_COLUMNS
 from barforge.session import work_dir
 from barforge.sources import feed
 from barforge.sources.store import append_bars as _append, append_candles, append_new, read_candles, read_store
@@ -115,11 +115,10 @@ def incremental_resume(spark: SparkSession, data_dir: str, store_dir: str | None
     """
     store_dir = store_dir or work_dir(spark, "incremental-resume")
     stored = stored_bars(spark, data_dir).unionByName(read_store(spark, store_dir))
-    out = resume_bars(
-        spark, read_history(spark, data_dir), stored, read_feed_config(spark, data_dir)
-    ).select(*MULTI_BAR_COLUMNS).checkpoint(eager=True)
-    _append(spark, _store_order(out), store_dir)
-    return _store_order(out)
+    out = _store_order(resume_bars(spark, read_history(spark, data_dir), stored, read_feed_config(spark, data_dir)))
+    out = stage(spark, out, work_dir(spark, "resumed-bars"))
+    _append(spark, out, store_dir, staged=True)
+    return out
 
 
 def backfill_handover(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,7 +148,7 @@ def scheduled_run(
     seen = stage(spark, seen.where(F.col("timestamp") * 1000 >= F.col("resume_ms")).drop("resume_ms"), f"{folder}/log")
     due = stage(spark, _store_order(cursors.after_cursor(configured_bars(seen, feed_config), cur)), f"{folder}/bars")
     append_new(spark, due.select(*bar_key, F.lit(run_at).cast("long").alias("run_at")), f"{store_dir}/_runs", bar_key)
-    _append(spark, due, store_dir)
+    _append(spark, due, store_dir, staged=True)
 
 
 def scheduled_runs(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

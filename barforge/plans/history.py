@@ -76,7 +76,7 @@ def bar_store_prepend(spark: SparkSession, data_dir: str, store_dir: str | None
     oldest = stored.groupBy(*key).agg(F.min("timestamp").alias("oldest"))
     older = built.join(oldest, key, "left").where("timestamp > 0 AND (oldest IS NULL OR timestamp < oldest)")
     older = stage(spark, older.select(*STORE_BAR_COLUMNS), f"{folder}/bars")
-    append_bars(spark, older, store_dir)
+    append_bars(spark, older, store_dir, staged=True)
     return older
 
 

@@ -70,7 +70,7 @@ def service_upkeep(spark: SparkSession, data_dir: str, store_dir: str | None = N
     log = _dated_log(spark, data_dir)
     append_bars(spark, configured_bars(log, cfg).select(*STORE_BAR_COLUMNS), store_dir)
     restated = stage(spark, restated_bars(log, cfg), work_dir(spark, "restated-bars"))
-    append_bars(spark, restated.drop("changed_minutes"), store_dir, replace=True)
+    append_bars(spark, restated.drop("changed_minutes"), store_dir, replace=True, staged=True)
     changed = F.coalesce("changed_minutes", F.lit(0)).cast("long").alias("changed_minutes")
     held = read_store(spark, store_dir).join(restated.select(*BAR_KEY, "changed_minutes"), BAR_KEY, "left")
     return held.select(*STORE_BAR_COLUMNS, changed)
@@ -98,7 +98,7 @@ def bar_store_repair(spark: SparkSession, data_dir: str, store_dir: str | None =
     rebuilt = bars.resample_multi(updates.latest_revision(log, prefer_final=True), newest=bars.newest_minutes(log))
     stored = stored_bars(spark, data_dir).unionByName(read_store(spark, store_dir))
     found = stage(spark, missing_bars(rebuilt, stored), f"{folder}/bars")
-    append_bars(spark, found, store_dir)
+    append_bars(spark, found, store_dir, staged=True)
     return found
 
 

@@ -25,8 +25,12 @@ def land_in_order(messages: DataFrame, folder: str, rows_per_file: int = ROWS_PE
     count = messages.count()
     if not count:
         return 0
+    messages = messages.select(*schemas.MESSAGES.fieldNames())
+    if count <= rows_per_file:
+        messages.repartition(1).sortWithinPartitions("seq").write.mode("append").parquet(folder)
+        return 1
     slices, staged = -(-count // rows_per_file), work_dir(spark, "landing-order")
-    ordered = messages.select(*schemas.MESSAGES.fieldNames()).repartitionByRange(slices, "seq").sortWithinPartitions("seq")
+    ordered = messages.repartitionByRange(slices, "seq").sortWithinPartitions("seq")
     ordered.withColumn("slice", F.spark_partition_id()).write.partitionBy("slice").parquet(staged)
     held = [r["slice"] for r in spark.read.parquet(staged).select("slice").distinct().collect()]
     for number in sorted(held):

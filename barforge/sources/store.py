@@ -124,12 +124,13 @@ def _restated(bars: DataFrame, table: DataFrame) -> DataFrame:
 
 
 def append_bars(
-    spark: SparkSession, bars: DataFrame, store_dir: str, stem: str = DEFAULT_STEM, replace: bool = False
+    spark: SparkSession, bars: DataFrame, store_dir: str, stem: str = DEFAULT_STEM, replace: bool = False,
+    staged: bool = False,
 ) -> list[str]:
     """Append bars (``MULTI_BAR_COLUMNS`` or ``STORE_BAR_COLUMNS``) to their tables.
 
-    The batch is checkpointed once, then each target table gets exactly one
-    write: the rows whose ``(market, symbol, timestamp)`` it does not hold yet,
+    The batch is checkpointed once, unless it is ``staged`` as a table already; then each
+    target table gets exactly one write: the rows whose ``(market, symbol, timestamp)`` it does not hold yet,
     partitioned by UTC date. With ``replace``, a bar that is stored already with other
     values is restated. Returns the table names written. A per-series,
     per-interval record of the newest appended bar is added to ``_cursors``.
@@ -137,7 +138,8 @@ def append_bars(
     batch = bars.select(
         *STORE_BAR_COLUMNS, table_id(stem, F.col("market"), F.col("interval")).alias("table_id"),
         utc_date(F.col("timestamp")).alias("date"),
-    ).checkpoint(eager=True)
+    )
+    batch = batch if staged else batch.checkpoint(eager=True)
     targets = batch.select("table_id", "interval").distinct().collect()
     written = []
     for t in sorted(targets, key=lambda r: r["table_id"]):

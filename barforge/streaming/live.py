@@ -20,7 +20,7 @@ from barforge.operators.updates import latest_revision
 from barforge.session import ship_package
 from barforge.schemas import CANDLE_MEASURES, SERIES, STORE_BAR_COLUMNS, UPDATE_COLUMNS
 from barforge.sources import feed
-from barforge.sources.store import append_bars, append_new, read_optional
+from barforge.sources.store import append_bars, append_batch, read_optional
 from barforge.streaming.state import OUTPUT_SCHEMA, STATE_SCHEMA, make_series_state_fn
 
 MESSAGE_FILES = "candle_messages*.parquet"
@@ -131,23 +131,21 @@ def run_live_bars(
         bars = bars_from_buckets(closed, [F.max("closed_by_seq").alias("closed_by_seq")])
         bars = bars.where(complete_mask()).persist()
         append_bars(spark, bars.select(*STORE_BAR_COLUMNS), store_dir)
-        append_new(spark, bars.select(*SERIES, "interval", "timestamp", "closed_by_seq"),
-                   f"{store_dir}/_emitted", [*SERIES, "interval", "timestamp"])
+        append_batch(spark, bars.select(*SERIES, "interval", "timestamp", "closed_by_seq"),
+                     f"{store_dir}/_emitted", [*SERIES, "interval", "timestamp"], batch_id)
         if log_updates:
             kept = batch.where(F.col("kind") == "kept").select(
                 F.lit("live").alias("source"), *SERIES, "seq", "pos", "timestamp", *CANDLE_MEASURES)
-            append_new(spark, kept, f"{store_dir}/_kept", ["seq", "pos"])
+            append_batch(spark, kept, f"{store_dir}/_kept", ["seq", "pos"], batch_id)
         if report_held:
             held = batch.where(F.col("kind") == "held").select(
-                *SERIES, F.lit(batch_id).cast("long").alias("batch_id"),
-                F.col("seq").alias("held_candles"), F.col("timestamp").alias("oldest_held"),
+                *SERIES, F.col("seq").alias("held_candles"), F.col("timestamp").alias("oldest_held"),
                 F.col("bucket").alias("open_from"))
-            append_new(spark, held, f"{store_dir}/_held", [*SERIES, "batch_id"])
+            append_batch(spark, held, f"{store_dir}/_held", SERIES, batch_id)
         if report_late:
             late = batch.where(F.col("kind") == "late").select(
-                *SERIES, F.lit(batch_id).cast("long").alias("batch_id"),
-                F.col("seq").alias("dropped"), F.col("timestamp").alias("max_lag"))
-            append_new(spark, late, f"{store_dir}/_late", [*SERIES, "batch_id"])
+                *SERIES, F.col("seq").alias("dropped"), F.col("timestamp").alias("max_lag"))
+            append_batch(spark, late, f"{store_dir}/_late", SERIES, batch_id)
         bars.unpersist()
         batch.unpersist()
 
@@ -159,7 +157,7 @@ def run_live_bars(
 
 def read_emitted(spark: SparkSession, store_dir: str) -> DataFrame:
     schema = "market string, symbol string, interval string, timestamp long, closed_by_seq long"
-    return read_optional(spark, f"{store_dir}/_emitted", schema)
+    return read_optional(spark, f"{store_dir}/_emitted", schema).drop("batch_id")
 
 
 def read_kept(spark: SparkSession, store_dir: str) -> DataFrame:

@@ -124,7 +124,7 @@ class BarService:
         if self.cursors is not None:
             closed = cursors.after_cursor(closed, self.cursors)
         closed = stage(spark, closed.select(*STORE_BAR_COLUMNS).where("timestamp > 0"), f"{folder}/bars")
-        append_bars(spark, closed, self.store_dir)
+        append_bars(spark, closed, self.store_dir, staged=True)
         if self.pings_dir:
             self._ping(closed, log, batch_id)
         if not last:

@@ -35,7 +35,7 @@ JOBS = {
     "stream_upsert": live.stream_upsert, "stream_emit_closed": live.stream_emit_closed,
     "stream_late_report": live.stream_late_report, "restate_bars": upkeep.restate_bars,
     "bar_store_repair": upkeep.bar_store_repair, "bar_store_compact": upkeep.bar_store_compact,
-    "live_takeover": service.live_takeover, "upload_watchdog": service.upload_watchdog,
+    "stream_restart": live.stream_restart, "live_takeover": service.live_takeover, "upload_watchdog": service.upload_watchdog,
     "stream_silence": service.stream_silence, "service_upkeep": upkeep.service_upkeep,
     "bar_store_prepend": history.bar_store_prepend, "daily_bars": history.daily_bars,
     "feed_outages": history.feed_outages, "return_correlations": history.return_correlations,
