@@ -10,9 +10,11 @@ that stays inside its band and may cost up to ``EDIT_SHARE`` of the passage's le
 Long passages are searched for in parts, so a long quotation from one is a match too. Parts
 that follow each other in the document are one match.
 
-Case and white space don't matter: every run of white space counts as one blank. Short
-passages may have fewer edits; those shorter than a q-gram are not searched for. The
-passages travel to the tasks in blocks of bounded size, one pass over the documents each.
+Case and white space don't matter: every run of white space counts as one blank, and a ruled
+line as a short one, which keeps a character repeated thousands of times from matching itself
+at every place. Short passages may have fewer edits; those shorter than a q-gram are not
+searched for. The passages travel to the tasks in blocks of bounded size, one pass over the
+documents each; what a block finds is written before the next one is indexed.
 
 Defined results: null or empty texts and passages match nothing; a passage found at several
 places of a document gives a row for each; equal passages are found each on their own.
@@ -36,6 +38,7 @@ GRAM = 12
 SPREAD_SHARE = 0.07
 EDIT_SHARE = 0.18
 PART_CHARS = 320
+LONGEST_RUN = 8
 BLOCK_CHARS = 8_000_000
 PIECE_CHARS = 1_000_000
 FILTER_BITS = 24
@@ -52,11 +55,12 @@ def codes_of(text: str) -> np.ndarray:
 
 
 def squeezed(text: str) -> tuple[np.ndarray, np.ndarray | None]:
-    """Codes with one blank for each run of white space, and their places in the text
-    (None: nothing was left out)."""
+    """Codes with one blank for each run of white space and at most ``LONGEST_RUN`` of any other
+    character in a row, and their places in the text (None: nothing was left out)."""
     codes = codes_of(text)
-    blank = codes == 32
-    repeated = blank[1:] & blank[:-1]
+    same = codes[1:] == codes[:-1]
+    repeated = same & (codes[1:] == 32)
+    repeated[LONGEST_RUN - 1:] |= np.logical_and.reduce([same[k:len(same) - LONGEST_RUN + 1 + k] for k in range(LONGEST_RUN)])
     if not repeated.any():
         return codes, None
     places = np.flatnonzero(np.append(True, ~repeated))
@@ -236,11 +240,12 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     prepare(spark)
     chars = benchmark.agg(F.sum(F.char_length("text"))).first()[0] or 0
     blocks = chars // BLOCK_CHARS + 1
-    found = spark.createDataFrame([], MATCHES)
+    folder = work_dir(spark, "benchmark-matches")
     for block in range(blocks):
         own = benchmark.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).select("item_id", "text")
-        found = found.unionByName(_search(docs, Passages.index([tuple(r) for r in own.sort("item_id").collect()])))
-    return found
+        passages = Passages.index([tuple(r) for r in own.sort("item_id").collect()])
+        _search(docs, passages).write.mode("append").parquet(folder)
+    return spark.read.schema(MATCHES).parquet(folder)
 
 
 def _search(docs: DataFrame, passages: Passages) -> DataFrame:

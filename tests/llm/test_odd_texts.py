@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from barforge.llm import language, records, toxicity, webpages
+from barforge.llm import decontamination, language, records, toxicity, webpages
 from barforge.llm.joins import first_of_each
 
 PARAGRAPH = "<p>The river rose again last night, and the old bridge was closed until the morning.</p>"
@@ -60,3 +60,18 @@ def test_samples_equal_one_ranking(spark):
     got = {tuple(r) for r in first_of_each(rows, "k", 50, parts=7).collect()}
     ranked = rows.withColumn("h", F.xxhash64("doc_id")).orderBy("h", "doc_id").collect()
     assert got == {(r.doc_id, r.k) for k in "ab" for r in [r for r in ranked if r.k == k][:50]}
+
+
+def test_long_rules_in_passages_and_texts_take_linear_time():
+    line = "which of these rivers is the longest one in the country"
+    passages = decontamination.Passages.index([(1, "-" * 280), (2, f"{line}{'-' * 50} the answer is below")])
+    text = "-" * 500_000 + f"\n{line}{'-' * 70} the answer is below\n" + "=" * 500_000
+    began = time.perf_counter()
+    found = decontamination.find_passages(passages, passages.filter(), [text])
+    assert time.perf_counter() - began < 20 and [m[1] for m in found] == [2]
+    assert text[found[0][2]:found[0][3]].strip("-= \n").startswith(line)
+
+
+@pytest.mark.parametrize("text, kept", [("a" * 20, 8), ("a  b", 3), ("", 0), ("abc", 3), ("--------x", 9), ("---------x", 9)])
+def test_runs_are_shortened(text, kept):
+    assert len(decontamination.squeezed(text)[0]) == kept
