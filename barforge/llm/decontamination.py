@@ -58,12 +58,13 @@ def squeezed(text: str) -> tuple[np.ndarray, np.ndarray | None]:
     """Codes with one blank for each run of white space and at most ``LONGEST_RUN`` of any other
     character in a row, and their places in the text (None: nothing was left out)."""
     codes = codes_of(text)
-    same = codes[1:] == codes[:-1]
-    repeated = same & (codes[1:] == 32)
-    repeated[LONGEST_RUN - 1:] |= np.logical_and.reduce([same[k:len(same) - LONGEST_RUN + 1 + k] for k in range(LONGEST_RUN)])
+    at = np.arange(len(codes))
+    begins = np.append(True, codes[1:] != codes[:-1])[:len(codes)]
+    run = at - np.maximum.accumulate(np.where(begins, at, 0))
+    repeated = (run >= LONGEST_RUN) | (run > 0) & (codes == 32)
     if not repeated.any():
         return codes, None
-    places = np.flatnonzero(np.append(True, ~repeated))
+    places = np.flatnonzero(~repeated)
     return codes[places], places
 
 

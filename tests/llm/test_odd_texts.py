@@ -72,6 +72,6 @@ def test_long_rules_in_passages_and_texts_take_linear_time():
     assert text[found[0][2]:found[0][3]].strip("-= \n").startswith(line)
 
 
-@pytest.mark.parametrize("text, kept", [("a" * 20, 8), ("a  b", 3), ("", 0), ("abc", 3), ("--------x", 9), ("---------x", 9)])
+@pytest.mark.parametrize("text, kept", [("a" * 20, 8), ("a  b", 3), ("", 0), ("abc", 3), ("--------x", 9), ("---------x", 9), *[("ab" * n, 2 * n) for n in range(1, 9)]])
 def test_runs_are_shortened(text, kept):
     assert len(decontamination.squeezed(text)[0]) == kept
