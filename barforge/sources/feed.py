@@ -68,6 +68,22 @@ def one_json_value(text: Column) -> Column:
     return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit(",1]"))) == 2, F.lit(False))
 
 
+_NEXT_NUMBER = (
+    r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=[ \t\r\n]*+[,\]}])"
+)
+"""The next number of a JSON text, and all before it; strings are passed over whole."""
+
+
+def quote_numbers(text: Column) -> Column:
+    """The JSON ``text`` with every number as a string.
+
+    The parser turns a number into a double first, so that 1.50 would read 1.5. Text that isn't
+    valid JSON doesn't become valid by this.
+    """
+    return F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')
+
+
 def _any_null(cols: list[Column]) -> Column:
     return reduce(lambda a, b: a | b, [c.isNull() for c in cols])
 
@@ -90,23 +106,28 @@ def _bad_number() -> Column:
     return _any_null([F.col("t"), *[F.col(f"n_{m}") for m in CANDLE_MEASURES]])
 
 
-def _parsed(landed: DataFrame, schema: str, *keep: str) -> DataFrame:
-    """The columns ``keep`` and ``v``, the parsed value, NULL if the text is not one JSON value."""
-    whole = F.struct(strict_json(F.col("value"), schema).alias("p"), one_json_value(F.col("value")).alias("single"))
+def _parsed(landed: DataFrame, schema: str, *keep: str, as_written: bool = False) -> DataFrame:
+    """The columns ``keep`` and ``v``, the parsed value, NULL if the text is not one JSON value.
+
+    With ``as_written``, numbers read as text keep their digits.
+    """
+    text = quote_numbers(F.col("value")) if as_written else F.col("value")
+    whole = F.struct(strict_json(text, schema).alias("p"), one_json_value(F.col("value")).alias("single"))
     parsed = landed.select(*keep, evaluate_once(whole))
     return parsed.select(*keep, F.when(F.col("single") & (F.col("p.end") == 1), F.col("p.v")).alias("v"))
 
 
-def classify_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def classify_messages(messages: DataFrame, keep: tuple[str, ...] = (), as_written: bool = False) -> DataFrame:
     """Parse each live message once.
 
     Returns ``seq, market, event, symbol``, the open time ``t_text`` and the nine
     measures as text, their typed values ``t`` and ``n_<measure>``, ``is_candle``
     (event is exactly ``kline``), ``complete`` (the message says that its minute is
     over) and ``reason`` (NULL when the row is a valid update or an ignored event).
-    ``keep`` names landed columns to carry along.
+    ``keep`` names landed columns to carry along. ``as_written`` keeps the digits of JSON
+    numbers in the text columns, which typed values don't need.
     """
-    parsed = _parsed(messages, LIVE_JSON, "seq", "market", *keep)
+    parsed = _parsed(messages, LIVE_JSON, "seq", "market", *keep, as_written=as_written)
     parsed = parsed.select("seq", "market", *keep, F.col("v.data").alias("data"))
     k = F.col("data.k")
     flat = parsed.select(
@@ -136,10 +157,11 @@ def classify_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFr
     )
 
 
-def classify_history(history: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def classify_history(history: DataFrame, keep: tuple[str, ...] = (), as_written: bool = False) -> DataFrame:
     """Parse each history row once; same output shape as :func:`classify_messages`,
     plus ``pos``. ``is_candle`` is true when the value is a JSON array."""
-    parsed = _parsed(history, "array<string>", "seq", "pos", "market", "symbol", *keep).withColumnRenamed("v", "a")
+    landed = ("seq", "pos", "market", "symbol", *keep)
+    parsed = _parsed(history, "array<string>", *landed, as_written=as_written).withColumnRenamed("v", "a")
 
     def at(i: int) -> Column:
         return F.try_element_at(F.col("a"), F.lit(i + 1))
@@ -160,14 +182,14 @@ def classify_history(history: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
 
 
 def decode_updates(messages: DataFrame) -> DataFrame:
-    """Every live ``kline`` message with its symbol and candle fields as text."""
-    c = classify_messages(messages).where("is_candle")
+    """Every live ``kline`` message with its symbol and candle fields as text, as written."""
+    c = classify_messages(messages, as_written=True).where("is_candle")
     return c.select("seq", "market", "symbol", "t", *CANDLE_MEASURES)
 
 
 def decode_history(history: DataFrame) -> DataFrame:
-    """Every history row that is a JSON array, with its positions named, as text."""
-    c = classify_history(history).where("is_candle")
+    """Every history row that is a JSON array, with its positions named, as text, as written."""
+    c = classify_history(history, as_written=True).where("is_candle")
     return c.select("seq", "pos", "market", "symbol", "t", *CANDLE_MEASURES)
 
 

@@ -89,3 +89,24 @@ def test_strict_mode_fails_on_first_reject(spark):
     with pytest.raises(ValueError, match="bad_number"):
         feed.fail_on_rejects(feed.feed_errors(None, h))
     feed.fail_on_rejects(feed.feed_errors(None, h.limit(0)))
+
+
+def test_numbers_are_decoded_as_written(spark):
+    # made-up rows: numbers with end zeros and exponents, and text that looks like numbers
+    live = KLINE.replace('"o": "100"', '"o": 1.50').replace('"h": "104"', '"h":1e3').replace("AAAUSDT", 'A\\": 1.0, B')
+    r = feed.decode_updates(messages(spark, [live])).first()
+    assert (r["op"], r["hi"], r["lo"], r["trades"], r["symbol"], r["t"]) == (
+        "1.50", "1e3", "98", "3", 'A": 1.0, B', 1704067200000)
+    rows = ['[60000, 1.50, -0.0, "[7, 8]", 12345678901234567890.10 ]', "[01, 2]", "[1., 2]", "[1.5.5]", "[tru1]", "[- 1]"]
+    h = spark.createDataFrame([(7, i, "spot", "A", None, v) for i, v in enumerate(rows)], schemas.HISTORY)
+    found = feed.decode_history(h).collect()
+    assert [(r["pos"], r["t"], r["op"], r["hi"], r["lo"], r["cl"]) for r in found] == [
+        (0, 60000, "1.50", "-0.0", "[7, 8]", "12345678901234567890.10")]
+
+
+def test_long_texts_are_quoted_in_one_pass(spark):
+    # made-up text: a string of a million signs that need care, then a number
+    text = '["' + '\\"1,' * 250_000 + '", 2.0]'
+    df = spark.createDataFrame([(text,), ("[1" * 300_000,)], "value string")
+    first, second = [r[0] for r in df.select(feed.quote_numbers(df.value)).collect()]
+    assert first == text[:-4] + '"2.0"]' and second == "[1" * 300_000
