@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barforge.functions.once import evaluate_once
-from barforge.operators.updates import latest_revision
 from barforge.schemas import CANDLE_MEASURES, SERIES, STORE_BAR_COLUMNS
 
 DAY = 86400
@@ -88,26 +87,23 @@ def audit_feed_diff(live: DataFrame, history: DataFrame, tolerance: float = 0.0)
     ``kind`` is ``live_only``, ``history_only`` or ``differ``; ``n_diff`` counts
     measures differing by more than ``tolerance``.
     """
-    key = [*SERIES, "timestamp"]
-    a = latest_revision(live).select(*key, *[F.col(m).alias(f"l_{m}") for m in CANDLE_MEASURES])
-    b = latest_revision(history).select(*key, *[F.col(m).alias(f"h_{m}") for m in CANDLE_MEASURES])
-    window = a.groupBy(*SERIES).agg(F.min("timestamp").alias("w_lo"), F.max("timestamp").alias("w_hi"))
-    b = b.join(window, SERIES).where(F.col("timestamp").between(F.col("w_lo"), F.col("w_hi")))
-    both = a.join(b.drop("w_lo", "w_hi"), key, "full_outer")
-    diffs = [
-        F.when(F.abs(F.col(f"l_{m}") - F.col(f"h_{m}")) > F.lit(tolerance), 1).otherwise(0)
-        for m in CANDLE_MEASURES
-    ]
-    n_diff = reduce(lambda x, y: x + y, diffs)
-    live_has = F.col("l_op").isNotNull()
-    hist_has = F.col("h_op").isNotNull()
+    window = live.groupBy(*SERIES).agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
+    inside = history.join(window, SERIES).where(F.col("timestamp").between(F.col("first"), F.col("last")))
+    # Both sides meet in one aggregate, which combines revisions before its shuffle, so no join of candles is needed.
+    update = F.struct("seq", "pos", *CANDLE_MEASURES)
+    sides = live.select(*SERIES, "timestamp", update.alias("live"), F.lit(None).alias("history")).unionByName(
+        inside.select(*SERIES, "timestamp", F.lit(None).alias("live"), update.alias("history"))
+    )
+    both = sides.groupBy(*SERIES, "timestamp").agg(F.max("live").alias("live"), F.max("history").alias("history"))
+    apart = [F.abs(F.col(f"live.{m}") - F.col(f"history.{m}")) > tolerance for m in CANDLE_MEASURES]
+    n_diff = reduce(lambda x, y: x + y, [F.when(differs, 1).otherwise(0) for differs in apart])
     kind = (
-        F.when(live_has & ~hist_has, "live_only")
-        .when(hist_has & ~live_has, "history_only")
+        F.when(F.col("history").isNull(), "live_only")
+        .when(F.col("live").isNull(), "history_only")
         .when(n_diff > 0, "differ")
     )
-    out = both.select(*key, kind.alias("kind"), F.when(live_has & hist_has, n_diff).otherwise(0).cast("long").alias("n_diff"))
-    return out.where(F.col("kind").isNotNull())
+    found = both.select(*SERIES, "timestamp", kind.alias("kind"), n_diff.cast("long").alias("n_diff"))
+    return found.where(F.col("kind").isNotNull())
 
 
 def audit_freshness(monitors: DataFrame, pings: DataFrame, as_of: int | None = None) -> DataFrame:
