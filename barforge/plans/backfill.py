@@ -12,7 +12,7 @@ Jobs that write take the folders they write to; when none is given they use a
 fresh folder under the session's checkpoint root and return what they wrote.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barforge.operators import bars, cursors, updates
@@ -135,11 +135,12 @@ def backfill_handover(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scheduled_run(
     spark: SparkSession, log: DataFrame, feed_config: DataFrame, store_dir: str, run_at: int
-) -> None:
+) -> DataFrame:
     """Append the bars that have become due by ``run_at`` (epoch seconds).
 
     ``log`` holds :func:`feed.dated_updates`. The run sees what landed before its time and
-    reads each series on from its cursors in the store. ``_runs`` records which run
+    reads each series on from its cursors in the store. Returns the updates it read: with those
+    that land later, they are all that the next run needs. ``_runs`` records which run
     appended each bar; it is written first, so a run that fails half-way can be repeated.
     """
     folder, bar_key = work_dir(spark, "scheduled-run"), ["market", "interval", "symbol", "timestamp"]
@@ -149,21 +150,32 @@ def scheduled_run(
     due = stage(spark, _store_order(cursors.after_cursor(configured_bars(seen, feed_config), cur)), f"{folder}/bars")
     append_new(spark, due.select(*bar_key, F.lit(run_at).cast("long").alias("run_at")), f"{store_dir}/_runs", bar_key)
     _append(spark, due, store_dir, staged=True)
+    return seen
+
+
+def _run_after(landed_at: str) -> Column:
+    """Time of the first run that sees a row."""
+    return ((F.floor(F.unix_seconds(landed_at) / RUN_SECONDS) + 1) * RUN_SECONDS).cast("long")
 
 
 def scheduled_runs(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """All scheduled runs that the landed logs call for, one after the other.
 
-    There is a run at the end of each six-hour slot in which something landed. Returns the
-    stored bars with ``run_at``, the time of the run that appended them.
+    There is a run at the end of each six-hour slot in which something landed. It reads what
+    landed in its slot and what the run before it left open, so each row is read in few runs.
+    Returns the stored bars with ``run_at``, the time of the run that appended them.
     """
-    store_dir = store_dir or work_dir(spark, "scheduled-runs")
+    store_dir, folder = store_dir or work_dir(spark, "scheduled-runs"), work_dir(spark, "dated-log")
     m, h, cfg = read_messages(spark, data_dir), read_history(spark, data_dir), read_feed_config(spark, data_dir)
-    log = stage(spark, select_symbols(feed.dated_updates(m, h), cfg), work_dir(spark, "dated-log"))
-    landed = m.select(F.col("received_at").alias("at")).unionByName(h.select(F.col("fetched_at").alias("at")))
-    slot_end = (F.floor(F.unix_seconds("at") / RUN_SECONDS) + 1) * RUN_SECONDS
-    for (run_at,) in sorted(landed.select(slot_end.cast("long")).distinct().collect()):
-        scheduled_run(spark, log, cfg, store_dir, run_at)
+    dated = select_symbols(feed.dated_updates(m, h), cfg)
+    slots = dated.withColumn("run_at", _run_after("landed_at")).hint("rebalance", "run_at")
+    slots.write.partitionBy("run_at").parquet(folder)
+    log = spark.read.schema(slots.schema).parquet(folder)
+    landed = m.select(_run_after("received_at").alias("at")).unionByName(h.select(_run_after("fetched_at").alias("at")))
+    still_open = dated.limit(0)
+    for (run_at,) in sorted(landed.distinct().collect()):
+        arrived = log.where(F.col("run_at") == run_at).drop("run_at")
+        still_open = scheduled_run(spark, still_open.unionByName(arrived), cfg, store_dir, run_at)
     runs = read_optional(
         spark, f"{store_dir}/_runs", "market string, interval string, symbol string, timestamp long, run_at long"
     )
