@@ -111,3 +111,15 @@ def bar_store_compact(spark: SparkSession, data_dir: str, out_dir: str | None =
     out_dir = out_dir or work_dir(spark, "bar-store-compact")
     append_bars(spark, stored_bars(spark, data_dir).dropDuplicates(BAR_KEY), out_dir)
     return read_store(spark, out_dir)
+
+
+def compact_store(spark: SparkSession, store_dir: str, out_dir: str) -> DataFrame:
+    """Rewrite the store that a service has filled, as a new store in ``out_dir``.
+
+    A running service adds small files to every table and to the log of its cursors with each
+    append. The new store holds each bar once, as last restated, in few files per day, and one
+    cursor per series and interval. The old store is only read; a job that failed half-way can be
+    repeated. Tables of rejects and of run times stay where they are.
+    """
+    append_bars(spark, read_store(spark, store_dir).dropDuplicates(BAR_KEY), out_dir)
+    return read_store(spark, out_dir)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from barforge.operators.updates import latest_revision
 from barforge.plans import backfill, store_jobs, upkeep
 from barforge.schemas import CANDLE_MEASURES, STORE_BAR_COLUMNS
-from barforge.sources.store import append_bars, read_store
+from barforge.sources.store import append_bars, read_cursor_log, read_store
 from tests.sql_compare import compare
 
 
@@ -50,3 +50,22 @@ def test_compacting_leaves_one_file_per_table_and_day(spark, data_root, scratch)
     assert len(glob.glob(f"{out}/ohlcv*/date=*/*.parquet")) == days
     append_bars(spark, once, f"{scratch}/again")
     assert not compare(read_store(spark, f"{scratch}/again").toPandas(), once.toPandas())
+
+
+def test_a_compacted_service_store_goes_on_as_before(spark, data_root, scratch):
+    old, new = f"{scratch}/old", f"{scratch}/new"
+    bars = store_jobs.stored_bars(spark, f"{data_root}/sf0.001").dropDuplicates(upkeep.BAR_KEY)
+    middle = bars.agg(F.expr("percentile_approx(timestamp, 0.5)")).first()[0]
+    for part in (bars.where(F.col("timestamp") <= middle), bars.where(F.col("timestamp") > middle)):
+        append_bars(spark, part, old)
+    last = bars.where("interval = '1h'").orderBy(F.desc("timestamp"), "market", "symbol").limit(1)
+    append_bars(spark, last.withColumn("cl", F.lit(-1.0)), old, replace=True)  # a restated bar, made up for this test
+    held = upkeep.compact_store(spark, old, new)
+    assert not compare(held.toPandas(), read_store(spark, old).toPandas())
+    assert held.where("cl = -1").count() == 1 and held.count() == bars.count()
+    assert not compare(read_cursor_log(spark, new).toPandas(), read_cursor_log(spark, old).toPandas())
+    days = held.select("market", "interval", F.floor(F.col("timestamp") / 86400)).distinct().count()
+    assert len(glob.glob(f"{new}/ohlcv*/date=*/*.parquet")) == days
+    assert len(glob.glob(f"{new}/_cursors/*.parquet")) < len(glob.glob(f"{old}/_cursors/*.parquet"))
+    append_bars(spark, held, new)
+    assert read_store(spark, new).count() == bars.count()
