@@ -4,7 +4,8 @@ Rows are ordered by a hash of their text and then by id, so copies of a text lie
 side. A splitter between two shards starts as the whole key range. Each round lays a grid
 of candidate boundaries over every open range, counts the bytes in each cell exactly, and
 narrows the range to the cell that holds the wanted byte count, until the cell is within
-tolerance. Only these counts reach the driver. Rows then move once, to their shard.
+tolerance. Only these counts reach the driver. Rows then move once, with their text and all
+other columns, and are written as one folder of files per shard.
 
 A text whose copies weigh little stays in one shard; the copies of a heavy one are split
 by id. Boundaries fall between rows, so shards differ by at most the largest row (or group
@@ -52,12 +53,11 @@ class _Range:
 
 
 def keyed(docs: DataFrame) -> DataFrame:
-    """``doc_id``, text hash, size and checksum of each row."""
+    """The documents with their text hash and their size in bytes."""
     text = F.coalesce("text", F.lit(""))
     return docs.select(
-        "doc_id", F.shiftrightunsigned(F.xxhash64(text), 1).alias("_hash"),
+        "*", F.shiftrightunsigned(F.xxhash64(text), 1).alias("_hash"),
         (F.octet_length(text) + ROW_BYTES).cast("long").alias("size"),
-        F.crc32(text.cast("binary")).alias("text_crc32"),
     )
 
 
@@ -119,30 +119,49 @@ def shard_column(splitters: list[tuple[int, int]]) -> Column:
     return shard
 
 
-def with_slots(rows: DataFrame) -> DataFrame:
+def with_slots(rows: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """Number the rows of each shard from 0, without gaps.
 
     Each shard is cut into pieces of bounded size that are numbered on their own; the
-    counts of the pieces before give each its first number.
+    counts of the pieces before give each its first number. ``keys`` may hold the ``doc_id``
+    and ``shard`` of the same rows, so that wide rows aren't read for the counts.
     """
-    pieces = max(1, rows.count() // ROWS_A_PIECE)
-    rows = rows.withColumn("_piece", F.pmod(F.xxhash64("doc_id"), F.lit(pieces)).cast("int"))
+    keys = rows if keys is None else keys
+    pieces = max(1, keys.count() // ROWS_A_PIECE)
+    piece = F.pmod(F.xxhash64("doc_id"), F.lit(pieces)).cast("int")
     earlier = Window.partitionBy("shard").orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
-    counts = rows.groupBy("shard", "_piece").agg(F.count("*").alias("_n"))
+    counts = keys.groupBy("shard", piece.alias("_piece")).agg(F.count("*").alias("_n"))
     firsts = counts.select("shard", "_piece", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_first"))
     own = F.row_number().over(Window.partitionBy("shard", "_piece").orderBy("_hash", "doc_id")) - 1
-    rows = rows.withColumn("_own", own).join(firsts, ["shard", "_piece"])
+    rows = rows.withColumn("_piece", piece).withColumn("_own", own).join(F.broadcast(firsts), ["shard", "_piece"])
     return rows.withColumn("slot", F.col("_first") + F.col("_own")).drop("_piece", "_first", "_own")
 
 
+def write_shards(docs: DataFrame, folder: str, shards: int) -> DataFrame:
+    """Write whole documents into ``shards`` shards of near equal bytes; returns the table written.
+
+    Each shard is a folder ``shard=<number>`` below ``folder``. Its rows keep all columns of
+    ``docs`` and have a ``slot``, their number within the shard.
+    """
+    spark = docs.sparkSession
+    rows = keyed(docs)
+    keys = stage(spark, rows.select("doc_id", "_hash", "size"), work_dir(spark, "shard-keys"))
+    shard = shard_column(find_splitters(keys, shards))
+    placed = with_slots(rows.withColumn("shard", shard), keys.withColumn("shard", shard))
+    placed = placed.select(*docs.columns, "slot", "shard")
+    placed.write.partitionBy("shard").parquet(folder)
+    return spark.read.schema(placed.schema).parquet(folder)
+
+
 def shard_documents(spark: SparkSession, data_dir: str, shards: int = 40) -> DataFrame:
-    """A shard and slot for every document.
+    """Write every document into its shard and read the shards back.
 
     Columns: ``doc_id, size, text_crc32, law, shard, slot, grown_shard``.
     """
-    rows = stage(spark, keyed(read_table(spark, data_dir, "documents")), work_dir(spark, "shard-keys"))
-    placed = with_slots(rows.withColumn("shard", shard_column(find_splitters(rows, shards))))
-    return placed.select(
-        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+    written = write_shards(read_table(spark, data_dir, "documents"), work_dir(spark, "shards"), shards)
+    text = F.coalesce("text", F.lit(""))
+    return written.select(
+        "doc_id", (F.octet_length(text) + ROW_BYTES).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
