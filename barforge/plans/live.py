@@ -1,7 +1,7 @@
 """Live jobs over the landed message log, each run as a stream to completion.
 
-Each job first lands ``candle_messages`` from ``data_dir`` in ``seq`` order, in files of bounded
-size, and follows them one file a micro-batch. It writes into a fresh folder under the
+Each job first lands ``candle_messages`` from ``data_dir`` in ``seq`` order, in slices of bounded
+size, and follows them one slice a micro-batch. It writes into a fresh folder under the
 session's checkpoint root and returns what it wrote.
 """
 
@@ -11,30 +11,37 @@ from pyspark.sql import functions as F
 
 from barforge.schemas import SERIES, STORE_BAR_COLUMNS
 from barforge.session import work_dir
-from barforge.sources.landing import ROWS_PER_FILE, land_in_order
+from barforge.sources.landing import ROWS_PER_BATCH, files_per_batch, land_in_order
 from barforge.sources.store import read_store
 from barforge.sources.tables import read_feed_config, read_messages
 from barforge.streaming import live
 
 
-LANDED = {"pattern": "*.parquet", "max_files_per_trigger": 1}
+def _follow(
+    spark: SparkSession, messages: DataFrame, root: str, rows_per_batch: int = ROWS_PER_BATCH, **kw
+) -> None:
+    """Land ``messages`` and run the live job in ``root`` until it has used them."""
+    files = files_per_batch(rows_per_batch)
+    if land_in_order(messages, f"{root}/landing", rows_per_batch, files):
+        live.run_live_bars(
+            spark, f"{root}/landing", f"{root}/store", f"{root}/checkpoint", pattern="*.parquet",
+            max_files_per_trigger=files, **kw,
+        )
 
 
 def _run(spark: SparkSession, data_dir: str, name: str, **kw) -> str:
     root = work_dir(spark, name)
-    if land_in_order(read_messages(spark, data_dir), f"{root}/landing"):
-        live.run_live_bars(spark, f"{root}/landing", f"{root}/store", f"{root}/checkpoint", **LANDED, **kw)
+    _follow(spark, read_messages(spark, data_dir), root, **kw)
     return f"{root}/store"
 
 
-def stream_restart(spark: SparkSession, data_dir: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+def stream_restart(spark: SparkSession, data_dir: str, rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
     """Run the live job on the first half of the messages, stop it, let the rest land and start it
     again from its checkpoint. Returns the bars of both runs."""
     root, messages, cfg = work_dir(spark, "stream-restart"), read_messages(spark, data_dir), read_feed_config(spark, data_dir)
     middle = (messages.approxQuantile("seq", [0.5], 0.01) or [0])[0]
     for half in (F.col("seq") <= middle, F.col("seq") > middle):
-        if land_in_order(messages.where(half), f"{root}/landing", rows_per_file):
-            live.run_live_bars(spark, f"{root}/landing", f"{root}/store", f"{root}/checkpoint", feed_config=cfg, **LANDED)
+        _follow(spark, messages.where(half), root, rows_per_batch, feed_config=cfg)
     return read_store(spark, f"{root}/store").select(*STORE_BAR_COLUMNS)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from barforge.operators.audits import longest_waits
 from barforge.plans.store_jobs import stored_bars
 from barforge.session import work_dir
-from barforge.sources.landing import ROWS_PER_FILE, land_in_order
+from barforge.sources.landing import ROWS_PER_BATCH, files_per_batch, land_in_order
 from barforge.sources.store import read_store
 from barforge.sources.tables import read_feed_config, read_history, read_messages
 from barforge.streaming.live import read_message_stream, run_until_caught_up
@@ -18,7 +18,7 @@ UPLOAD_LIMIT = 3_900
 
 
 def live_takeover(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, rows_per_file: int = ROWS_PER_FILE
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, rows_per_batch: int = ROWS_PER_BATCH
 ) -> DataFrame:
     """Start the service on the stored bars, catch up from history and follow the messages.
 
@@ -27,42 +27,44 @@ def live_takeover(
     not appended. Returns the bars in ``store_dir``.
     """
     store_dir, folder = store_dir or work_dir(spark, "live-takeover"), work_dir(spark, "live-takeover-run")
-    land_in_order(read_messages(spark, data_dir), f"{folder}/landing", rows_per_file)
+    files = files_per_batch(rows_per_batch)
+    land_in_order(read_messages(spark, data_dir), f"{folder}/landing", rows_per_batch, files)
     service = BarService(
         spark, read_feed_config(spark, data_dir), store_dir, f"{folder}/checkpoint",
         stored=stored_bars(spark, data_dir).unionByName(read_store(spark, store_dir)),
         history=read_history(spark, data_dir),
     )
-    service.run(f"{folder}/landing")
+    service.run(f"{folder}/landing", files)
     return read_store(spark, store_dir)
 
 
-def upload_watchdog(spark: SparkSession, data_dir: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+def upload_watchdog(spark: SparkSession, data_dir: str, rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
     """Run the live service with a monitor per market and judge its uploads.
 
     Each appended bar pings. Columns: ``market, uploads, first_ping, last_ping, longest_wait``
     and ``status``, which flags a market that uploaded nothing for more than ``UPLOAD_LIMIT``.
     """
     folder = work_dir(spark, "upload-watchdog")
-    messages = read_messages(spark, data_dir)
-    land_in_order(messages, f"{folder}/landing", rows_per_file)
+    messages, files = read_messages(spark, data_dir), files_per_batch(rows_per_batch)
+    land_in_order(messages, f"{folder}/landing", rows_per_batch, files)
     service = BarService(
         spark, read_feed_config(spark, data_dir), f"{folder}/store", f"{folder}/checkpoint", pings_dir=f"{folder}/pings"
     )
-    service.run(f"{folder}/landing")
+    service.run(f"{folder}/landing", files)
     monitors = messages.groupBy(F.col("market").alias("tag")).agg(F.min(F.unix_seconds("received_at")).alias("start_at"))
     as_of = messages.agg(F.max(F.unix_seconds("received_at"))).first()[0]
     return longest_waits(monitors, read_pings(spark, f"{folder}/pings"), as_of or 0, UPLOAD_LIMIT).withColumnRenamed("tag", "market")
 
 
-def stream_silence(spark: SparkSession, data_dir: str, limit: int = 300, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+def stream_silence(spark: SparkSession, data_dir: str, limit: int = 300, rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
     """Follow the messages and report every series that was quiet for more than ``limit`` seconds."""
     folder = work_dir(spark, "stream-silence")
-    files = land_in_order(read_messages(spark, data_dir), f"{folder}/landing", rows_per_file)
+    files = files_per_batch(rows_per_batch)
+    landed = land_in_order(read_messages(spark, data_dir), f"{folder}/landing", rows_per_batch, files)
     alarm = SilenceAlarm(spark, f"{folder}/alarms", f"{folder}/carried", limit)
-    if not files:
+    if not landed:
         alarm.take(read_messages(spark, data_dir), 0)
         return silences(spark, f"{folder}/alarms")
-    stream = read_message_stream(spark, f"{folder}/landing", "*.parquet", 1).writeStream.foreachBatch(alarm.take)
+    stream = read_message_stream(spark, f"{folder}/landing", "*.parquet", files).writeStream.foreachBatch(alarm.take)
     run_until_caught_up(stream.trigger(availableNow=True).option("checkpointLocation", f"{folder}/checkpoint").start())
     return silences(spark, f"{folder}/alarms")

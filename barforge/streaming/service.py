@@ -74,9 +74,9 @@ class BarService:
         writer = stream.writeStream.foreachBatch(self.take).trigger(**trigger)
         return writer.option("checkpointLocation", f"{self.checkpoint_dir}/stream").start()
 
-    def run(self, landing: str) -> None:
+    def run(self, landing: str, files: int = 1) -> None:
         """Follow ``landing`` until all messages and all landed history are used."""
-        query = self.follow(landing)
+        query = self.follow(landing, files=files)
         run_until_caught_up(query)
         self.finish(0 if query.lastProgress is None else query.lastProgress["batchId"] + 1)
 
