@@ -18,11 +18,11 @@ from barforge.streaming import live
 
 
 def _follow(
-    spark: SparkSession, messages: DataFrame, root: str, rows_per_batch: int = ROWS_PER_BATCH, **kw
+    spark: SparkSession, messages: DataFrame, root: str, rows_per_file: int = ROWS_PER_BATCH, **kw
 ) -> None:
     """Land ``messages`` and run the live job in ``root`` until it has used them."""
-    files = files_per_batch(rows_per_batch)
-    if land_in_order(messages, f"{root}/landing", rows_per_batch, files):
+    files = files_per_batch(rows_per_file)
+    if land_in_order(messages, f"{root}/landing", rows_per_file, files):
         live.run_live_bars(
             spark, f"{root}/landing", f"{root}/store", f"{root}/checkpoint", pattern="*.parquet",
             max_files_per_trigger=files, **kw,
@@ -35,13 +35,13 @@ def _run(spark: SparkSession, data_dir: str, name: str, **kw) -> str:
     return f"{root}/store"
 
 
-def stream_restart(spark: SparkSession, data_dir: str, rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
+def stream_restart(spark: SparkSession, data_dir: str, rows_per_file: int = ROWS_PER_BATCH) -> DataFrame:
     """Run the live job on the first half of the messages, stop it, let the rest land and start it
     again from its checkpoint. Returns the bars of both runs."""
     root, messages, cfg = work_dir(spark, "stream-restart"), read_messages(spark, data_dir), read_feed_config(spark, data_dir)
     middle = (messages.approxQuantile("seq", [0.5], 0.01) or [0])[0]
     for half in (F.col("seq") <= middle, F.col("seq") > middle):
-        _follow(spark, messages.where(half), root, rows_per_batch, feed_config=cfg)
+        _follow(spark, messages.where(half), root, rows_per_file, feed_config=cfg)
     return read_store(spark, f"{root}/store").select(*STORE_BAR_COLUMNS)
 
 

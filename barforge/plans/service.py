@@ -18,7 +18,7 @@ UPLOAD_LIMIT = 3_900
 
 
 def live_takeover(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, rows_per_batch: int = ROWS_PER_BATCH
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, rows_per_file: int = ROWS_PER_BATCH
 ) -> DataFrame:
     """Start the service on the stored bars, catch up from history and follow the messages.
 
@@ -27,8 +27,8 @@ def live_takeover(
     not appended. Returns the bars in ``store_dir``.
     """
     store_dir, folder = store_dir or work_dir(spark, "live-takeover"), work_dir(spark, "live-takeover-run")
-    files = files_per_batch(rows_per_batch)
-    land_in_order(read_messages(spark, data_dir), f"{folder}/landing", rows_per_batch, files)
+    files = files_per_batch(rows_per_file)
+    land_in_order(read_messages(spark, data_dir), f"{folder}/landing", rows_per_file, files)
     service = BarService(
         spark, read_feed_config(spark, data_dir), store_dir, f"{folder}/checkpoint",
         stored=stored_bars(spark, data_dir).unionByName(read_store(spark, store_dir)),
@@ -38,15 +38,15 @@ def live_takeover(
     return read_store(spark, store_dir)
 
 
-def upload_watchdog(spark: SparkSession, data_dir: str, rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
+def upload_watchdog(spark: SparkSession, data_dir: str, rows_per_file: int = ROWS_PER_BATCH) -> DataFrame:
     """Run the live service with a monitor per market and judge its uploads.
 
     Each appended bar pings. Columns: ``market, uploads, first_ping, last_ping, longest_wait``
     and ``status``, which flags a market that uploaded nothing for more than ``UPLOAD_LIMIT``.
     """
     folder = work_dir(spark, "upload-watchdog")
-    messages, files = read_messages(spark, data_dir), files_per_batch(rows_per_batch)
-    land_in_order(messages, f"{folder}/landing", rows_per_batch, files)
+    messages, files = read_messages(spark, data_dir), files_per_batch(rows_per_file)
+    land_in_order(messages, f"{folder}/landing", rows_per_file, files)
     service = BarService(
         spark, read_feed_config(spark, data_dir), f"{folder}/store", f"{folder}/checkpoint", pings_dir=f"{folder}/pings"
     )
@@ -56,11 +56,11 @@ def upload_watchdog(spark: SparkSession, data_dir: str, rows_per_batch: int = RO
     return longest_waits(monitors, read_pings(spark, f"{folder}/pings"), as_of or 0, UPLOAD_LIMIT).withColumnRenamed("tag", "market")
 
 
-def stream_silence(spark: SparkSession, data_dir: str, limit: int = 300, rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
+def stream_silence(spark: SparkSession, data_dir: str, limit: int = 300, rows_per_file: int = ROWS_PER_BATCH) -> DataFrame:
     """Follow the messages and report every series that was quiet for more than ``limit`` seconds."""
     folder = work_dir(spark, "stream-silence")
-    files = files_per_batch(rows_per_batch)
-    landed = land_in_order(read_messages(spark, data_dir), f"{folder}/landing", rows_per_batch, files)
+    files = files_per_batch(rows_per_file)
+    landed = land_in_order(read_messages(spark, data_dir), f"{folder}/landing", rows_per_file, files)
     alarm = SilenceAlarm(spark, f"{folder}/alarms", f"{folder}/carried", limit)
     if not landed:
         alarm.take(read_messages(spark, data_dir), 0)

@@ -14,32 +14,32 @@ from barforge import schemas
 from barforge.session import work_dir
 
 ROWS_PER_BATCH = 4_000_000
-ROWS_PER_FILE = 1_000
+LEAST_ROWS = 1_000
 """The fewest rows for which a slice is cut into one more file."""
 MOST_FILES = 24
 
 
-def files_per_batch(rows_per_batch: int = ROWS_PER_BATCH) -> int:
-    """Into how many files slices of ``rows_per_batch`` rows are cut."""
-    return min(MOST_FILES, max(1, rows_per_batch // ROWS_PER_FILE))
+def files_per_batch(rows_per_file: int = ROWS_PER_BATCH) -> int:
+    """Into how many files slices of ``rows_per_file`` rows are cut."""
+    return min(MOST_FILES, max(1, rows_per_file // LEAST_ROWS))
 
 
-def land_in_order(messages: DataFrame, folder: str, rows_per_batch: int = ROWS_PER_BATCH, files: int = 1) -> int:
+def land_in_order(messages: DataFrame, folder: str, rows_per_file: int = ROWS_PER_BATCH, files: int = 1) -> int:
     """Append ``messages`` to the landing ``folder``; returns the number of slices.
 
     Everything that landed there before must have been followed already or have a smaller
-    ``seq``. Slices hold about ``rows_per_batch`` rows in ``files`` files; followed that many
-    files at a time, they bound a micro-batch.
+    ``seq``. A slice of about ``rows_per_file`` rows is one file, or is cut into ``files`` files;
+    followed that many files at a time, it bounds a micro-batch.
     """
     spark = messages.sparkSession
     count = messages.count()
     if not count:
         return 0
     messages = messages.select(*schemas.MESSAGES.fieldNames())
-    if count <= rows_per_batch:
+    if count <= rows_per_file:
         messages.repartition(files).write.mode("append").parquet(folder)
         return 1
-    slices, staged = -(-count // rows_per_batch), work_dir(spark, "landing-order")
+    slices, staged = -(-count // rows_per_file), work_dir(spark, "landing-order")
     ordered = messages.repartitionByRange(slices * files, "seq")
     number = F.floor(F.spark_partition_id() / files).cast("int")
     ordered.withColumn("slice", number).write.partitionBy("slice").parquet(staged)

@@ -43,7 +43,7 @@ def started(spark, data, scratch, name, **kw):
 
 def test_cuts_and_a_second_start_change_nothing(spark, data, scratch, wanted):
     store = f"{scratch}/store"
-    got = service.live_takeover(spark, data, store, rows_per_batch=400).select(*wanted.columns).toPandas()
+    got = service.live_takeover(spark, data, store, rows_per_file=400).select(*wanted.columns).toPandas()
     assert not compare(got, wanted)
     again = service.live_takeover(spark, data, store)
     assert again.count() == len(wanted)
@@ -76,7 +76,7 @@ def test_keeps_running_while_messages_land(spark, data, scratch, wanted):
 
 def test_slices_land_in_order_and_in_several_files(spark, data, scratch):
     messages = read_messages(spark, data)
-    slices = land_in_order(messages, f"{scratch}/landing", rows_per_batch=messages.count() // 3, files=5)
+    slices = land_in_order(messages, f"{scratch}/landing", rows_per_file=messages.count() // 3, files=5)
     files = sorted(Path(f"{scratch}/landing").glob("*.parquet"), key=lambda f: f.stat().st_mtime_ns)
     assert slices > 2 and len(files) == 5 * slices
     seqs = [spark.read.parquet(*map(str, files[i:i + 5])).agg(F.min("seq"), F.max("seq")).first() for i in range(0, len(files), 5)]
