@@ -1,9 +1,9 @@
 """The live job: landed messages in, closed bars out, exactly once.
 
 The message log is read as a file stream with a declared schema; files must be
-landed in ``seq`` order. Rejected messages go to their own table, and valid updates of the selected
-series are shuffled by series into :mod:`barforge.streaming.state`. The closed-bucket candles it releases are
-aggregated in ``foreachBatch`` with the batch measure expressions and appended
+landed in ``seq`` order. Each message is decoded once. Valid updates of the selected series are shuffled
+by series into :mod:`barforge.streaming.state`, which hands rejected messages through to a table of their
+own. The closed-bucket candles it releases are aggregated in ``foreachBatch`` with the batch measure expressions and appended
 to the bar store replay-safely, so a micro-batch replayed after a failure adds
 nothing twice. Progress and state live in the checkpoint folder.
 """
@@ -92,36 +92,28 @@ def run_live_bars(
 ) -> None:
     """Run the live job until it has consumed every landed file, then stop.
 
-    Two streams over the landed log, each with its own checkpoint under
-    ``checkpoint_dir`` and micro-batches of at most ``max_files_per_trigger`` files:
-
-    * ``rejects``: decoded rows with a reason -> ``<store>/_rejects``;
-    * ``bars``: valid decoded updates of the followed series -> per-series state ->
-      bars in the bar store, the closing ``seq`` of each bar in ``_emitted`` and,
-      optionally, surviving updates in ``_kept``, state summaries in ``_held`` and counts of
-      late updates in ``_late``.
+    One stream over the landed log, with micro-batches of at most ``max_files_per_trigger``
+    files. Decoded rows with a reason go to ``<store>/_rejects``. Valid updates of the followed
+    series go through the per-series state and become bars in the bar store, with the closing
+    ``seq`` of each bar in ``_emitted`` and, optionally, surviving updates in ``_kept``, state
+    summaries in ``_held`` and counts of late updates in ``_late``.
 
     With ``feed_config`` only configured series are followed, with the intervals
     configured for their market; without it every series gets ``5m`` and ``1h``.
     """
     ship_package(spark)
     typed = typed_messages(read_message_stream(spark, folder, pattern, max_files_per_trigger))
-    rejects = typed.where(F.col("reason").isNotNull()).select(
-        F.lit("live").alias("source"), "seq", F.lit(0).cast("long").alias("pos"), "market", "reason"
-    )
-    rq = (rejects.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint_dir}/rejects")
-          .trigger(availableNow=True).start(f"{store_dir}/_rejects"))
-
-    valid = typed.where(F.col("reason").isNull()).select(
-        F.lit("live").alias("source"), *SERIES, "seq", F.lit(0).cast("long").alias("pos"), "timestamp",
-        *CANDLE_MEASURES,
+    symbol = F.when(F.col("reason").isNull(), F.col("symbol")).alias("symbol")
+    rows = typed.select(
+        "market", symbol, "seq", F.lit(0).cast("long").alias("pos"), "timestamp", *CANDLE_MEASURES, "reason"
     )
     if feed_config is not None:
-        valid = valid.join(configured_series(feed_config), SERIES, "left_semi")
+        followed = configured_series(feed_config).withColumn("followed", F.lit(True))
+        rows = rows.join(followed, SERIES, "left").where(F.col("reason").isNotNull() | F.col("followed")).drop("followed")
     per_market, default = _interval_map(feed_config)
     fn = make_series_state_fn(per_market, default, log_updates=log_updates, report_held=report_held,
                               report_late=report_late)
-    released = valid.groupBy(*SERIES).applyInPandasWithState(
+    released = rows.groupBy(*SERIES).applyInPandasWithState(
         fn, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
 
@@ -133,6 +125,8 @@ def run_live_bars(
         append_bars(spark, bars.select(*STORE_BAR_COLUMNS), store_dir)
         append_batch(spark, bars.select(*SERIES, "interval", "timestamp", "closed_by_seq"),
                      f"{store_dir}/_emitted", [*SERIES, "interval", "timestamp"], batch_id)
+        rejects = batch.where(F.col("kind") == "reject").select(F.lit("live").alias("source"), "seq", "pos", "market", "reason")
+        append_batch(spark, rejects, f"{store_dir}/_rejects", ["source", "seq", "pos"], batch_id)
         if log_updates:
             kept = batch.where(F.col("kind") == "kept").select(
                 F.lit("live").alias("source"), *SERIES, "seq", "pos", "timestamp", *CANDLE_MEASURES)
@@ -151,7 +145,6 @@ def run_live_bars(
 
     bq = (released.writeStream.foreachBatch(sink).option("checkpointLocation", f"{checkpoint_dir}/bars")
           .trigger(availableNow=True).start())
-    run_until_caught_up(rq)
     run_until_caught_up(bq)
 
 

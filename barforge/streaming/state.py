@@ -14,6 +14,8 @@ micro-batch and series the function:
 5. evicts candles that no open bucket needs, so state stays at most one
    longest-interval bucket per series.
 
+Rejected messages come without a symbol and pass through as they are, without any state.
+
 Without timers nothing is released for a quiet series: its last bucket stays
 open, and bars are never changed or retracted once released.
 """
@@ -47,13 +49,14 @@ OUTPUT_SCHEMA = T.StructType(
         T.StructField("pos", T.LongType()),
     ]
     + [T.StructField(m, T.DoubleType()) for m in CANDLE_MEASURES]
+    + [T.StructField("reason", T.StringType())]
 )
 """Rows released by the state function. ``kind`` is ``closed`` for candles of a
 closed bucket (one copy per interval), ``kept`` for surviving updates, ``late`` for a
 per-series summary of dropped ones (``timestamp`` = greatest lag, ``seq`` = count) and
 ``held`` for a per-series summary of what stays in state (``timestamp`` = oldest
 held minute, ``seq`` = candles held, ``bucket`` = start of the oldest open
-bucket)."""
+bucket). ``reject`` marks a rejected message with its ``reason``."""
 
 _CANDLE_COLS = ["timestamp", "seq", "pos", *CANDLE_MEASURES]
 
@@ -78,6 +81,7 @@ def _out(kind: str, market: str, symbol: str, frame: pd.DataFrame, **cols) -> pd
         out[name] = cols.get(name)
     for c in _CANDLE_COLS:
         out[c] = frame[c] if c in frame else None
+    out["reason"] = cols.get("reason")
     return out
 
 
@@ -99,6 +103,10 @@ def make_series_state_fn(
 
     def settle_series(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         market, symbol = key
+        if symbol is None:
+            for rejects in batches:
+                yield _out("reject", market, symbol, rejects[["seq", "pos"]], reason=rejects["reason"])
+            return
         rows = pd.concat(list(batches), ignore_index=True)
         if rows.empty:
             return

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from barforge.plans.expected_sql import QUERY_SQL
 from barforge.schemas import STORE_BAR_COLUMNS
+from barforge.sources.feed import feed_errors
 from barforge.sources.store import read_store
 from barforge.sources.tables import read_feed_config, read_messages
 from barforge.streaming.live import run_live_bars
@@ -57,3 +58,15 @@ def test_state_holds_only_open_buckets(spark, data_root):
     assert len(held) > 0
     assert (held.held_candles <= 60).all()
     assert (held.oldest_held >= held.open_from).all()
+
+
+def test_each_message_is_decoded_once_and_rejects_are_kept(spark, data_root, scratch):
+    data = f"{data_root}/sf0.001"
+    land(spark, data, f"{scratch}/landing", 2)
+    run_live_bars(spark, f"{scratch}/landing", f"{scratch}/store", f"{scratch}/ck", max_files_per_trigger=1)
+    assert len(glob.glob(f"{scratch}/ck/**/offsets", recursive=True)) == 1  # one stream reads the log
+    columns = ["source", "seq", "pos", "market", "reason"]
+    found = spark.read.parquet(f"{scratch}/store/_rejects").select(*columns)
+    wanted = feed_errors(read_messages(spark, data), None).select(*columns)
+    assert not wanted.isEmpty()
+    assert found.exceptAll(wanted).isEmpty() and wanted.exceptAll(found).isEmpty()
