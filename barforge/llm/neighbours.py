@@ -5,8 +5,9 @@ long string of bits (the sides of random planes it lies on) and keeps the string
 forest of a block is built once and stored. A query finds its longest matching prefix in every
 tree; then all trees ascend together, one bit at a time, and the vectors below the shared
 prefixes are scored exactly. The ascent ends when three times as many vectors as before have left
-the nearest ones as they were: soon among vectors with clusters, and only near the top, where
-all are scored, among vectors without any. The nearest of all blocks are merged.
+the nearest ones as they were: soon among vectors with clusters. Among vectors without any, most
+queries reach the top, below which all vectors lie; these are scored together, in one product of
+matrices. The nearest of all blocks are merged.
 
 An extra coordinate gives all vectors of a block the same length, so that a small angle
 means a large inner product, whatever the lengths were.
@@ -35,6 +36,10 @@ BITS = 24
 BLOCK_ROWS = 8192
 PATIENCE = 3
 """How many times as many vectors must leave the nearest ones unchanged to end an ascent."""
+STEP = 1.4
+"""How many times as many vectors, at least, an ascent looks at next."""
+TOGETHER = 256
+"""Queries searched at a time."""
 
 FOREST = "width int, block int, ids array<long>, vectors array<double>, orders array<int>, strings array<int>"
 
@@ -69,41 +74,56 @@ class Forest:
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, count: int) -> Iterator[tuple]:
         """Yields ``query_id, ids, scores`` of the nearest found, and how many vectors were scored."""
-        own = _strings(queries, np.zeros(len(queries)))
-        seen = np.zeros((len(queries), len(self.ids)), bool)
-        best = [np.zeros(0, np.int64)] * len(queries)
-        last_change = np.zeros(len(queries), int)
-        waiting = list(range(len(queries)))
-        for free in range(BITS + 1):
-            low = own[:, waiting] >> free << free
-            starts = np.stack([np.searchsorted(s, x) for s, x in zip(self.strings, low)])
-            ends = np.stack([np.searchsorted(s, x) for s, x in zip(self.strings, low + (1 << free))])
-            left = []
-            for at, k in enumerate(waiting):
-                if free < BITS and (ends[:, at] - starts[:, at]).sum() <= count:
-                    left.append(k)
-                    continue
-                below = seen[k].copy()
-                for order, start, end in zip(self.orders, starts[:, at], ends[:, at]):
-                    below[order[start:end]] = True
-                fresh = np.flatnonzero(below & ~seen[k])
-                seen[k] = below
-                now = self._nearest(np.concatenate([best[k], fresh]), query_ids[k], queries[k], count)
-                scored = int(below.sum())
-                if len(now) < count or not np.array_equal(now, best[k]):
-                    best[k], last_change[k] = now, scored
-                if scored >= PATIENCE * last_change[k] or free == BITS:
-                    yield query_ids[k], self.ids[now], (self.vectors[now] * queries[k]).sum(axis=1), scored
-                else:
-                    left.append(k)
-            waiting = left
-            if not waiting:
-                return
-
-    def _nearest(self, rows: np.ndarray, query_id: int, query: np.ndarray, count: int) -> np.ndarray:
-        """The ``count`` rows with the largest product, nearest first, ties to the smaller id."""
-        rows = rows[self.ids[rows] != query_id]
-        rough = self.vectors[rows] @ query
+        for at in range(0, len(queries), TOGETHER):
+            yield from self._search(query_ids[at : at + TOGETHER], queries[at : at + TOGETHER], count)
+
+    def _search(self, query_ids: np.ndarray, queries: np.ndarray, count: int) -> Iterator[tuple]:
+        free = np.arange(BITS + 1, dtype=np.int32)[:, None]
+        low = _strings(queries, np.zeros(len(queries)))[:, None] >> free << free
+        starts = np.stack([np.searchsorted(s, x) for s, x in zip(self.strings, low)])
+        ends = np.stack([np.searchsorted(s, x) for s, x in zip(self.strings, low + (1 << free))])
+        left = []
+        for k, (query_id, query) in enumerate(zip(query_ids, queries)):
+            now, scored = self._ascend(starts[:, :, k], ends[:, :, k], query_id, query, count)
+            if now is None:
+                left.append(k)
+            else:
+                yield query_id, self.ids[now], (self.vectors[now] * query).sum(axis=1), scored
+        everything = np.arange(len(self.ids))
+        for k, rough in zip(left, queries[left] @ self.vectors.T):
+            now = self._nearest(everything, rough, query_ids[k], queries[k], count)
+            yield query_ids[k], self.ids[now], (self.vectors[now] * queries[k]).sum(axis=1), len(everything)
+
+    def _ascend(
+        self, starts: np.ndarray, ends: np.ndarray, query_id: int, query: np.ndarray, count: int
+    ) -> tuple[np.ndarray | None, int]:
+        """The nearest rows and how many were scored; None if only the top, with all rows, can tell."""
+        best, last_change, seen = np.zeros(0, np.int64), 0, count
+        scored = np.zeros(len(self.ids), bool)
+        for level, reached in enumerate((ends - starts).sum(axis=0)[:BITS]):
+            if reached < STEP * seen:
+                continue
+            seen, below = reached, scored.copy()
+            spans = zip(self.orders, starts[:, level].tolist(), ends[:, level].tolist())
+            below[np.concatenate([order[start:end] for order, start, end in spans])] = True
+            rows = np.concatenate([best, np.flatnonzero(below & ~scored)])
+            now, scored = self._nearest(rows, self.vectors[rows] @ query, query_id, query, count), below
+            total = np.count_nonzero(scored)
+            if len(now) < count or not np.array_equal(now, best):
+                best, last_change = now, total
+            elif total >= PATIENCE * last_change:
+                return now, total
+            if 2 * PATIENCE * last_change > len(self.ids):
+                break  # to be sure would take most vectors anyway
+        return None, 0
+
+    def _nearest(self, rows: np.ndarray, rough: np.ndarray, query_id: int, query: np.ndarray, count: int) -> np.ndarray:
+        """The ``count`` rows with the largest product, nearest first, ties to the smaller id.
+
+        ``rough`` holds the products up to rounding.
+        """
+        others = self.ids[rows] != query_id
+        rows, rough = rows[others], rough[others]
         if len(rows) > count:
             limit = np.partition(rough, len(rows) - count)[len(rows) - count]
             rows = rows[rough >= limit - 1e-9 * max(1.0, abs(limit))]

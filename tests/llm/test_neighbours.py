@@ -42,6 +42,14 @@ def test_clustered_vectors_need_few_scores():
     assert len(scored) == 50 and np.mean(scored) < len(vectors) / 4
 
 
+def test_vectors_without_clusters_are_compared_few_times(monkeypatch):
+    vectors, looks, nearest = made_up(False).astype(float), [], neighbours.Forest._nearest
+    monkeypatch.setattr(neighbours.Forest, "_nearest", lambda *args: looks.append(1) or nearest(*args))
+    forest = neighbours.Forest.build(np.arange(len(vectors)), vectors)
+    found = list(forest.search(np.arange(300), vectors[:300], 20))
+    assert sorted(q for q, *_ in found) == list(range(300)) and len(looks) < 12 * 300
+
+
 def test_ties_and_odd_vectors(spark):
     vectors = np.random.default_rng(1).standard_normal((300, 16)).astype(np.float32)
     vectors[100:] = vectors[100]
