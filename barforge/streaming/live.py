@@ -17,10 +17,11 @@ from barforge.functions.time import interval_seconds, ms_to_seconds
 from barforge.operators.bars import DEFAULT_INTERVALS, bars_from_buckets, complete_mask
 from barforge.operators.universe import configured_intervals, configured_series
 from barforge.operators.updates import latest_revision
-from barforge.session import ship_package
+from barforge.session import ship_package, work_dir
 from barforge.schemas import CANDLE_MEASURES, SERIES, STORE_BAR_COLUMNS, UPDATE_COLUMNS
 from barforge.sources import feed
 from barforge.sources.store import append_bars, append_batch, read_optional
+from barforge.sources.tables import stage
 from barforge.streaming.state import OUTPUT_SCHEMA, STATE_SCHEMA, make_series_state_fn
 
 MESSAGE_FILES = "candle_messages*.parquet"
@@ -118,11 +119,14 @@ def run_live_bars(
     )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        # A stream plans without adaptive execution. Read back as a table, its rows are spread by their size,
+        # so that few bars make few files.
+        folder = work_dir(spark, "live-batch")
+        batch = stage(spark, batch, f"{folder}/released")
         closed = batch.where(F.col("kind") == "closed")
         bars = bars_from_buckets(closed, [F.max("closed_by_seq").alias("closed_by_seq")])
-        bars = bars.where(complete_mask()).persist()
-        append_bars(spark, bars.select(*STORE_BAR_COLUMNS), store_dir)
+        bars = stage(spark, bars.where(complete_mask()), f"{folder}/bars")
+        append_bars(spark, bars.select(*STORE_BAR_COLUMNS), store_dir, staged=True)
         append_batch(spark, bars.select(*SERIES, "interval", "timestamp", "closed_by_seq"),
                      f"{store_dir}/_emitted", [*SERIES, "interval", "timestamp"], batch_id)
         rejects = batch.where(F.col("kind") == "reject").select(F.lit("live").alias("source"), "seq", "pos", "market", "reason")
@@ -140,8 +144,6 @@ def run_live_bars(
             late = batch.where(F.col("kind") == "late").select(
                 *SERIES, F.col("seq").alias("dropped"), F.col("timestamp").alias("max_lag"))
             append_batch(spark, late, f"{store_dir}/_late", SERIES, batch_id)
-        bars.unpersist()
-        batch.unpersist()
 
     bq = (released.writeStream.foreachBatch(sink).option("checkpointLocation", f"{checkpoint_dir}/bars")
           .trigger(availableNow=True).start())

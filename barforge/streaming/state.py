@@ -114,9 +114,10 @@ def make_series_state_fn(
         newest0 = state.get[0] if state.exists else None
 
         # 1. late drop: newest minute over strictly earlier deliveries
-        per_delivery = rows.groupby("seq", sort=True)["timestamp"].max()
-        before = per_delivery.cummax().shift(1)
-        prior = rows["seq"].map(before).to_numpy(dtype="float64")
+        seq = rows["seq"].to_numpy()
+        earlier = np.searchsorted(seq, seq, side="left")  # how many rows came in earlier deliveries
+        newest_yet = np.maximum.accumulate(rows["timestamp"].to_numpy())
+        prior = np.where(earlier > 0, newest_yet[earlier - 1], np.nan)
         if newest0 is not None:
             prior = np.fmax(prior, float(newest0))
         keep = np.isnan(prior) | (rows["timestamp"].to_numpy() >= prior)

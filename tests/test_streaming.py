@@ -70,3 +70,15 @@ def test_each_message_is_decoded_once_and_rejects_are_kept(spark, data_root, scr
     wanted = feed_errors(read_messages(spark, data), None).select(*columns)
     assert not wanted.isEmpty()
     assert found.exceptAll(wanted).isEmpty() and wanted.exceptAll(found).isEmpty()
+
+
+def test_a_micro_batch_adds_one_file_a_date(spark, data_root, scratch):
+    data, partitions = f"{data_root}/sf0.001", spark.conf.get("spark.sql.shuffle.partitions")
+    land(spark, data, f"{scratch}/landing", 1)
+    spark.conf.set("spark.sql.shuffle.partitions", 16)
+    try:
+        run_live_bars(spark, f"{scratch}/landing", f"{scratch}/store", f"{scratch}/ck")
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    dates = glob.glob(f"{scratch}/store/ohlcv*/date=*")
+    assert dates and all(len(glob.glob(f"{date}/*.parquet")) == 1 for date in dates)
