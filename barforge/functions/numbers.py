@@ -15,13 +15,25 @@ INTEGER = r"^[+-]?[0-9]+\z"
 """Pattern of an integer as landed text."""
 
 
+def written_double(text: Column) -> Column:
+    """The double value of ``text`` when it is written as a finite number, else NULL.
+
+    It is infinite if its magnitude overflows a double; see :func:`finite`.
+    """
+    return F.when(text.rlike(FINITE_NUMBER), text.try_cast("double"))
+
+
+def finite(value: Column) -> Column:
+    """``value``, or NULL if it is infinite."""
+    return F.when(F.abs(value) < F.lit(float("inf")), value)
+
+
 def finite_double(text: Column) -> Column:
     """The double value of ``text`` when it is a finite number, else NULL.
 
     Values whose magnitude overflows a double are not finite either.
     """
-    value = text.try_cast("double")
-    return F.when(text.rlike(FINITE_NUMBER) & (F.abs(value) < F.lit(float("inf"))), value)
+    return finite(written_double(text))
 
 
 def integer_long(text: Column) -> Column:

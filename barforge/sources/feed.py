@@ -24,7 +24,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barforge.functions.numbers import finite_double, integer_long
+from barforge.functions.numbers import finite, integer_long, written_double
 from barforge.functions.once import evaluate_once
 from barforge.functions.time import ms_to_seconds
 from barforge.schemas import CANDLE_MEASURES
@@ -68,6 +68,16 @@ def one_json_value(text: Column) -> Column:
     return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit(",1]"))) == 2, F.lit(False))
 
 
+def _surely_single(text: Column) -> Column:
+    """Whether ``text``, if :func:`strict_json` can read it, must be a single value, told without parsing.
+
+    A second value would need a colon, for its name, and a comma behind the first one. If that is
+    an object, the comma follows its closing bracket, with or without white space between them.
+    """
+    behind = reduce(lambda a, b: a | b, [text.contains("}" + c) for c in ", \t\r\n"])
+    return ~text.contains(":") | (text.startswith("{") & ~behind)
+
+
 _NEXT_NUMBER = (
     r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
     r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=[ \t\r\n]*+[,\]}])"
@@ -91,11 +101,12 @@ def _any_null(cols: list[Column]) -> Column:
 def _with_numbers(flat: DataFrame) -> DataFrame:
     """Add the typed open time ``t`` and ``n_<measure>`` doubles, computed once
     per row (behind a generator, so validity filters do not repeat them)."""
-    return flat.select(evaluate_once(F.struct(
+    read = flat.select(evaluate_once(F.struct(
         *[F.col(c) for c in flat.columns],
         integer_long(F.col("t_text")).alias("t"),
-        *[finite_double(F.col(m)).alias(f"n_{m}") for m in CANDLE_MEASURES],
+        *[written_double(F.col(m)).alias(f"n_{m}") for m in CANDLE_MEASURES],
     )))
+    return read.withColumns({f"n_{m}": finite(F.col(f"n_{m}")) for m in CANDLE_MEASURES})
 
 
 def _missing() -> Column:
@@ -111,9 +122,10 @@ def _parsed(landed: DataFrame, schema: str, *keep: str, as_written: bool = False
 
     With ``as_written``, numbers read as text keep their digits.
     """
-    text = quote_numbers(F.col("value")) if as_written else F.col("value")
-    whole = F.struct(strict_json(text, schema).alias("p"), one_json_value(F.col("value")).alias("single"))
-    parsed = landed.select(*keep, evaluate_once(whole))
+    value = F.col("value")
+    text = quote_numbers(value) if as_written else value
+    single = F.when(_surely_single(value), True).otherwise(one_json_value(value))
+    parsed = landed.select(*keep, evaluate_once(F.struct(strict_json(text, schema).alias("p"), single.alias("single"))))
     return parsed.select(*keep, F.when(F.col("single") & (F.col("p.end") == 1), F.col("p.v")).alias("v"))
 
 

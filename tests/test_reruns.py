@@ -19,6 +19,17 @@ def test_only_whole_json_values_count(spark):
     assert [r.seq for r in feed.classify_history(rows).where("reason != 'unparsable'").collect()] == [0]
 
 
+def test_text_behind_a_message_is_found_without_a_second_parse(spark):
+    # Made up for this test: a plain message, one with brackets inside and others with more behind them.
+    value = '{"data": {"e": "kline", "s": "A"}}'
+    inside = value.replace('"A"', '"},"')
+    texts = [value, inside, value + ',"z":{}', value + ' ,"end":1,"z":2', value + '\n,"z":1', '1,"v":' + value]
+    rows = spark.createDataFrame([(i, "perp", t) for i, t in enumerate(texts)], "seq long, market string, value string")
+    assert sorted(r.seq for r in feed.classify_messages(rows).where("is_candle").collect()) == [0, 1]
+    plain = rows.select("seq", feed._surely_single(F.col("value")).alias("plain"))
+    assert [r.seq for r in plain.where("plain").collect()] == [0]
+
+
 def test_only_json_messages_are_candle_events(spark):
     # Made up for this test: one valid message, one with single quotes and one with text behind it.
     value = '{"data": {"e": "kline", "s": "A"}}'
