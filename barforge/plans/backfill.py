@@ -28,10 +28,11 @@ RUN_SECONDS = 6 * 3600
 """Time between scheduled runs; they start at whole multiples of it, in UTC."""
 
 
-def configured_bars(log: DataFrame, feed_config: DataFrame) -> DataFrame:
+def configured_bars(log: DataFrame, feed_config: DataFrame, candles: DataFrame | None = None) -> DataFrame:
     """Closed, complete bars of the intervals configured for each market, from a
-    staged update log of configured series."""
-    candles = updates.settle(log, updates.block_width(log))
+    staged update log of configured series. ``candles`` may pass the settled log."""
+    if candles is None:
+        candles = updates.settle(log, updates.block_width(log))
     return bars.resample_per_market(candles, configured_intervals(feed_config), bars.newest_minutes(log))
 
 

@@ -33,12 +33,15 @@ def changed_minutes(final: DataFrame, settled: DataFrame) -> DataFrame:
     return joined.where(F.col("known").isNull() | ~same).select(*SERIES, "timestamp")
 
 
-def restated_bars(log: DataFrame, feed_config: DataFrame) -> DataFrame:
-    """Bars with changed minutes from a staged :func:`feed.dated_updates` log, see :func:`restate_bars`."""
+def restated_bars(log: DataFrame, feed_config: DataFrame, settled: DataFrame | None = None) -> DataFrame:
+    """Bars with changed minutes from a staged :func:`feed.dated_updates` log, see :func:`restate_bars`.
+    ``settled`` may pass the candles that the live rules make of the log."""
+    if settled is None:
+        settled = updates.settle(log, updates.block_width(log))
     spark, folder = log.sparkSession, work_dir(log.sparkSession, "restate-bars")
     final = stage(spark, updates.latest_revision(log, prefer_final=True), f"{folder}/candles")
     intervals = configured_intervals(feed_config)
-    changed = changed_minutes(final, updates.settle(log, updates.block_width(log))).join(intervals, "market")
+    changed = changed_minutes(final, settled).join(intervals, "market")
     bucket = time_bucket(F.col("timestamp"), F.col("interval_sec")).cast("long")
     changed = changed.groupBy(*SERIES, "interval", bucket.alias("timestamp")).agg(
         F.count(F.lit(1)).alias("changed_minutes")
@@ -68,8 +71,9 @@ def service_upkeep(spark: SparkSession, data_dir: str, store_dir: str | None = N
     """
     store_dir, cfg = store_dir or work_dir(spark, "service-upkeep"), read_feed_config(spark, data_dir)
     log = _dated_log(spark, data_dir)
-    append_bars(spark, configured_bars(log, cfg).select(*STORE_BAR_COLUMNS), store_dir)
-    restated = stage(spark, restated_bars(log, cfg), work_dir(spark, "restated-bars"))
+    settled = stage(spark, updates.settle(log, updates.block_width(log)), work_dir(spark, "settled-candles"))
+    append_bars(spark, configured_bars(log, cfg, settled).select(*STORE_BAR_COLUMNS), store_dir)
+    restated = stage(spark, restated_bars(log, cfg, settled), work_dir(spark, "restated-bars"))
     append_bars(spark, restated.drop("changed_minutes"), store_dir, replace=True, staged=True)
     changed = F.coalesce("changed_minutes", F.lit(0)).cast("long").alias("changed_minutes")
     held = read_store(spark, store_dir).join(restated.select(*BAR_KEY, "changed_minutes"), BAR_KEY, "left")

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from barforge import schemas
 from barforge.functions.time import floor_div
-from barforge.sources.tables import read_optional
+from barforge.session import work_dir
+from barforge.sources.tables import read_optional, stage
 from barforge.schemas import SERIES, STORE_BAR_COLUMNS
 
 DEFAULT_STEM = "ohlcv"
@@ -120,7 +121,8 @@ def _restated(bars: DataFrame, table: DataFrame) -> DataFrame:
     joined = bars.join(held.dropDuplicates(keys), keys, "left")
     joined = joined.where(F.col("_held").isNull() | ~F.struct(*values).eqNullSafe(F.col("_held")))
     revision = F.coalesce(F.col("_revision") + 1, F.lit(0)).cast("long")
-    return joined.withColumn("revision", revision).select(*bars.columns).checkpoint(eager=True)
+    spark = bars.sparkSession
+    return stage(spark, joined.withColumn("revision", revision).select(*bars.columns), work_dir(spark, "restated"))
 
 
 def append_bars(
@@ -129,7 +131,7 @@ def append_bars(
 ) -> list[str]:
     """Append bars (``MULTI_BAR_COLUMNS`` or ``STORE_BAR_COLUMNS``) to their tables.
 
-    The batch is checkpointed once, unless it is ``staged`` as a table already; then each
+    The batch is staged as a table once, unless it is ``staged`` already; then each
     target table gets exactly one write: the rows whose ``(market, symbol, timestamp)`` it does not hold yet,
     partitioned by UTC date. With ``replace``, a bar that is stored already with other
     values is restated. Returns the table names written. A per-series,
@@ -139,7 +141,7 @@ def append_bars(
         *STORE_BAR_COLUMNS, table_id(stem, F.col("market"), F.col("interval")).alias("table_id"),
         utc_date(F.col("timestamp")).alias("date"),
     )
-    batch = batch if staged else batch.checkpoint(eager=True)
+    batch = batch if staged else stage(spark, batch, work_dir(spark, "appended-bars"))
     targets = batch.select("table_id", "interval").distinct().collect()
     written = []
     for t in sorted(targets, key=lambda r: r["table_id"]):

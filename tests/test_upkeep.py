@@ -4,6 +4,7 @@ import glob
 
 from pyspark.sql import functions as F
 
+from barforge.operators import updates
 from barforge.operators.updates import latest_revision
 from barforge.plans import backfill, store_jobs, upkeep
 from barforge.schemas import CANDLE_MEASURES, STORE_BAR_COLUMNS
@@ -69,3 +70,10 @@ def test_a_compacted_service_store_goes_on_as_before(spark, data_root, scratch):
     assert len(glob.glob(f"{new}/_cursors/*.parquet")) < len(glob.glob(f"{old}/_cursors/*.parquet"))
     append_bars(spark, held, new)
     assert read_store(spark, new).count() == bars.count()
+
+
+def test_upkeep_settles_the_log_once(spark, data_root, monkeypatch):
+    settle, calls = updates.settle, []
+    monkeypatch.setattr(updates, "settle", lambda *args, **kw: calls.append(args) or settle(*args, **kw))
+    assert upkeep.service_upkeep(spark, f"{data_root}/sf0.001").count() > 0
+    assert len(calls) == 1
