@@ -77,11 +77,14 @@ def with_prior_newest(updates: DataFrame, width: int | None = None) -> DataFrame
     return joined.withColumn("prior_newest", prior).drop("block", "before_block")
 
 
+def in_time(marked: DataFrame) -> DataFrame:
+    """The updates of a log marked by :func:`with_prior_newest` that :func:`drop_late` keeps."""
+    return marked.where(F.col("prior_newest").isNull() | (F.col("timestamp") >= F.col("prior_newest")))
+
+
 def drop_late(updates: DataFrame, width: int | None = None) -> DataFrame:
     """Updates not older than their series' newest minute of an earlier delivery."""
-    marked = with_prior_newest(updates, width)
-    kept = marked.where(F.col("prior_newest").isNull() | (F.col("timestamp") >= F.col("prior_newest")))
-    return kept.select(*updates.columns)
+    return in_time(with_prior_newest(updates, width)).select(*updates.columns)
 
 
 def late_updates(updates: DataFrame, width: int | None = None) -> DataFrame:
@@ -92,14 +95,15 @@ def late_updates(updates: DataFrame, width: int | None = None) -> DataFrame:
     return late.select(*updates.columns, (F.col("prior_newest") - F.col("timestamp")).alias("lag"))
 
 
-def closings(updates: DataFrame, intervals: DataFrame) -> DataFrame:
-    """The updates that closed a bucket, with its ``interval`` and start as ``timestamp``.
+def closings(marked: DataFrame, intervals: DataFrame) -> DataFrame:
+    """The updates of a log marked by :func:`with_prior_newest` that closed a bucket, with
+    its ``interval`` and start as ``timestamp``.
 
     An update with a new minute closes the bucket of the newest minute before it, if it lies
     beyond that bucket; buckets in between hold nothing. Meant for logs whose deliveries hold
     one update each. ``intervals`` holds ``market, interval, interval_sec``.
     """
-    marked = with_prior_newest(updates).where(F.col("timestamp") > F.col("prior_newest")).join(intervals, "market")
+    marked = marked.where(F.col("timestamp") > F.col("prior_newest")).join(intervals, "market")
     bucket = time_bucket(F.col("prior_newest"), F.col("interval_sec"))
     return marked.where(bucket + F.col("interval_sec") <= F.col("timestamp")).withColumn("timestamp", bucket)
 

@@ -114,8 +114,9 @@ class BarService:
         held = self.candles.before(batch_id)
         new = select_symbols(typed.where(F.col("reason").isNull()), self.feed_config)
         log = new.select(*held.columns, "landed_at").unionByName(held.withColumn("landed_at", F.lit(None).cast("timestamp")))
-        log = stage(spark, log, f"{folder}/log")
-        candles = stage(spark, updates.settle(log, updates.block_width(log)), f"{folder}/candles")
+        # Marked once, the log tells the late updates as well as those that closed a bar.
+        log = stage(spark, updates.with_prior_newest(log, updates.block_width(typed, held)), f"{folder}/log")
+        candles = stage(spark, updates.latest_revision(updates.in_time(log)), f"{folder}/candles")
         newest = bars.newest_minutes(log)
         before = held.groupBy(*SERIES).agg(F.max("timestamp").alias("before"))
         closed = bars.resample_per_market(candles, self.intervals, newest).join(before, SERIES, "left")

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from barforge.operators import cursors
+from barforge.operators import cursors, updates
 from barforge.plans import service, store_jobs
 from barforge.plans.backfill import backfill_handover
 from barforge.sources.landing import land_in_order
@@ -84,6 +84,13 @@ def test_slices_land_in_order_and_in_several_files(spark, data, scratch):
     assert spark.read.parquet(f"{scratch}/landing").exceptAll(messages).isEmpty()
 
 
+def test_a_micro_batch_with_pings_scans_its_log_for_late_updates_once(spark, data, monkeypatch):
+    mark, calls = updates.with_prior_newest, []
+    monkeypatch.setattr(updates, "with_prior_newest", lambda *args, **kw: calls.append(args) or mark(*args, **kw))
+    assert service.upload_watchdog(spark, data).agg(F.sum("uploads")).first()[0] > 0
+    assert len(calls) == 1
+
+
 def test_messages_out_of_order_stop_the_service(spark, data, scratch):
     first, second = halves(spark, data)
     running = started(spark, data, scratch, "order")
