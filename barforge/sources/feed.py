@@ -126,7 +126,8 @@ def _parsed(landed: DataFrame, schema: str, *keep: str, as_written: bool = False
     text = quote_numbers(value) if as_written else value
     single = F.when(_surely_single(value), True).otherwise(one_json_value(value))
     parsed = landed.select(*keep, evaluate_once(F.struct(strict_json(text, schema).alias("p"), single.alias("single"))))
-    return parsed.select(*keep, F.when(F.col("single") & (F.col("p.end") == 1), F.col("p.v")).alias("v"))
+    valid = F.when(F.col("single") & (F.col("p.end") == 1), F.col("p.v"))
+    return parsed.select(*keep, evaluate_once(F.struct(valid.alias("v"))))
 
 
 def classify_messages(messages: DataFrame, keep: tuple[str, ...] = (), as_written: bool = False) -> DataFrame:
